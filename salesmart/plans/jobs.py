@@ -253,3 +253,88 @@ def customer_countries(spark: SparkSession, source_root: str) -> DataFrame:
 
 def order_date_bounds(spark: SparkSession, source_root: str) -> DataFrame:
     return reports.order_date_bounds(SalesModel(spark, source_root).lines)
+
+
+# ------------------------------------------------------------- data quality
+
+
+def _sources(spark: SparkSession, source_root: str) -> dict[str, DataFrame]:
+    from salesmart.sources.tables import Sources
+
+    return Sources(spark, source_root).all()
+
+
+def check_primary_key_orderdetails(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.quality import duplicate_keys
+
+    return duplicate_keys(read_source(spark, source_root, "orderdetails"), ("orderNumber", "productCode"))
+
+
+def check_primary_key_payments(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.quality import duplicate_keys
+
+    return duplicate_keys(read_source(spark, source_root, "payments"), ("customerNumber", "checkNumber"))
+
+
+def check_primary_keys_source(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.quality import primary_key_summary
+
+    return primary_key_summary(_sources(spark, source_root))
+
+
+def check_foreign_keys(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.quality import foreign_key_summary
+
+    return foreign_key_summary(_sources(spark, source_root))
+
+
+def orphan_order_lines(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.quality import orphan_order_lines as build
+
+    s = _sources(spark, source_root)
+    return build(s["orderdetails"], s["order_headers"], s["products"])
+
+
+def check_columns_source(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.quality import column_rule_counts
+
+    return column_rule_counts(_sources(spark, source_root))
+
+
+def check_price_band(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.quality import price_band_violations
+
+    s = _sources(spark, source_root)
+    return price_band_violations(s["orderdetails"], s["products"])
+
+
+def check_single_price(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.quality import multi_price_products
+
+    return multi_price_products(read_source(spark, source_root, "orderdetails"))
+
+
+def check_payment_amount(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.quality import payment_amount_mismatches
+
+    s = _sources(spark, source_root)
+    return payment_amount_mismatches(s["orderdetails"], s["payments"])
+
+
+def check_payment_date(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.quality import payment_date_mismatches
+
+    s = _sources(spark, source_root)
+    return payment_date_mismatches(s["order_headers"], s["payments"])
+
+
+def source_quality_audit(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.quality import source_audit
+
+    return source_audit(_sources(spark, source_root))
+
+
+def data_rules_audit(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.quality import data_rules_counts
+
+    return data_rules_counts(_sources(spark, source_root))

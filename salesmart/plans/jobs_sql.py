@@ -277,6 +277,192 @@ SELECT COALESCE(strftime(MIN(date_key), '%Y-%m-%d'), '') AS date_min,
 FROM lines
 """
 
+_LINK = """
+    CASE WHEN regexp_full_match(checkNumber, 'CHK-[0-9]+')
+          AND 'CHK-' || CAST(TRY_CAST(substr(checkNumber, 5) AS BIGINT) AS VARCHAR) = checkNumber
+         THEN TRY_CAST(substr(checkNumber, 5) AS BIGINT) END"""
+
+CHECK_PRIMARY_KEY_ORDERDETAILS = """
+SELECT orderNumber, productCode, CAST(COUNT(*) AS BIGINT) AS n
+FROM orderdetails
+GROUP BY orderNumber, productCode
+HAVING COUNT(*) > 1 OR orderNumber IS NULL OR productCode IS NULL
+"""
+
+CHECK_PRIMARY_KEY_PAYMENTS = """
+SELECT customerNumber, checkNumber, CAST(COUNT(*) AS BIGINT) AS n
+FROM payments
+GROUP BY customerNumber, checkNumber
+HAVING COUNT(*) > 1 OR customerNumber IS NULL OR checkNumber IS NULL
+"""
+
+
+def _key_health(table: str, key: str) -> str:
+    cols = [c.strip() for c in key.split(",")]
+    nonnull = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    anynull = " OR ".join(f"{c} IS NULL" for c in cols)
+    return f"""
+SELECT '{table}' AS table_name,
+       CAST((SELECT COUNT(*) FROM (SELECT {key} FROM {table} WHERE {nonnull}
+                                   GROUP BY {key} HAVING COUNT(*) > 1)) AS BIGINT) AS duplicate_keys,
+       CAST((SELECT COUNT(*) FROM {table} WHERE {nonnull})
+            - (SELECT COUNT(*) FROM (SELECT DISTINCT {key} FROM {table} WHERE {nonnull})) AS BIGINT)
+           AS surplus_rows,
+       CAST((SELECT COUNT(*) FROM {table} WHERE {anynull}) AS BIGINT) AS null_keys
+"""
+
+
+_KEYS = [
+    ("productlines", "productLine"),
+    ("offices", "officeCode"),
+    ("employees", "employeeNumber"),
+    ("customers", "customerNumber"),
+    ("products", "productCode"),
+    ("order_headers", "orderNumber"),
+    ("orderdetails", "orderNumber, productCode"),
+    ("payments", "customerNumber, checkNumber"),
+]
+_REFERENCES = [
+    ("employees", "officeCode", "offices", "officeCode"),
+    ("customers", "salesRepEmployeeNumber", "employees", "employeeNumber"),
+    ("products", "productLine", "productlines", "productLine"),
+    ("order_headers", "customerNumber", "customers", "customerNumber"),
+    ("orderdetails", "orderNumber", "order_headers", "orderNumber"),
+    ("orderdetails", "productCode", "products", "productCode"),
+    ("payments", "customerNumber", "customers", "customerNumber"),
+]
+
+CHECK_PRIMARY_KEYS_SOURCE = "\nUNION ALL\n".join(_key_health(t, k) for t, k in _KEYS)
+
+
+def _orphan_rows(child: str, column: str, parent: str, parent_column: str) -> str:
+    return f"""(SELECT {column} FROM {child} WHERE {column} IS NOT NULL
+   AND {column} NOT IN (SELECT {parent_column} FROM {parent} WHERE {parent_column} IS NOT NULL))"""
+
+
+CHECK_FOREIGN_KEYS = "\nUNION ALL\n".join(
+    f"""
+SELECT '{c}' AS child_table, '{col}' AS child_column, '{p}' AS parent_table,
+       CAST(COUNT(*) AS BIGINT) AS orphan_rows, CAST(COUNT(DISTINCT {col}) AS BIGINT) AS orphan_values
+FROM {_orphan_rows(c, col, p, pc)} o"""
+    for c, col, p, pc in _REFERENCES
+)
+
+ORPHAN_ORDER_LINES = """
+SELECT d.orderNumber, d.productCode, d.quantityOrdered, d.priceEach, d.orderLineNumber,
+       CASE WHEN no_order AND no_product THEN 'both' WHEN no_order THEN 'order' ELSE 'product' END AS missing
+FROM (
+    SELECT *,
+           orderNumber IS NOT NULL AND orderNumber NOT IN (SELECT orderNumber FROM order_headers) AS no_order,
+           productCode IS NOT NULL AND productCode NOT IN (SELECT productCode FROM products) AS no_product
+    FROM orderdetails
+) d
+WHERE no_order OR no_product
+"""
+
+_TOO_LONG = [
+    ("productlines", "productLine", 50),
+    ("offices", "officeCode", 10),
+    ("offices", "city", 50),
+    ("offices", "country", 50),
+    ("employees", "email", 100),
+    ("customers", "customerName", 50),
+    ("customers", "city", 50),
+    ("customers", "country", 50),
+    ("products", "productCode", 15),
+    ("products", "productName", 70),
+    ("products", "productLine", 50),
+    ("order_headers", "status", 15),
+    ("orderdetails", "productCode", 15),
+    ("payments", "checkNumber", 50),
+]
+_NEGATIVE = [
+    ("customers", "creditLimit"),
+    ("products", "quantityInStock"),
+    ("products", "buyPrice"),
+    ("products", "MSRP"),
+    ("orderdetails", "quantityOrdered"),
+    ("orderdetails", "priceEach"),
+    ("payments", "amount"),
+]
+
+CHECK_COLUMNS_SOURCE = "SELECT * FROM (" + "\nUNION ALL\n".join(
+    [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'too_long' AS rule, "
+        f"CAST(COUNT(*) AS BIGINT) AS n FROM {t} WHERE length({c}) > {n}"
+        for t, c, n in _TOO_LONG
+    ]
+    + [
+        f"SELECT '{t}', '{c}', 'negative', CAST(COUNT(*) AS BIGINT) FROM {t} WHERE {c} < 0"
+        for t, c in _NEGATIVE
+    ]
+) + ") WHERE n > 0"
+
+CHECK_PRICE_BAND = """
+SELECT d.orderNumber, d.productCode, d.priceEach, p.buyPrice, p.MSRP
+FROM orderdetails d
+JOIN products p ON p.productCode = d.productCode
+WHERE d.priceEach IS NOT NULL AND p.buyPrice IS NOT NULL AND p.MSRP IS NOT NULL
+  AND (d.priceEach < p.buyPrice OR d.priceEach > p.MSRP)
+"""
+
+CHECK_SINGLE_PRICE = """
+SELECT productCode, CAST(COUNT(DISTINCT priceEach) AS BIGINT) AS n_prices
+FROM orderdetails
+GROUP BY productCode
+HAVING COUNT(DISTINCT priceEach) > 1
+"""
+
+CHECK_PAYMENT_AMOUNT = f"""
+WITH expected AS (
+    SELECT orderNumber, CAST(SUM(quantityOrdered * priceEach) AS DECIMAL(18,2)) AS expected
+    FROM orderdetails GROUP BY orderNumber
+),
+paid AS (
+    SELECT n AS orderNumber, CAST(SUM(amount) AS DECIMAL(18,2)) AS paid
+    FROM (SELECT {_LINK} AS n, amount FROM payments) p
+    WHERE n IS NOT NULL
+    GROUP BY n
+)
+SELECT COALESCE(e.orderNumber, p.orderNumber) AS orderNumber, e.expected, p.paid
+FROM expected e
+FULL OUTER JOIN paid p ON p.orderNumber = e.orderNumber
+WHERE e.expected IS DISTINCT FROM p.paid
+"""
+
+CHECK_PAYMENT_DATE = f"""
+SELECT h.orderNumber, h.orderDate, p.paymentDate
+FROM (SELECT {_LINK} AS n, paymentDate FROM payments) p
+JOIN order_headers h ON h.orderNumber = p.n
+WHERE p.paymentDate IS DISTINCT FROM h.orderDate
+"""
+
+SOURCE_QUALITY_AUDIT = "SELECT * FROM (" + "\nUNION ALL\n".join(
+    [
+        f"""SELECT '{t}' AS table_name, 'duplicate_key' AS rule, '{k.replace(" ", "")}' AS column_name,
+       CAST(COUNT(*) AS BIGINT) AS n
+FROM (SELECT {k} FROM {t} WHERE {" AND ".join(c.strip() + " IS NOT NULL" for c in k.split(","))}
+      GROUP BY {k} HAVING COUNT(*) > 1)"""
+        for t, k in _KEYS
+    ]
+    + [
+        f"""SELECT '{t}', 'null_key', '{k.replace(" ", "")}', CAST(COUNT(*) AS BIGINT)
+FROM {t} WHERE {" OR ".join(c.strip() + " IS NULL" for c in k.split(","))}"""
+        for t, k in _KEYS
+    ]
+    + [
+        f"SELECT '{c}', 'orphan', '{col}', CAST(COUNT(*) AS BIGINT) FROM {_orphan_rows(c, col, p, pc)} o"
+        for c, col, p, pc in _REFERENCES
+    ]
+) + ") WHERE n > 0"
+
+DATA_RULES_AUDIT = f"""
+SELECT 'price_band' AS rule, CAST(COUNT(*) AS BIGINT) AS violations FROM ({CHECK_PRICE_BAND})
+UNION ALL SELECT 'single_price', CAST(COUNT(*) AS BIGINT) FROM ({CHECK_SINGLE_PRICE})
+UNION ALL SELECT 'payment_amount', CAST(COUNT(*) AS BIGINT) FROM ({CHECK_PAYMENT_AMOUNT})
+UNION ALL SELECT 'payment_date', CAST(COUNT(*) AS BIGINT) FROM ({CHECK_PAYMENT_DATE})
+"""
+
 # Statements by job name; a job whose rows are ordered is listed in ORDERED.
 STATEMENTS: dict[str, str] = {
     "dim_date": DIM_DATE,
@@ -319,6 +505,18 @@ STATEMENTS: dict[str, str] = {
     "product_sales_named_half": PRODUCT_SALES_NAMED_HALF,
     "customer_countries": CUSTOMER_COUNTRIES,
     "order_date_bounds": ORDER_DATE_BOUNDS,
+    "check_primary_key_orderdetails": CHECK_PRIMARY_KEY_ORDERDETAILS,
+    "check_primary_key_payments": CHECK_PRIMARY_KEY_PAYMENTS,
+    "check_primary_keys_source": CHECK_PRIMARY_KEYS_SOURCE,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS,
+    "orphan_order_lines": ORPHAN_ORDER_LINES,
+    "check_columns_source": CHECK_COLUMNS_SOURCE,
+    "check_price_band": CHECK_PRICE_BAND,
+    "check_single_price": CHECK_SINGLE_PRICE,
+    "check_payment_amount": CHECK_PAYMENT_AMOUNT,
+    "check_payment_date": CHECK_PAYMENT_DATE,
+    "source_quality_audit": SOURCE_QUALITY_AUDIT,
+    "data_rules_audit": DATA_RULES_AUDIT,
 }
 
 ORDERED: frozenset[str] = frozenset(
