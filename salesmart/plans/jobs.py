@@ -338,3 +338,50 @@ def data_rules_audit(spark: SparkSession, source_root: str) -> DataFrame:
     from salesmart.operators.quality import data_rules_counts
 
     return data_rules_counts(_sources(spark, source_root))
+
+
+# ---------------------------------------------------------------- hierarchy
+
+
+def employee_reporting_chain(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.hierarchy import reporting_chains
+
+    return reporting_chains(read_source(spark, source_root, "employees", ["employeeNumber", "reportsTo"]))
+
+
+def manager_team_revenue(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.hierarchy import team_revenue
+
+    s = _sources(spark, source_root)
+    return team_revenue(s["employees"], s["customers"], s["order_headers"], s["orderdetails"])
+
+
+# ------------------------------------------------------------ estimates
+
+
+def approx_country_buyers(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.estimates import country_buyers
+
+    s = _sources(spark, source_root)
+    return country_buyers(s["customers"], s["order_headers"], s["orderdetails"])
+
+
+def approx_office_customers(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.estimates import office_customers
+
+    m = SalesModel(spark, source_root)
+    return office_customers(m.dim_customer, m.dim_office, m.src.order_headers, m.src.orderdetails)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.estimates import order_value_quantiles
+
+    s = _sources(spark, source_root)
+    return order_value_quantiles(s["order_headers"], s["orderdetails"])
+
+
+def product_demand_forecast(spark: SparkSession, source_root: str) -> DataFrame:
+    from salesmart.operators.forecast import demand_forecast
+
+    m = SalesModel(spark, source_root)
+    return demand_forecast(m.lines, m.fact_stock_health)

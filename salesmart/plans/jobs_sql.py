@@ -463,6 +463,46 @@ UNION ALL SELECT 'payment_amount', CAST(COUNT(*) AS BIGINT) FROM ({CHECK_PAYMENT
 UNION ALL SELECT 'payment_date', CAST(COUNT(*) AS BIGINT) FROM ({CHECK_PAYMENT_DATE})
 """
 
+_WALK = """
+WITH RECURSIVE walk(start, cur, depth, path) AS (
+    SELECT employeeNumber, employeeNumber, 0, [employeeNumber] FROM employees
+    UNION ALL
+    SELECT w.start, m.employeeNumber, w.depth + 1, list_append(w.path, m.employeeNumber)
+    FROM walk w
+    JOIN employees e ON e.employeeNumber = w.cur
+    JOIN employees m ON m.employeeNumber = e.reportsTo
+    WHERE NOT list_contains(w.path, m.employeeNumber)
+)"""
+
+EMPLOYEE_REPORTING_CHAIN = _WALK + """,
+last AS (SELECT start, arg_max(cur, depth) AS cur, max(depth) AS depth FROM walk GROUP BY start)
+SELECT l.start AS employeeNumber,
+       CASE WHEN e.reportsTo IS NULL THEN 'ok'
+            WHEN m.employeeNumber IS NULL THEN 'broken'
+            ELSE 'cycle' END AS chain_status,
+       CASE WHEN e.reportsTo IS NULL THEN l.cur END AS top_manager,
+       CAST(CASE WHEN e.reportsTo IS NULL THEN l.depth END AS INTEGER) AS depth
+FROM last l
+JOIN employees e ON e.employeeNumber = l.cur
+LEFT JOIN employees m ON m.employeeNumber = e.reportsTo
+"""
+
+MANAGER_TEAM_REVENUE = _WALK + """,
+own AS (
+    SELECT c.salesRepEmployeeNumber AS rep, SUM(d.quantityOrdered * d.priceEach) AS amount
+    FROM orderdetails d
+    JOIN order_headers h ON h.orderNumber = d.orderNumber
+    JOIN customers c ON c.customerNumber = h.customerNumber
+    GROUP BY c.salesRepEmployeeNumber
+)
+SELECT w.cur AS employeeNumber,
+       CAST(COUNT(*) AS BIGINT) AS team_size,
+       CAST(COALESCE(SUM(o.amount), 0) AS DECIMAL(18,2)) AS team_revenue
+FROM (SELECT DISTINCT start, cur FROM walk) w
+LEFT JOIN own o ON o.rep = w.start
+GROUP BY w.cur
+"""
+
 # Statements by job name; a job whose rows are ordered is listed in ORDERED.
 STATEMENTS: dict[str, str] = {
     "dim_date": DIM_DATE,
@@ -517,6 +557,8 @@ STATEMENTS: dict[str, str] = {
     "check_payment_date": CHECK_PAYMENT_DATE,
     "source_quality_audit": SOURCE_QUALITY_AUDIT,
     "data_rules_audit": DATA_RULES_AUDIT,
+    "employee_reporting_chain": EMPLOYEE_REPORTING_CHAIN,
+    "manager_team_revenue": MANAGER_TEAM_REVENUE,
 }
 
 ORDERED: frozenset[str] = frozenset(
