@@ -385,3 +385,60 @@ def product_demand_forecast(spark: SparkSession, source_root: str) -> DataFrame:
 
     m = SalesModel(spark, source_root)
     return demand_forecast(m.lines, m.fact_stock_health)
+
+
+# ---------------------------------------------------------------- dashboard
+
+
+def _dashboard_datasets(spark: SparkSession, source_root: str, params: ReportParams, narrow_nothing: bool = False):
+    from salesmart.plans.dashboard import dashboard_reports
+
+    m = SalesModel(spark, source_root)
+    datasets = dashboard_reports(
+        m.fact_stock_health,
+        m.fact_city_sales,
+        m.fact_productline_sales,
+        m.fact_product_sales,
+        m.fact_office_sales,
+        m.dim_customer,
+        m.lines,
+        params,
+    )
+    if narrow_nothing:
+        datasets["city_sales"] = _none(datasets["city_sales"])
+        datasets["office_sales"] = _none(datasets["office_sales"])
+    return datasets
+
+
+def _document(spark: SparkSession, datasets) -> DataFrame:
+    from salesmart.plans.dashboard import dashboard_document, write_document
+    from salesmart.session import work_dir
+
+    return write_document(spark, dashboard_document(datasets), work_dir(spark, "dashboard"))
+
+
+def dashboard_export(spark: SparkSession, source_root: str) -> DataFrame:
+    """Dashboard document for 2025 by quarter, all countries."""
+    params = ReportParams(view="quarterly", **YEAR_2025)
+    return _document(spark, _dashboard_datasets(spark, source_root, params))
+
+
+def dashboard_export_defaults(spark: SparkSession, source_root: str) -> DataFrame:
+    """Dashboard document under default parameters: annual, no dates, all countries."""
+    return _document(spark, _dashboard_datasets(spark, source_root, ReportParams()))
+
+
+def dashboard_export_country(spark: SparkSession, source_root: str) -> DataFrame:
+    """Dashboard document for the country of one office, annual, no dates."""
+    params, can_match = _office_country_params(spark, source_root, view="annual")
+    return _document(spark, _dashboard_datasets(spark, source_root, params, narrow_nothing=not can_match))
+
+
+def report_export_json(spark: SparkSession, source_root: str) -> DataFrame:
+    """Write the seven dashboard datasets (2025 by quarter) as JSON lines; return rows per dataset."""
+    from salesmart.plans.dashboard import export_reports
+    from salesmart.session import work_dir
+
+    params = ReportParams(view="quarterly", **YEAR_2025)
+    written = export_reports(_dashboard_datasets(spark, source_root, params), work_dir(spark, "reports"))
+    return spark.createDataFrame(written, "dataset string, row_count bigint")
