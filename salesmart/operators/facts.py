@@ -18,7 +18,7 @@ Plan shape, chosen for very large line tables:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import as_total, line_amount, stock_status
@@ -136,16 +136,32 @@ def productline_sales(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
     return productline_sales_from_product_sales(product_sales(lines, dim_product))
 
 
-def with_fact_ids(df: DataFrame, offset: int | F.Column = 0) -> DataFrame:
-    """Give every row a unique positive ``fact_id`` above ``offset``.
+# fact_id = (day number + DAY_OFFSET) * ID_SPAN + rank of the row within its day.
+DAY_OFFSET = 1_000_000
+ID_SPAN = 1_000_000_000_000
 
-    Ids come from ``monotonically_increasing_id``: unique across partitions
-    without any shuffle or single-partition window.  Which row gets which id
-    is not meaningful; nothing reads it.
+
+def day_base(date_key: F.Column) -> F.Column:
+    """First fact id of a day's block: positive, and 0 for rows without a date."""
+    days = F.datediff(date_key, F.lit("1970-01-01").cast("date")) + F.lit(DAY_OFFSET)
+    return F.coalesce(days.cast("bigint"), F.lit(0).cast("bigint")) * F.lit(ID_SPAN)
+
+
+def with_fact_ids(df: DataFrame, grain: tuple[str, ...] | list[str], start: F.Column | None = None) -> DataFrame:
+    """Give every row of a daily fact a unique positive ``fact_id``.
+
+    Ids are numbered per day: the day's block base plus the row's rank among
+    that day's rows ordered by the rest of the grain.  The numbering is
+    deterministic, so rebuilding the same fact gives the same ids, and it needs
+    only a window partitioned by day (no single-partition ranking).  ``start``
+    optionally gives a per-row starting id (used to number new rows of a day
+    after that day's existing ids).
     """
-    base = offset if isinstance(offset, F.Column) else F.lit(offset)
-    ident = (base.cast("bigint") + F.monotonically_increasing_id() + F.lit(1)).alias("fact_id")
-    return df.select(ident, *df.columns)
+    rest = [c for c in grain if c != "date_key"]
+    w = Window.partitionBy("date_key").orderBy(*[F.col(c).asc_nulls_first() for c in rest])
+    base = start if start is not None else day_base(F.col("date_key"))
+    ident = (base + F.row_number().over(w)).cast("bigint").alias("fact_id")
+    return df.select(ident, *[c for c in df.columns if c != "fact_id"])
 
 
 def stock_status_summary(stock: DataFrame) -> DataFrame:

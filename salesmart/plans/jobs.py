@@ -442,3 +442,45 @@ def report_export_json(spark: SparkSession, source_root: str) -> DataFrame:
     params = ReportParams(view="quarterly", **YEAR_2025)
     written = export_reports(_dashboard_datasets(spark, source_root, params), work_dir(spark, "reports"))
     return spark.createDataFrame(written, "dataset string, row_count bigint")
+
+
+# ---------------------------------------------------------- loads and refresh
+
+
+def load_operational_tables(spark: SparkSession, source_root: str) -> DataFrame:
+    """Load the eight extracts into fresh source tables; rows read, loaded and rejected per table."""
+    from salesmart.session import work_dir
+    from salesmart.sources.load import load_operational_tables as load
+
+    return load(spark, source_root, work_dir(spark, "source"))
+
+
+def warehouse_refresh(spark: SparkSession, source_root: str) -> DataFrame:
+    """Refresh an empty warehouse, keeping customers without an office; rows per table."""
+    from salesmart.plans.refresh import counts_frame, refresh_warehouse
+    from salesmart.session import work_dir
+
+    report = refresh_warehouse(spark, _sources(spark, source_root), work_dir(spark, "warehouse"), missing_office="keep")
+    return counts_frame(spark, report.counts)
+
+
+def warehouse_refresh_strict(spark: SparkSession, source_root: str) -> DataFrame:
+    """Refresh with default (strict) checks; the violations that stopped it, or none."""
+    from salesmart.plans.refresh import DimensionCheckFailed, refresh_warehouse, violations_frame
+    from salesmart.session import work_dir
+
+    try:
+        refresh_warehouse(spark, _sources(spark, source_root), work_dir(spark, "warehouse"))
+    except DimensionCheckFailed as failed:
+        return violations_frame(spark, failed.violations)
+    return violations_frame(spark, [])
+
+
+def assign_fact_ids(spark: SparkSession, source_root: str) -> DataFrame:
+    """Refresh a warehouse and report that every stored sales fact row has a unique id."""
+    from salesmart.plans.refresh import fact_id_report, refresh_warehouse
+    from salesmart.session import work_dir
+
+    root = work_dir(spark, "warehouse")
+    refresh_warehouse(spark, _sources(spark, source_root), root, missing_office="keep")
+    return fact_id_report(spark, root)

@@ -503,6 +503,82 @@ LEFT JOIN own o ON o.rep = w.start
 GROUP BY w.cur
 """
 
+_TABLE_STATEMENTS = [
+    ("dim_date", DIM_DATE),
+    ("dim_product", DIM_PRODUCT),
+    ("dim_customer", DIM_CUSTOMER),
+    ("dim_office", DIM_OFFICE),
+    ("dim_order_details", DIM_ORDER_DETAILS),
+    ("fact_stock_health", FACT_STOCK_HEALTH),
+    ("fact_city_sales", FACT_CITY_SALES),
+    ("fact_productline_sales", FACT_PRODUCTLINE_SALES),
+    ("fact_product_sales", FACT_PRODUCT_SALES),
+    ("fact_office_sales", FACT_OFFICE_SALES),
+]
+
+WAREHOUSE_REFRESH = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows_written FROM ({sql})"
+    for name, sql in _TABLE_STATEMENTS
+)
+
+ASSIGN_FACT_IDS = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count, "
+    f"CAST(COUNT(*) AS BIGINT) AS distinct_ids, CAST(0 AS BIGINT) AS null_ids FROM ({sql})"
+    for name, sql in _TABLE_STATEMENTS
+    if name in ("fact_city_sales", "fact_productline_sales", "fact_product_sales", "fact_office_sales")
+)
+
+_DIM_COLUMNS = {
+    "dim_date": ["date_key", "year", "quarter", "half_year", "month", "month_name", "quarter_label", "half_label"],
+    "dim_product": ["product_key", "product_name", "product_line", "quantity_in_stock", "buy_price", "msrp"],
+    "dim_customer": ["customer_key", "customer_name", "city", "country", "office_key"],
+    "dim_office": ["office_key", "city", "country"],
+    "dim_order_details": ["order_number", "customer_key", "date_key", "product_key", "quantity_ordered", "price_each"],
+}
+_DIM_KEYS = {"dim_date": "date_key", "dim_product": "product_key", "dim_customer": "customer_key", "dim_office": "office_key"}
+_DIM_LENGTHS = {"product_key": 15, "product_name": 70, "product_line": 50, "customer_name": 50, "city": 50,
+                "country": 50, "office_key": 10}
+_DIM_SQL = dict(_TABLE_STATEMENTS)
+
+
+def _dimension_checks() -> str:
+    parts = []
+    for table, cols in _DIM_COLUMNS.items():
+        src = _DIM_SQL[table]
+        for c in cols:
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, 'null' AS rule, "
+                         f"CAST(COUNT(*) AS BIGINT) AS n FROM ({src}) WHERE {c} IS NULL")
+            if c in _DIM_LENGTHS:
+                parts.append(f"SELECT '{table}', '{c}', 'too_long', CAST(COUNT(*) AS BIGINT) "
+                             f"FROM ({src}) WHERE length({c}) > {_DIM_LENGTHS[c]}")
+        if table in _DIM_KEYS:
+            k = _DIM_KEYS[table]
+            parts.append(f"SELECT '{table}', '{k}', 'duplicate_key', CAST(COUNT(*) AS BIGINT) FROM "
+                         f"(SELECT {k} FROM ({src}) WHERE {k} IS NOT NULL GROUP BY {k} HAVING COUNT(*) > 1)")
+    return "SELECT * FROM (" + "\nUNION ALL\n".join(parts) + ") WHERE n > 0"
+
+
+WAREHOUSE_REFRESH_STRICT = _dimension_checks()
+
+LOAD_OPERATIONAL_TABLES = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows_read,
+       CAST(COUNT(*) FILTER (WHERE {" AND ".join(c.strip() + " IS NOT NULL" for c in k.split(","))}) AS BIGINT)
+           AS rows_loaded,
+       CAST(COUNT(*) FILTER (WHERE {" OR ".join(c.strip() + " IS NULL" for c in k.split(","))}) AS BIGINT)
+           AS rows_rejected
+FROM {t}"""
+    for t, k in [
+        ("productlines", "productLine"),
+        ("offices", "officeCode"),
+        ("employees", "employeeNumber"),
+        ("customers", "customerNumber"),
+        ("products", "productCode"),
+        ("order_headers", "orderNumber"),
+        ("orderdetails", "orderNumber, productCode"),
+        ("payments", "customerNumber, checkNumber"),
+    ]
+)
+
 # Statements by job name; a job whose rows are ordered is listed in ORDERED.
 STATEMENTS: dict[str, str] = {
     "dim_date": DIM_DATE,
@@ -559,6 +635,10 @@ STATEMENTS: dict[str, str] = {
     "data_rules_audit": DATA_RULES_AUDIT,
     "employee_reporting_chain": EMPLOYEE_REPORTING_CHAIN,
     "manager_team_revenue": MANAGER_TEAM_REVENUE,
+    "warehouse_refresh": WAREHOUSE_REFRESH,
+    "warehouse_refresh_strict": WAREHOUSE_REFRESH_STRICT,
+    "assign_fact_ids": ASSIGN_FACT_IDS,
+    "load_operational_tables": LOAD_OPERATIONAL_TABLES,
 }
 
 ORDERED: frozenset[str] = frozenset(
