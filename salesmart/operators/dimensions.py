@@ -15,18 +15,16 @@ from salesmart.operators.common import broadcast_if_small
 from salesmart.sources.tables import conform
 
 
-def dim_date(order_headers: DataFrame, payments: DataFrame) -> DataFrame:
+def dim_date(order_headers: DataFrame, payments: DataFrame | None = None) -> DataFrame:
     """One row per distinct non-null order or payment date, with calendar attributes.
 
     Dates come from orders whether or not they have lines.  No calendar is
     filled in: days with neither an order nor a payment are absent.
     """
-    dates = (
-        order_headers.select(F.col("orderDate").alias("date_key"))
-        .union(payments.select(F.col("paymentDate").alias("date_key")))
-        .where(F.col("date_key").isNotNull())
-        .distinct()
-    )
+    dates = order_headers.select(F.col("orderDate").alias("date_key"))
+    if payments is not None:
+        dates = dates.union(payments.select(F.col("paymentDate").alias("date_key")))
+    dates = dates.where(F.col("date_key").isNotNull()).distinct()
     return dates_with_attributes(dates)
 
 
