@@ -37,8 +37,13 @@ def stock_health(dim_product: DataFrame, lines: DataFrame) -> DataFrame:
     Every product appears, sold or not.  Remainders may be negative and are not
     clamped.  A NULL stock or price gives NULL in what depends on it.
     """
-    ordered = lines.groupBy("product_key").agg(F.sum("quantity_ordered").alias("_ordered"))
-    p = dim_product.join(ordered, "product_key", "left")
+    ordered = lines.groupBy("product_key").agg(F.sum("quantity_ordered").alias("units"))
+    return stock_health_from_totals(dim_product, ordered)
+
+
+def stock_health_from_totals(dim_product: DataFrame, ordered: DataFrame) -> DataFrame:
+    """Stock health from units ordered per product (``product_key``, ``units``)."""
+    p = dim_product.join(ordered.select("product_key", F.col("units").alias("_ordered")), "product_key", "left")
     total = F.coalesce(F.col("_ordered"), F.lit(0)).cast("bigint")
     remaining = F.col("quantity_in_stock").cast("bigint") - total
     return conform(
