@@ -61,12 +61,17 @@ def stock_health_from_totals(dim_product: DataFrame, ordered: DataFrame) -> Data
 def customer_daily(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Revenue and distinct orders per date and known customer, with the customer's place and office.
 
-    The single distinct count is planned by Spark as a two-step aggregate (by
-    order, then by customer-day), which stays partial on the map side.
+    An order has one date and one customer, so lines are first reduced to one
+    row per order and the distinct order count becomes a plain row count.  The
+    per-order step groups by the order number, which the line table is
+    already partitioned by when it comes straight from the order join, so it
+    needs no shuffle of its own; the customer-day step aggregates partially on
+    the map side, which absorbs a customer with a huge share of the orders.
     """
-    daily = lines.groupBy("date_key", "customer_key").agg(
-        as_total(F.sum(amount())).alias("total_revenue"),
-        F.count_distinct("order_number").alias("order_count"),
+    per_order = lines.groupBy("order_number", "date_key", "customer_key").agg(F.sum(amount()).alias("_revenue"))
+    daily = per_order.groupBy("date_key", "customer_key").agg(
+        as_total(F.sum("_revenue")).alias("total_revenue"),
+        F.count(F.lit(1)).alias("order_count"),
     )
     customers = dim_customer.select("customer_key", "city", "country", "office_key")
     return daily.join(customers, "customer_key", "inner")

@@ -9,6 +9,8 @@ recomputes one round.
 
 A chain ends at a NULL ``reportsTo`` (the top), at a number that is no
 employee (broken), or when it returns to an employee already on it (a cycle).
+The loops also stop as soon as a round changes nothing, so the number of
+rounds follows the longest chain, not the number of employees.
 """
 
 from __future__ import annotations
@@ -62,8 +64,9 @@ def reporting_chains(employees: DataFrame) -> DataFrame:
         F.col("r").alias("ptr"),
         F.lit(1).alias("steps"),
     ).checkpoint()
+    pending = state.where(~F.col("done")).count()
     for _ in range(_rounds(employees)):
-        if state.where(~F.col("done")).limit(1).count() == 0:
+        if pending == 0:
             break
         nxt = state.select(
             F.col("e").alias("ptr"),
@@ -75,10 +78,9 @@ def reporting_chains(employees: DataFrame) -> DataFrame:
             F.col("steps").alias("n_steps"),
         )
         joined = state.join(nxt, "ptr", "left")
-        pending = ~F.col("done")
         state = joined.select(
             "e",
-            (F.col("done") | (pending & F.col("n_done"))).alias("done"),
+            (F.col("done") | F.col("n_done")).alias("done"),
             F.when(F.col("done"), F.col("status")).otherwise(F.col("n_status")).alias("status"),
             F.when(F.col("done"), F.col("top_manager")).otherwise(F.col("n_top")).alias("top_manager"),
             F.when(F.col("done"), F.col("depth"))
@@ -87,6 +89,12 @@ def reporting_chains(employees: DataFrame) -> DataFrame:
             F.when(F.col("done"), F.lit(None)).otherwise(F.col("n_ptr")).alias("ptr"),
             F.when(F.col("done"), F.col("steps")).otherwise(F.col("steps") + F.col("n_steps")).alias("steps"),
         ).checkpoint()
+        # Distances along a chain are contiguous, so a round in which no
+        # pending employee reached the end of its chain leaves only cycles.
+        still = state.where(~F.col("done")).count()
+        if still == pending:
+            break
+        pending = still
     ok = F.col("status") == "ok"
     return state.select(
         F.col("e").alias("employeeNumber"),
@@ -109,11 +117,17 @@ def chain_members(employees: DataFrame) -> DataFrame:
     links = _links(employees)
     pairs = links.select("e", F.col("e").alias("a")).checkpoint()
     jump = links.where(F.col("r").isNotNull()).select("e", F.col("r").alias("j")).checkpoint()
+    size = pairs.count()
     for _ in range(_rounds(employees)):
         if jump.limit(1).count() == 0:
             break
         reached = jump.join(pairs.select(F.col("e").alias("j"), F.col("a")), "j").select("e", "a")
         pairs = pairs.union(reached).distinct().checkpoint()
+        # No new pair means every chain has ended or wrapped around its cycle.
+        grown = pairs.count()
+        if grown == size:
+            break
+        size = grown
         jump = (
             jump.join(jump.select(F.col("e").alias("j"), F.col("j").alias("j2")), "j")
             .select("e", F.col("j2").alias("j"))

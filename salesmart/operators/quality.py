@@ -267,6 +267,23 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def dimension_column_checks(df: DataFrame) -> list[tuple[str, str, F.Column]]:
+    """(column, rule, count expression) for the column rules of one dimension.
+
+    ``null`` counts rows with a NULL in the column; ``too_long`` counts values
+    longer than the declared length of columns that have one.
+    """
+    from salesmart.sources.schemas import DIMENSION_LENGTHS
+
+    checks: list[tuple[str, str, F.Column]] = []
+    for column in df.columns:
+        checks.append((column, "null", F.count_if(F.col(column).isNull())))
+        if column in DIMENSION_LENGTHS:
+            too_long = F.coalesce(F.length(F.col(column)) > DIMENSION_LENGTHS[column], F.lit(False))
+            checks.append((column, "too_long", F.count_if(too_long)))
+    return checks
+
+
 def dimension_violations(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Violations of the warehouse's own constraints on built dimensions, before they are written.
 
@@ -275,18 +292,12 @@ def dimension_violations(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     ``too_long`` (values longer than the declared length) on the text columns
     that have one.  One aggregate pass per table, plus one grouping per key.
     """
-    from salesmart.sources.schemas import DIMENSION_KEYS, DIMENSION_LENGTHS
+    from salesmart.sources.schemas import DIMENSION_KEYS
 
     parts = []
     for table, df in dimensions.items():
-        checks: list[tuple[str, str, F.Column]] = []
-        for column in df.columns:
-            checks.append((column, "null", F.col(column).isNull()))
-            if column in DIMENSION_LENGTHS:
-                checks.append((column, "too_long", F.length(F.col(column)) > DIMENSION_LENGTHS[column]))
-        counts = df.agg(
-            *[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)]
-        )
+        checks = dimension_column_checks(df)
+        counts = df.agg(*[expr.alias(f"c{i}") for i, (_, _, expr) in enumerate(checks)])
         parts.append(
             counts.select(
                 F.explode(

@@ -24,15 +24,16 @@ readers ignore and the next write of that table replaces.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import dimensions as dims
 from salesmart.operators import facts
-from salesmart.operators.quality import dimension_violations
+from salesmart.operators.quality import dimension_column_checks, dimension_violations
 from salesmart.sources.schemas import DIMENSION_KEYS, FACT_GRAIN, FACTS, SALES_FACTS, WAREHOUSE_TABLES
 from salesmart.sources.tables import read_table, read_table_if_exists, write_table
 
@@ -84,21 +85,91 @@ def fatal_violations(
     ]
 
 
-def write_dimensions(spark: SparkSession, built: Mapping[str, DataFrame], root: str, on_written=None) -> None:
-    """Write the dimensions: replace all but ``dim_date``, which only gains missing dates."""
+def _write_counted(df: DataFrame, root: str, table: str, mode: str = "overwrite", checks=None) -> dict[str, int]:
+    """Write a table, observing its row count (and optional check counts) during the write."""
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    for i, (_, _, expr) in enumerate(checks or []):
+        metrics.append(expr.alias(f"c{i}"))
+    obs = Observation(f"write_{table}_{uuid.uuid4().hex[:8]}")
+    write_table(df.observe(obs, *metrics), root, table, mode=mode)
+    return {k: int(v) for k, v in obs.get.items()}
+
+
+def write_dimensions(
+    spark: SparkSession,
+    built: Mapping[str, DataFrame],
+    root: str,
+    on_written: Callable[[str], None] | None = None,
+    observe_line_checks: bool = False,
+) -> tuple[dict[str, int], list[tuple[str, str, str, int]]]:
+    """Write the dimensions: replace all but ``dim_date``, which only gains missing dates.
+
+    Returns the rows each table holds afterwards and, with
+    ``observe_line_checks``, the column violations of ``dim_order_details``
+    counted while it was written (so the large table is read once).
+    """
+    counts: dict[str, int] = {}
+    found: list[tuple[str, str, str, int]] = []
     for name, df in built.items():
         if name == "dim_date":
             existing = read_table_if_exists(spark, root, name)
+            held = 0 if existing is None else existing.count()
             new = df if existing is None else dims.missing_dates(existing, df)
-            write_table(new, root, name, mode="append")
+            counts[name] = held + _write_counted(new, root, name, mode="append")["rows"]
+        elif name == "dim_order_details" and observe_line_checks:
+            checks = dimension_column_checks(df)
+            metrics = _write_counted(df, root, name, checks=checks)
+            counts[name] = metrics["rows"]
+            found += [(name, c, r, metrics[f"c{i}"]) for i, (c, r, _) in enumerate(checks) if metrics[f"c{i}"] > 0]
         else:
-            write_table(df, root, name)
+            counts[name] = _write_counted(df, root, name)["rows"]
         if on_written:
             on_written(name)
+    return counts, found
+
+
+def _with_ids(df: DataFrame, table: str) -> DataFrame:
+    return facts.with_fact_ids(df, FACT_GRAIN[table])
+
+
+def write_facts(
+    spark: SparkSession, root: str, on_written: Callable[[str], None] | None = None
+) -> dict[str, int]:
+    """Build the five facts from the stored dimensions and write them.
+
+    The order-line table is aggregated twice (per product-day and per
+    customer-day) plus once for stock; the product-line fact is rolled up from
+    the written product fact, and the office fact from the written city fact
+    and each customer's office, so no aggregate of the lines is recomputed.
+    """
+    lines = read_table(spark, root, "dim_order_details")
+    product = read_table(spark, root, "dim_product")
+    customer = read_table(spark, root, "dim_customer")
+    office = read_table(spark, root, "dim_office")
+    counts: dict[str, int] = {}
+
+    def put(name: str, df: DataFrame) -> None:
+        counts[name] = _write_counted(df, root, name)["rows"]
+        if on_written:
+            on_written(name)
+
+    put("fact_stock_health", facts.stock_health(product, lines))
+    put("fact_city_sales", _with_ids(facts.city_sales(lines, customer), "fact_city_sales"))
+    put("fact_product_sales", _with_ids(facts.product_sales(lines, product), "fact_product_sales"))
+    stored_products = read_table(spark, root, "fact_product_sales").drop("fact_id")
+    put(
+        "fact_productline_sales",
+        _with_ids(facts.productline_sales_from_product_sales(stored_products), "fact_productline_sales"),
+    )
+    stored_city = read_table(spark, root, "fact_city_sales").drop("fact_id")
+    offices_of = customer.select("customer_key", "office_key")
+    daily = stored_city.join(offices_of, "customer_key", "inner")
+    put("fact_office_sales", _with_ids(facts.office_sales_from_customer_daily(daily, office), "fact_office_sales"))
+    return counts
 
 
 def build_facts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The five facts built from the stored dimensions, sales facts with ``fact_id``."""
+    """The five facts built from the stored dimensions, sales facts with ``fact_id`` (not written)."""
     lines = read_table(spark, root, "dim_order_details")
     product = read_table(spark, root, "dim_product")
     customer = read_table(spark, root, "dim_customer")
@@ -113,7 +184,7 @@ def build_facts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "fact_office_sales": facts.office_sales_from_customer_daily(customer_daily, office),
     }
     for name in SALES_FACTS:
-        built[name] = facts.with_fact_ids(built[name], FACT_GRAIN[name])
+        built[name] = _with_ids(built[name], name)
     return built
 
 
@@ -132,21 +203,23 @@ def refresh_warehouse(
     """Rebuild the warehouse under ``root`` from the source tables.
 
     Raises ``DimensionCheckFailed`` before any write when a fatal check fails.
-    ``on_written`` is called with each table name after its write completes.
+    With ``missing_office="keep"`` only key checks are fatal, so the large
+    order-line table is not checked in advance: its column checks are counted
+    while it is written and reported with the others.  ``on_written`` is called
+    with each table name after its write completes.
     """
     if missing_office not in MISSING_OFFICE_MODES:
         raise ValueError(f"missing_office must be one of {MISSING_OFFICE_MODES}")
     built = build_dimensions(sources)
-    violations = check_dimensions(built)
+    keep = missing_office == "keep"
+    checked = {k: v for k, v in built.items() if not (keep and k == "dim_order_details")}
+    violations = check_dimensions(checked)
     fatal = fatal_violations(violations, missing_office)
     if fatal:
         raise DimensionCheckFailed(fatal)
-    write_dimensions(spark, built, root, on_written)
-    for name, df in build_facts(spark, root).items():
-        write_table(df, root, name)
-        if on_written:
-            on_written(name)
-    return RefreshReport(table_counts(spark, root), violations)
+    counts, line_violations = write_dimensions(spark, built, root, on_written, observe_line_checks=keep)
+    counts.update(write_facts(spark, root, on_written))
+    return RefreshReport([(t, counts[t]) for t in WAREHOUSE_TABLES], violations + line_violations)
 
 
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
