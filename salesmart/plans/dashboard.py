@@ -112,3 +112,22 @@ def write_document(spark: SparkSession, document: DataFrame, path: str) -> DataF
 def export_reports(datasets: dict[str, DataFrame], root: str) -> list[tuple[str, int]]:
     """Write each dataset as JSON lines under ``root/<name>``; return (name, rows written)."""
     return [(name, write_json_lines(datasets[name], f"{root.rstrip('/')}/{name}")) for name in DATASETS]
+
+
+def warehouse_reports(spark: SparkSession, root: str, params: ReportParams = ReportParams()) -> dict[str, DataFrame]:
+    """The seven dashboard datasets over a stored warehouse (filters reach the Parquet scans)."""
+    from salesmart.sources.tables import read_table
+
+    def t(name: str) -> DataFrame:
+        return read_table(spark, root, name)
+
+    return dashboard_reports(
+        t("fact_stock_health"),
+        t("fact_city_sales"),
+        t("fact_productline_sales"),
+        t("fact_product_sales"),
+        t("fact_office_sales"),
+        t("dim_customer"),
+        t("dim_order_details"),
+        params,
+    )
