@@ -2,9 +2,10 @@
 
 These use Spark's mergeable sketches: ``approx_count_distinct`` (HyperLogLog++)
 and ``percentile_approx`` (a quantile summary).  Each map task builds one small
-sketch per group and only the sketches are shuffled, so the cost does not grow
-with the number of distinct values and a hot customer adds nothing to any
-shuffle.  Groups themselves are exact; only the measures are estimates.
+sketch per group and only the sketches are shuffled, so the final aggregation
+does not grow with the number of distinct values.  Orders are first reduced to
+distinct customer-periods, so a hot customer cannot skew the customer join.
+Groups themselves are exact; only the measures are estimates.
 """
 
 from __future__ import annotations
@@ -28,11 +29,22 @@ def ordered_with_lines(order_headers: DataFrame, orderdetails: DataFrame) -> Dat
     return order_headers.join(with_lines, "orderNumber", "left_semi")
 
 
+def buyer_periods(order_headers: DataFrame, orderdetails: DataFrame, view: str) -> DataFrame:
+    """Distinct (customer, period) pairs of orders with lines.
+
+    Reducing orders to one row per customer and period before any join means
+    a customer with a huge share of the orders contributes one row per period,
+    so the following join with customers cannot skew on it.
+    """
+    orders = ordered_with_lines(order_headers.select("orderNumber", "orderDate", "customerNumber"), orderdetails)
+    return orders.select("customerNumber", period_label(F.col("orderDate"), view).alias("period")).distinct()
+
+
 def country_buyers(customers: DataFrame, order_headers: DataFrame, orderdetails: DataFrame) -> DataFrame:
     """Estimated distinct buying customers per customer country and quarter."""
-    orders = ordered_with_lines(order_headers.select("orderNumber", "orderDate", "customerNumber"), orderdetails)
-    joined = orders.join(customers.select("customerNumber", "country"), "customerNumber")
-    return joined.groupBy("country", period_label(F.col("orderDate"), "quarterly").alias("period")).agg(
+    pairs = buyer_periods(order_headers, orderdetails, "quarterly")
+    joined = pairs.join(customers.select("customerNumber", "country"), "customerNumber")
+    return joined.groupBy("country", "period").agg(
         F.approx_count_distinct("customerNumber", DISTINCT_RSD).cast("double").alias("buyers_est")
     )
 
@@ -41,13 +53,13 @@ def office_customers(
     dim_customer: DataFrame, dim_office: DataFrame, order_headers: DataFrame, orderdetails: DataFrame
 ) -> DataFrame:
     """Estimated distinct buying customers per office and year (office via the customer's rep)."""
-    orders = ordered_with_lines(order_headers.select("orderNumber", "orderDate", "customerNumber"), orderdetails)
+    pairs = buyer_periods(order_headers, orderdetails, "annual")
     cust = dim_customer.select(F.col("customer_key").alias("customerNumber"), "office_key").where(
         F.col("office_key").isNotNull()
     )
     offices = broadcast_if_small(dim_office.select("office_key"))
-    joined = orders.join(cust, "customerNumber").join(offices, "office_key")
-    return joined.groupBy("office_key", period_label(F.col("orderDate"), "annual").alias("period")).agg(
+    joined = pairs.join(cust, "customerNumber").join(offices, "office_key")
+    return joined.groupBy("office_key", "period").agg(
         F.approx_count_distinct("customerNumber", DISTINCT_RSD).cast("double").alias("customers_est")
     )
 

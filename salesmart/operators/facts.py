@@ -146,9 +146,11 @@ def productline_sales(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
     return productline_sales_from_product_sales(product_sales(lines, dim_product))
 
 
-# fact_id = (day number + DAY_OFFSET) * ID_SPAN + rank of the row within its day.
+# fact_id = (day number + DAY_OFFSET) * ID_SPAN + bucket * BUCKET_SPAN + rank within (day, bucket).
 DAY_OFFSET = 1_000_000
 ID_SPAN = 1_000_000_000_000
+ID_BUCKETS = 1024
+BUCKET_SPAN = ID_SPAN // ID_BUCKETS
 
 
 def day_base(date_key: F.Column) -> F.Column:
@@ -160,18 +162,27 @@ def day_base(date_key: F.Column) -> F.Column:
 def with_fact_ids(df: DataFrame, grain: tuple[str, ...] | list[str], start: F.Column | None = None) -> DataFrame:
     """Give every row of a daily fact a unique positive ``fact_id``.
 
-    Ids are numbered per day: the day's block base plus the row's rank among
-    that day's rows ordered by the rest of the grain.  The numbering is
-    deterministic, so rebuilding the same fact gives the same ids, and it needs
-    only a window partitioned by day (no single-partition ranking).  ``start``
-    optionally gives a per-row starting id (used to number new rows of a day
-    after that day's existing ids).
+    Each day owns a block of ids, split into ``ID_BUCKETS`` sub-blocks by a
+    hash of the rest of the grain; a row's id is its sub-block base plus its
+    rank there.  The numbering is deterministic, so rebuilding the same fact
+    gives the same ids, and the ranking window is partitioned by day and
+    bucket, so even a day holding a large share of the rows is spread over
+    many tasks (no single-partition ranking).
+
+    ``start`` gives a per-row starting id instead (used to number the new rows
+    of a day after that day's existing ids); those rows are ranked per day.
     """
     rest = [c for c in grain if c != "date_key"]
-    w = Window.partitionBy("date_key").orderBy(*[F.col(c).asc_nulls_first() for c in rest])
-    base = start if start is not None else day_base(F.col("date_key"))
-    ident = (base + F.row_number().over(w)).cast("bigint").alias("fact_id")
-    return df.select(ident, *[c for c in df.columns if c != "fact_id"])
+    order = [F.col(c).asc_nulls_first() for c in rest]
+    if start is not None:
+        w = Window.partitionBy("date_key").orderBy(*order)
+        ident = start + F.row_number().over(w)
+    else:
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in rest]), F.lit(ID_BUCKETS))
+        w = Window.partitionBy("date_key", "_bucket").orderBy(*order)
+        df = df.withColumn("_bucket", bucket)
+        ident = day_base(F.col("date_key")) + F.col("_bucket") * F.lit(BUCKET_SPAN) + F.row_number().over(w)
+    return df.select(ident.cast("bigint").alias("fact_id"), *[c for c in df.columns if c not in ("fact_id", "_bucket")])
 
 
 def stock_status_summary(stock: DataFrame) -> DataFrame:
