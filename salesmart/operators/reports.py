@@ -160,3 +160,35 @@ def order_date_bounds(lines: DataFrame) -> DataFrame:
         F.coalesce(F.date_format("lo", "yyyy-MM-dd"), F.lit("")).alias("date_min"),
         F.coalesce(F.date_format("hi", "yyyy-MM-dd"), F.lit("")).alias("date_max"),
     )
+
+
+def office_distinct_customers(
+    fact_city_sales: DataFrame, dim_customer: DataFrame, dim_office: DataFrame, params: ReportParams = ReportParams()
+) -> DataFrame:
+    """Exact distinct buying customers per office and period, next to the customer-days of ``office_sales``.
+
+    Customer-days are reduced to distinct (office, period, customer) before
+    counting, so a customer active on many days counts once per period.
+    Offices are reached through each customer's sales rep, as in the office
+    fact; ``country`` filters on the office's country.
+    """
+    offices = dim_office.select("office_key", F.col("city").alias("office_city"), F.col("country").alias("office_country"))
+    days = _filtered(fact_city_sales.drop("country", "city"), params, use_country=False)
+    rows = (
+        days.join(dim_customer.select("customer_key", "office_key").where(F.col("office_key").isNotNull()), "customer_key")
+        .join(offices, "office_key")
+        .select(
+            "office_key",
+            F.col("office_city").alias("city"),
+            F.col("office_country").alias("country"),
+            period_label(F.col("date_key"), params.view).alias("period"),
+            "customer_key",
+        )
+    )
+    cf = params.country_filter(F.col("country"))
+    if cf is not None:
+        rows = rows.where(cf)
+    counted = rows.groupBy("office_key", "city", "country", "period").agg(
+        F.count_distinct("customer_key").alias("customers")
+    )
+    return ordered(counted, "customers", "office_key", "city", "country", "period")

@@ -484,3 +484,9 @@ def assign_fact_ids(spark: SparkSession, source_root: str) -> DataFrame:
     root = work_dir(spark, "warehouse")
     refresh_warehouse(spark, _sources(spark, source_root), root, missing_office="keep")
     return fact_id_report(spark, root)
+
+
+def office_distinct_customers(spark: SparkSession, source_root: str) -> DataFrame:
+    """Exact distinct buying customers per office and year, all offices."""
+    m = SalesModel(spark, source_root)
+    return reports.office_distinct_customers(m.fact_city_sales, m.dim_customer, m.dim_office, ReportParams(view="annual"))

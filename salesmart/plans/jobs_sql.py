@@ -579,6 +579,17 @@ FROM {t}"""
     ]
 )
 
+OFFICE_DISTINCT_CUSTOMERS = WAREHOUSE + """
+SELECT o.office_key, o.city, o.country, CAST(year(f.date_key) AS VARCHAR) AS period,
+       CAST(COUNT(DISTINCT f.customer_key) AS BIGINT) AS customers
+FROM fact_city_sales f
+JOIN dim_customer c ON c.customer_key = f.customer_key
+JOIN dim_office o ON o.office_key = c.office_key
+GROUP BY o.office_key, o.city, o.country, period
+ORDER BY customers DESC NULLS LAST, office_key ASC NULLS FIRST, city ASC NULLS FIRST,
+         country ASC NULLS FIRST, period ASC NULLS FIRST
+"""
+
 # Statements by job name; a job whose rows are ordered is listed in ORDERED.
 STATEMENTS: dict[str, str] = {
     "dim_date": DIM_DATE,
@@ -639,11 +650,12 @@ STATEMENTS: dict[str, str] = {
     "warehouse_refresh_strict": WAREHOUSE_REFRESH_STRICT,
     "assign_fact_ids": ASSIGN_FACT_IDS,
     "load_operational_tables": LOAD_OPERATIONAL_TABLES,
+    "office_distinct_customers": OFFICE_DISTINCT_CUSTOMERS,
 }
 
 ORDERED: frozenset[str] = frozenset(
     name
     for name in STATEMENTS
     if name.startswith(("city_sales_", "office_sales_", "productline_sales_", "product_sales_"))
-    or name in ("stock_health", "customer_countries")
+    or name in ("stock_health", "customer_countries", "office_distinct_customers")
 )
