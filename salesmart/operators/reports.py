@@ -39,6 +39,8 @@ class ReportParams:
     and office sales by the office's country, and no other report.
     ``named_period``/``period_year``: a named quarter, half or year (``Q1``..
     ``Q4``, ``H1``, ``H2``, ``Y``), optionally of one year.
+    ``collation``: compare the country under a Spark collation such as
+    ``UNICODE_CI_AI`` (case- and accent-insensitive) instead of exactly.
     """
 
     view: str = "annual"
@@ -47,6 +49,7 @@ class ReportParams:
     country: str | None = "all"
     named_period: str | None = None
     period_year: int | None = None
+    collation: str | None = None
 
     def date_filters(self, d: Column) -> list[Column]:
         out = []
@@ -61,6 +64,8 @@ class ReportParams:
     def country_filter(self, c: Column) -> Column | None:
         if self.country is None or self.country in ("", "0", "all"):
             return None
+        if self.collation:
+            return F.collate(c, self.collation) == F.collate(F.lit(self.country), self.collation)
         return c == F.lit(self.country)
 
 

@@ -28,9 +28,11 @@ def _null_key(table: str) -> F.Column:
     return cond
 
 
-def load_table(spark: SparkSession, extract_root: str, target_root: str, table: str) -> tuple[str, int, int, int]:
-    """Load one extract; return (table, rows read, rows loaded, rows rejected)."""
-    raw = read_source(spark, extract_root, table)
+def load_table(
+    spark: SparkSession, extract_root: str, target_root: str, table: str, fmt: str = "parquet"
+) -> tuple[str, int, int, int]:
+    """Load one extract (Parquet, CSV or JSON lines); return (table, rows read, rows loaded, rows rejected)."""
+    raw = read_source(spark, extract_root, table, fmt=fmt)
     obs = Observation(f"load_{table}")
     observed = raw.observe(
         obs,
@@ -44,9 +46,11 @@ def load_table(spark: SparkSession, extract_root: str, target_root: str, table:
     return table, read, read - rejected, rejected
 
 
-def load_operational_tables(spark: SparkSession, extract_root: str, target_root: str) -> DataFrame:
+def load_operational_tables(
+    spark: SparkSession, extract_root: str, target_root: str, fmt: str = "parquet"
+) -> DataFrame:
     """Load all eight extracts from ``extract_root`` into ``target_root``; return counts per table."""
-    report = [load_table(spark, extract_root, target_root, t) for t in SOURCE_TABLES]
+    report = [load_table(spark, extract_root, target_root, t, fmt) for t in SOURCE_TABLES]
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
 
 

@@ -298,6 +298,17 @@ DIMENSION_LENGTHS: dict[str, int] = {
 }
 
 
+# Values the warehouse gives a column that an insert omits (explicit NULLs stay NULL):
+# measures of the facts default to 0 and the stock band to "Healthy".
+WAREHOUSE_DEFAULTS: dict[str, dict[str, object]] = {
+    "fact_stock_health": {"total_ordered": 0, "remaining_stock": 0, "remaining_value": 0, "status": "Healthy"},
+    "fact_city_sales": {"total_revenue": 0, "order_count": 0},
+    "fact_productline_sales": {"total_revenue": 0, "units_sold": 0},
+    "fact_product_sales": {"total_revenue": 0, "units_sold": 0},
+    "fact_office_sales": {"total_revenue": 0, "order_count": 0, "customer_count": 0},
+}
+
+
 def fact_columns(table: str, with_id: bool = False) -> list[str]:
     """Column names of a warehouse table, optionally without ``fact_id``."""
     names = WAREHOUSE_SCHEMAS[table].fieldNames()

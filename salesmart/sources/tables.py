@@ -14,21 +14,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from salesmart.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, WAREHOUSE_SCHEMAS
+from salesmart.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, WAREHOUSE_DEFAULTS, WAREHOUSE_SCHEMAS
 
 
 def source_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+EXTRACT_FORMATS = ("parquet", "csv", "json")
+
+
 def read_source(
-    spark: SparkSession, root: str, table: str, columns: Iterable[str] | None = None
+    spark: SparkSession,
+    root: str,
+    table: str,
+    columns: Iterable[str] | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Read one operational extract with its declared schema.
 
-    Selecting ``columns`` here lets Catalyst prune the Parquet scan to them.
+    ``fmt`` is ``parquet`` (``<root>/<table>.parquet``), ``csv`` (with a header
+    line, ``<root>/<table>.csv``) or ``json`` (JSON lines, ``<root>/<table>.json``).
+    Columns an extract lacks read as NULL.  Selecting ``columns`` here lets
+    Catalyst prune the scan to them.
     """
-    df = spark.read.schema(SOURCE_SCHEMAS[table]).parquet(source_path(root, table))
+    if fmt not in EXTRACT_FORMATS:
+        raise ValueError(f"extract format must be one of {EXTRACT_FORMATS}")
+    reader = spark.read.schema(SOURCE_SCHEMAS[table])
+    if fmt == "parquet":
+        df = reader.parquet(source_path(root, table))
+    elif fmt == "csv":
+        df = (
+            reader.option("header", "true")
+            .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .csv(f"{root.rstrip('/')}/{table}.csv")
+        )
+    else:
+        df = reader.option("mode", "PERMISSIVE").json(f"{root.rstrip('/')}/{table}.json")
     return df.select(*columns) if columns is not None else df
 
 
@@ -93,12 +117,57 @@ def empty_table(spark: SparkSession, table: str) -> DataFrame:
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Cast and order columns to a warehouse table's declared schema.
 
-    A column missing from ``df`` becomes NULL of the declared type.
+    A column missing from ``df`` takes the table's declared default (0 for a
+    fact measure, ``Healthy`` for the stock band) or else NULL of the declared
+    type.  Columns that are present keep their values, NULLs included.
     """
+    defaults = WAREHOUSE_DEFAULTS.get(table, {})
     cols = []
     for field in WAREHOUSE_SCHEMAS[table].fields:
         if field.name in df.columns:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+def create_tables(spark: SparkSession, root: str, schemas: dict) -> None:
+    """Create (or empty) one table per schema under ``root``: a dropped and recreated database.
+
+    Source tables are written at ``<root>/<name>.parquet`` and warehouse tables
+    at ``<root>/<name>``, matching the readers above.
+    """
+    for name, schema in schemas.items():
+        path = source_path(root, name) if schema is SOURCE_SCHEMAS.get(name) else table_path(root, name)
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+
+
+def read_source_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict[str, str] | None = None,
+    source_table: str | None = None,
+) -> DataFrame:
+    """Read one operational table from a database in ``num_partitions`` parallel range scans.
+
+    The rows are split on a numeric ``partition_column`` (for example the
+    order number) between the bounds, so each executor reads one slice; the
+    result is cast to the declared schema.  ``source_table`` is the table's
+    name in the database when it differs (the source system calls
+    ``order_headers`` ``orders``).
+    """
+    df = spark.read.jdbc(
+        url,
+        source_table or table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties=properties or {},
+    )
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMAS[table].fields])
