@@ -1,66 +1,93 @@
-"""A result table maintained by a streaming query, as a log of changed rows.
-
-Plain Parquet has no upsert, so a streaming aggregate in ``update`` mode
-writes the rows that changed in each micro-batch -- their full current
-values, not increments -- into the partition ``batch_id=<n>``.  The write
-replaces only that partition (dynamic partition overwrite), so a micro-batch
-that is replayed after a failure or a restart overwrites its own earlier
-output instead of adding to it: the sink is idempotent and, with the
-query's checkpoint, exactly-once.
-
-The current table is the latest row per key across all batches.  Rows may
-carry a boolean ``_listed`` column; a latest row with ``_listed = false``
-removes the key from the current table.
+"""Result tables maintained by streaming queries, as logs of per-batch partial aggregates.
+
+Plain Parquet has no upsert, so each micro-batch writes its own partial
+aggregate at the result's grain into the partition ``batch_id=<n>``.  The
+write replaces only that partition (dynamic partition overwrite), so a
+micro-batch that is replayed after a failure or a restart overwrites its own
+earlier output instead of adding to it: together with the query's checkpoint
+the sink is exactly-once.
+
+The current table re-aggregates the partials per key.  ``compact`` folds the
+log into a base snapshot, so reads stay proportional to the result, not to the
+number of batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
-class ChangelogTable:
-    """A keyed table at ``path`` kept current by ``foreachBatch`` writes of changed rows."""
+class DeltaLog:
+    """Partial aggregates keyed by ``keys``, one partition per micro-batch.
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    ``measures`` maps each measure column to how partials combine; every
+    measure here is a sum (of revenue, units, amounts), which is exact when
+    partials are added in any order.
+    """
+
+    def __init__(self, path: str, schema: StructType, keys: Sequence[str]):
         self.path = path.rstrip("/")
+        self.schema = schema
         self.keys = list(keys)
+        self.measures = [f.name for f in schema.fields if f.name not in self.keys]
 
     @property
-    def changes_path(self) -> str:
-        return f"{self.path}/changes"
+    def deltas_path(self) -> str:
+        return f"{self.path}/deltas"
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` target: store the changed rows of one micro-batch."""
+    @property
+    def base_path(self) -> str:
+        return f"{self.path}/base"
+
+    def write(self, partial: DataFrame, batch_id: int) -> None:
+        """Store the partial aggregate of one micro-batch, replacing any earlier attempt of it."""
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            partial.select(*self.schema.fieldNames())
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
-            .parquet(self.changes_path)
+            .parquet(self.deltas_path)
         )
 
-    def current(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The latest row per key; ``schema`` is the schema of the rows written.
-
-        An empty table (no batch written yet) reads as no rows.
-        """
-        full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
+    def _read(self, spark: SparkSession, path: str) -> DataFrame:
+        full = StructType(list(self.schema.fields) + [StructField("batch_id", LongType(), True)])
         try:
-            changes = spark.read.schema(full).parquet(self.changes_path)
-            changes.schema
+            df = spark.read.schema(full).parquet(path)
+            df.schema
+            return df
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
                 raise
-            changes = spark.createDataFrame([], full)
-        values = [c for c in schema.fieldNames() if c not in self.keys]
-        latest = changes.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-        )
-        out = latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-        if "_listed" in values:
-            out = out.where(F.col("_listed")).drop("_listed")
-        return out
+            return spark.createDataFrame([], full)
+
+    def partials(self, spark: SparkSession) -> DataFrame:
+        """All partial rows: the compacted base plus the deltas written after it."""
+        base = self._read(spark, self.base_path)
+        upto = base.agg(F.max("batch_id")).first()[0]
+        deltas = self._read(spark, self.deltas_path)
+        newer = deltas if upto is None else deltas.where(F.col("batch_id") > F.lit(upto))
+        return base.unionByName(newer)
+
+    def current(self, spark: SparkSession, extra: Sequence[Column] = ()) -> DataFrame:
+        """The partials summed per key."""
+        sums = [F.sum(m).alias(m) for m in self.measures]
+        return self.partials(spark).groupBy(*self.keys).agg(*sums, *extra)
+
+    def compact(self, spark: SparkSession, stage_root: str) -> None:
+        """Fold every partial written so far into a new base snapshot.
+
+        The snapshot is staged first and then copied over the base, so the log
+        is never overwritten while it is read.
+        """
+        upto = self._read(spark, self.deltas_path).agg(F.max("batch_id")).first()[0]
+        if upto is None:
+            return
+        folded = self.current(spark).withColumn("batch_id", F.lit(upto).cast("bigint"))
+        stage = f"{stage_root.rstrip('/')}/base-{upto}"
+        folded.write.mode("overwrite").parquet(stage)
+        spark.read.parquet(stage).write.mode("overwrite").parquet(self.base_path)

@@ -11,7 +11,6 @@ from salesmart.operators import dimensions as dims
 from salesmart.operators import facts, quality
 from salesmart.sources.schemas import SOURCE_SCHEMAS
 from salesmart.streaming import sales
-from salesmart.streaming.changelog import ChangelogTable
 from tests.conftest import rows_of
 
 D = Decimal
@@ -71,31 +70,46 @@ def test_product_sales_stream_with_restart(spark, world, tmp_path):
     headers, products, _, _, files = world
     landing = _land(spark, str(tmp_path), "orderdetails", files[:2])
     product = dims.dim_product(products)
-    sink = ChangelogTable(str(tmp_path / "out"), sales.PRODUCT_KEYS)
+    log = sales.product_sales_log(str(tmp_path / "out"))
     checkpoint = str(tmp_path / "checkpoint")
 
     def run():
-        updates = sales.product_sales_updates(sales.read_arrivals(spark, landing, "orderdetails", 1), headers, product)
-        sales.run_stream(updates, sink, checkpoint, "product_sales_test").awaitTermination()
-        return updates.schema
+        handler = sales.product_sales_handler(headers, product, log)
+        stream = sales.read_arrivals(spark, landing, "orderdetails", 1)
+        sales.start(stream, handler, checkpoint, "product_sales_test").awaitTermination()
 
-    schema = run()
+    run()
     # More files arrive after the stop; the restarted query picks up from its checkpoint.
     _land(spark, str(tmp_path), "orderdetails", files[2:])
-    schema = run()
-    got = rows_of(sales.product_sales_table(spark, sink, schema))
+    run()
+    got = rows_of(sales.product_sales_table(spark, log))
     expected = rows_of(facts.product_sales(dims.dim_order_details(headers, _all_lines(spark, files)), product))
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+    # Folding the log into a base snapshot changes nothing.
+    log.compact(spark, str(tmp_path / "stage"))
+    assert sorted(rows_of(sales.product_sales_table(spark, log)), key=repr) == sorted(expected, key=repr)
+
+
+def test_replayed_batch_is_not_counted_twice(spark, world, tmp_path):
+    headers, products, _, _, files = world
+    product = dims.dim_product(products)
+    log = sales.product_sales_log(str(tmp_path / "out"))
+    handler = sales.product_sales_handler(headers, product, log)
+    batch = _df(spark, "orderdetails", files[0])
+    handler(batch, 0)
+    handler(batch, 0)
+    expected = rows_of(facts.product_sales(dims.dim_order_details(headers, batch), product))
+    assert sorted(rows_of(sales.product_sales_table(spark, log)), key=repr) == sorted(expected, key=repr)
 
 
 def test_city_stream_keeps_distinct_orders_exact(spark, world, tmp_path):
     headers, _, customers, employees, files = world
     landing = _land(spark, str(tmp_path), "orderdetails", files)
     customer = dims.dim_customer(customers, employees)
-    sink = ChangelogTable(str(tmp_path / "out"), sales.CITY_KEYS)
-    updates = sales.city_order_updates(sales.read_arrivals(spark, landing, "orderdetails", 1), headers, customer)
-    sales.run_stream(updates, sink, str(tmp_path / "cp"), "city_test").awaitTermination()
-    got = rows_of(sales.city_sales_table(spark, sink, updates.schema))
+    log = sales.city_orders_log(str(tmp_path / "out"))
+    stream = sales.read_arrivals(spark, landing, "orderdetails", 1)
+    sales.start(stream, sales.city_sales_handler(headers, customer, log), str(tmp_path / "cp"), "city_test").awaitTermination()
+    got = rows_of(sales.city_sales_table(spark, log))
     expected = rows_of(facts.city_sales(dims.dim_order_details(headers, _all_lines(spark, files)), customer))
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
@@ -103,38 +117,40 @@ def test_city_stream_keeps_distinct_orders_exact(spark, world, tmp_path):
 def test_stock_stream_lists_every_product(spark, world, tmp_path):
     headers, products, _, _, files = world
     landing = _land(spark, str(tmp_path), "orderdetails", files[:1])
-    sink = ChangelogTable(str(tmp_path / "out"), sales.STOCK_KEYS)
-    updates = sales.stock_updates(sales.read_arrivals(spark, landing, "orderdetails", 1), headers)
-    sales.run_stream(updates, sink, str(tmp_path / "cp"), "stock_test").awaitTermination()
+    log = sales.stock_log(str(tmp_path / "out"))
+    stream = sales.read_arrivals(spark, landing, "orderdetails", 1)
+    sales.start(stream, sales.stock_handler(headers, log), str(tmp_path / "cp"), "stock_test").awaitTermination()
     product = dims.dim_product(products)
-    got = rows_of(sales.stock_health_table(spark, sink, updates.schema, product))
+    got = rows_of(sales.stock_health_table(spark, log, product))
     expected = rows_of(facts.stock_health(product, dims.dim_order_details(headers, _all_lines(spark, files[:1]))))
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
 def test_payment_check_with_payments_ahead(spark, world, tmp_path):
     _, _, _, _, files = world
+    # Made-up payments: a wire reference and a zero-padded check number name no order.
     payments = [
         [(10, "CHK-1", day(2025, 5, 1), D("26.00")), (11, "CHK-2", day(2025, 5, 2), D("4.00")), (10, "CHK-9", None, D("1.00"))],
         [(10, "WIRE-7", None, D("5.00")), (10, "CHK-007", None, D("5.00"))],
     ]
     line_landing = _land(spark, str(tmp_path), "orderdetails", files[:1])
     pay_landing = _land(spark, str(tmp_path), "payments", payments)
-    sink = ChangelogTable(str(tmp_path / "out"), sales.PAYMENT_KEYS)
+    log = sales.payment_log(str(tmp_path / "out"))
     checkpoint = str(tmp_path / "cp")
 
     def run():
-        updates = sales.payment_check_updates(
+        stream = sales.payment_arrivals(
             sales.read_arrivals(spark, line_landing, "orderdetails", 1),
             sales.read_arrivals(spark, pay_landing, "payments", 1),
         )
-        sales.run_stream(updates, sink, checkpoint, "payments_test").awaitTermination()
-        return updates.schema
+        sales.start(stream, sales.payment_handler(log), checkpoint, "payments_test").awaitTermination()
 
     run()
+    early = {r[0] for r in rows_of(sales.payment_mismatch_table(spark, log))}
+    assert 1 in early  # order 1 is underpaid until its later lines arrive
     _land(spark, str(tmp_path), "orderdetails", files[1:])
-    schema = run()
-    got = rows_of(sales.payment_mismatch_table(spark, sink, schema))
+    run()
+    got = rows_of(sales.payment_mismatch_table(spark, log))
     pay = _df(spark, "payments", [r for f in payments for r in f])
     expected = rows_of(quality.payment_amount_mismatches(_all_lines(spark, files), pay))
     assert sorted(got, key=repr) == sorted(expected, key=repr)
@@ -143,15 +159,15 @@ def test_payment_check_with_payments_ahead(spark, world, tmp_path):
 def test_date_stream_inserts_each_date_once(spark, world, tmp_path):
     headers, _, _, _, _ = world
     header_rows = [tuple(r) for r in headers.collect()]
+    pay_rows = [(10, "CHK-1", day(2025, 5, 1), D("1.00")), (10, "CHK-2", day(2024, 2, 29), D("1.00"))]
     h_landing = _land(spark, str(tmp_path), "order_headers", [header_rows[:2], header_rows[2:]])
-    p_landing = _land(spark, str(tmp_path), "payments", [[(10, "CHK-1", day(2025, 5, 1), D("1.00")), (10, "CHK-2", day(2024, 2, 29), D("1.00"))]])
+    p_landing = _land(spark, str(tmp_path), "payments", [pay_rows])
     warehouse = str(tmp_path / "wh")
     dates = sales.arriving_dates(
         sales.read_arrivals(spark, h_landing, "order_headers", 1), sales.read_arrivals(spark, p_landing, "payments", 1)
     )
-    sales.run_date_stream(dates, warehouse, str(tmp_path / "cp"), "dates_test").awaitTermination()
+    sales.start(dates, sales.date_handler(warehouse), str(tmp_path / "cp"), "dates_test").awaitTermination()
     from salesmart.sources.tables import read_table
 
     got = rows_of(read_table(spark, warehouse, "dim_date"))
-    pays = _df(spark, "payments", [(10, "CHK-1", day(2025, 5, 1), D("1.00")), (10, "CHK-2", day(2024, 2, 29), D("1.00"))])
-    assert sorted(got) == sorted(rows_of(dims.dim_date(headers, pays)))
+    assert sorted(got) == sorted(rows_of(dims.dim_date(headers, _df(spark, "payments", pay_rows))))
