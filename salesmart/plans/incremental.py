@@ -120,9 +120,12 @@ def apply_new_orders(
     new_lines = spark.read.schema(new_lines.schema).parquet(f"{stage}/orderdetails")
 
     all_headers = old_headers.unionByName(new_headers)
-    late_matches = old_lines.join(
+    # Stored lines whose order arrives only now: only the new orders' number
+    # range is read (Parquet statistics skip the rest), then semi-joined.
+    lo, hi = new_headers.agg(F.min("orderNumber"), F.max("orderNumber")).first()
+    late_matches = old_lines.where(F.col("orderNumber").between(lo, hi)).join(
         broadcast_if_small(new_headers.select("orderNumber").distinct()), "orderNumber", "left_semi"
-    )
+    ) if lo is not None else old_lines.limit(0)
     delta = dims.dim_order_details(all_headers, new_lines).unionByName(
         dims.dim_order_details(new_headers, late_matches)
     )

@@ -32,7 +32,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 from salesmart.functions.measures import as_total, line_amount, linked_order_number
 from salesmart.operators import dimensions as dims
 from salesmart.operators import facts
-from salesmart.operators.common import broadcast_if_small
+from salesmart.operators.common import BROADCAST_ROW_LIMIT, broadcast_if_small
 from salesmart.sources.schemas import SOURCE_SCHEMAS
 from salesmart.sources.tables import read_table_if_exists, write_table
 from salesmart.streaming.changelog import DeltaLog
@@ -71,14 +71,21 @@ def batch_order_lines(batch_lines: DataFrame, order_headers: DataFrame) -> DataF
 
     Only headers within the batch's order-number range are read, and they are
     semi-joined with the batch's distinct order numbers; lines of unknown
-    orders drop out, as in the batch fact.
+    orders drop out, as in the batch fact.  When the batch holds at most
+    ``BROADCAST_ROW_LIMIT`` distinct orders, the matching headers (one per
+    order) are broadcast, so the micro-batch needs no shuffle at all.
     """
-    lo, hi = batch_lines.agg(F.min("orderNumber"), F.max("orderNumber")).first()
+    lo, hi, orders = batch_lines.agg(
+        F.min("orderNumber"), F.max("orderNumber"), F.count_distinct("orderNumber")
+    ).first()
     if lo is None:
         return dims.dim_order_details(order_headers.limit(0), batch_lines.limit(0))
-    numbers = broadcast_if_small(batch_lines.select("orderNumber").distinct())
+    numbers = batch_lines.select("orderNumber").distinct()
+    small = orders <= BROADCAST_ROW_LIMIT
+    if small:
+        numbers = F.broadcast(numbers)
     headers = order_headers.where(F.col("orderNumber").between(lo, hi)).join(numbers, "orderNumber", "left_semi")
-    return dims.dim_order_details(headers, batch_lines)
+    return dims.dim_order_details(F.broadcast(headers) if small else headers, batch_lines)
 
 
 def _persisted(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
