@@ -28,6 +28,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,12 +213,20 @@ def refresh_warehouse(
         raise ValueError(f"missing_office must be one of {MISSING_OFFICE_MODES}")
     built = build_dimensions(sources)
     keep = missing_office == "keep"
-    checked = {k: v for k, v in built.items() if not (keep and k == "dim_order_details")}
-    violations = check_dimensions(checked)
-    fatal = fatal_violations(violations, missing_office)
-    if fatal:
-        raise DimensionCheckFailed(fatal)
-    counts, line_violations = write_dimensions(spark, built, root, on_written, observe_line_checks=keep)
+    if not keep:
+        # Checked before the write and then written: computed once, kept on
+        # executors' memory and disk; lost blocks are recomputed from lineage.
+        built["dim_order_details"] = built["dim_order_details"].persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked = {k: v for k, v in built.items() if not (keep and k == "dim_order_details")}
+        violations = check_dimensions(checked)
+        fatal = fatal_violations(violations, missing_office)
+        if fatal:
+            raise DimensionCheckFailed(fatal)
+        counts, line_violations = write_dimensions(spark, built, root, on_written, observe_line_checks=keep)
+    finally:
+        if not keep:
+            built["dim_order_details"].unpersist()
     counts.update(write_facts(spark, root, on_written))
     return RefreshReport([(t, counts[t]) for t in WAREHOUSE_TABLES], violations + line_violations)
 
