@@ -24,8 +24,10 @@ readers ignore and the next write of that table replaces.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -96,37 +98,78 @@ def _write_counted(df: DataFrame, root: str, table: str, mode: str = "overwrite"
     return {k: int(v) for k, v in obs.get.items()}
 
 
+def _run_concurrently(tasks: dict[str, Callable[[], object]], workers: int) -> dict[str, object]:
+    """Run independent Spark writes from several threads; Spark schedules their jobs side by side.
+
+    Every task runs to completion; the first error is raised afterwards.
+    """
+    if workers <= 1 or len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    results: dict[str, object] = {}
+    errors: list[BaseException] = []
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except BaseException as exc:
+                errors.append(exc)
+    if errors:
+        raise errors[0]
+    return results
+
+
+def _notifier(on_written: Callable[[str], None] | None) -> Callable[[str], None]:
+    lock = threading.Lock()
+
+    def notify(name: str) -> None:
+        if on_written:
+            with lock:
+                on_written(name)
+
+    return notify
+
+
 def write_dimensions(
     spark: SparkSession,
     built: Mapping[str, DataFrame],
     root: str,
     on_written: Callable[[str], None] | None = None,
     observe_line_checks: bool = False,
+    workers: int = 1,
 ) -> tuple[dict[str, int], list[tuple[str, str, str, int]]]:
     """Write the dimensions: replace all but ``dim_date``, which only gains missing dates.
 
     Returns the rows each table holds afterwards and, with
     ``observe_line_checks``, the column violations of ``dim_order_details``
-    counted while it was written (so the large table is read once).
+    counted while it was written (so the large table is read once).  The
+    dimensions are independent, so up to ``workers`` of them are written at
+    the same time.
     """
-    counts: dict[str, int] = {}
+    notify = _notifier(on_written)
     found: list[tuple[str, str, str, int]] = []
-    for name, df in built.items():
+
+    def write_one(name: str, df: DataFrame) -> int:
         if name == "dim_date":
             existing = read_table_if_exists(spark, root, name)
             held = 0 if existing is None else existing.count()
             new = df if existing is None else dims.missing_dates(existing, df)
-            counts[name] = held + _write_counted(new, root, name, mode="append")["rows"]
+            rows = held + _write_counted(new, root, name, mode="append")["rows"]
         elif name == "dim_order_details" and observe_line_checks:
             checks = dimension_column_checks(df)
             metrics = _write_counted(df, root, name, checks=checks)
-            counts[name] = metrics["rows"]
-            found += [(name, c, r, metrics[f"c{i}"]) for i, (c, r, _) in enumerate(checks) if metrics[f"c{i}"] > 0]
+            rows = metrics["rows"]
+            found.extend(
+                (name, c, r, metrics[f"c{i}"]) for i, (c, r, _) in enumerate(checks) if metrics[f"c{i}"] > 0
+            )
         else:
-            counts[name] = _write_counted(df, root, name)["rows"]
-        if on_written:
-            on_written(name)
-    return counts, found
+            rows = _write_counted(df, root, name)["rows"]
+        notify(name)
+        return rows
+
+    tasks = {name: (lambda n=name, d=df: write_one(n, d)) for name, df in built.items()}
+    counts = _run_concurrently(tasks, workers)
+    return {name: int(rows) for name, rows in counts.items()}, found
 
 
 def _with_ids(df: DataFrame, table: str) -> DataFrame:
@@ -134,7 +177,10 @@ def _with_ids(df: DataFrame, table: str) -> DataFrame:
 
 
 def write_facts(
-    spark: SparkSession, root: str, on_written: Callable[[str], None] | None = None
+    spark: SparkSession,
+    root: str,
+    on_written: Callable[[str], None] | None = None,
+    workers: int = 1,
 ) -> dict[str, int]:
     """Build the five facts from the stored dimensions and write them.
 
@@ -142,31 +188,54 @@ def write_facts(
     customer-day) plus once for stock; the product-line fact is rolled up from
     the written product fact, and the office fact from the written city fact
     and each customer's office, so no aggregate of the lines is recomputed.
+    Stock, city and product facts are independent and written side by side,
+    then the two roll-ups.
     """
     lines = read_table(spark, root, "dim_order_details")
     product = read_table(spark, root, "dim_product")
     customer = read_table(spark, root, "dim_customer")
     office = read_table(spark, root, "dim_office")
-    counts: dict[str, int] = {}
-
-    def put(name: str, df: DataFrame) -> None:
-        counts[name] = _write_counted(df, root, name)["rows"]
-        if on_written:
-            on_written(name)
-
-    put("fact_stock_health", facts.stock_health(product, lines))
-    put("fact_city_sales", _with_ids(facts.city_sales(lines, customer), "fact_city_sales"))
-    put("fact_product_sales", _with_ids(facts.product_sales(lines, product), "fact_product_sales"))
-    stored_products = read_table(spark, root, "fact_product_sales").drop("fact_id")
-    put(
-        "fact_productline_sales",
-        _with_ids(facts.productline_sales_from_product_sales(stored_products), "fact_productline_sales"),
+    notify = _notifier(on_written)
+
+    def put(name: str, build: Callable[[], DataFrame]) -> Callable[[], int]:
+        def run() -> int:
+            rows = _write_counted(build(), root, name)["rows"]
+            notify(name)
+            return rows
+
+        return run
+
+    def productline() -> DataFrame:
+        stored = read_table(spark, root, "fact_product_sales").drop("fact_id")
+        return _with_ids(facts.productline_sales_from_product_sales(stored), "fact_productline_sales")
+
+    def office_daily() -> DataFrame:
+        stored = read_table(spark, root, "fact_city_sales").drop("fact_id")
+        daily = stored.join(customer.select("customer_key", "office_key"), "customer_key", "inner")
+        return _with_ids(facts.office_sales_from_customer_daily(daily, office), "fact_office_sales")
+
+    counts = _run_concurrently(
+        {
+            "fact_stock_health": put("fact_stock_health", lambda: facts.stock_health(product, lines)),
+            "fact_city_sales": put(
+                "fact_city_sales", lambda: _with_ids(facts.city_sales(lines, customer), "fact_city_sales")
+            ),
+            "fact_product_sales": put(
+                "fact_product_sales", lambda: _with_ids(facts.product_sales(lines, product), "fact_product_sales")
+            ),
+        },
+        workers,
+    )
+    counts.update(
+        _run_concurrently(
+            {
+                "fact_productline_sales": put("fact_productline_sales", productline),
+                "fact_office_sales": put("fact_office_sales", office_daily),
+            },
+            workers,
+        )
     )
-    stored_city = read_table(spark, root, "fact_city_sales").drop("fact_id")
-    offices_of = customer.select("customer_key", "office_key")
-    daily = stored_city.join(offices_of, "customer_key", "inner")
-    put("fact_office_sales", _with_ids(facts.office_sales_from_customer_daily(daily, office), "fact_office_sales"))
-    return counts
+    return {name: int(rows) for name, rows in counts.items()}
 
 
 def build_facts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -200,6 +269,7 @@ def refresh_warehouse(
     root: str,
     missing_office: str = "fail",
     on_written: Callable[[str], None] | None = None,
+    workers: int = 4,
 ) -> RefreshReport:
     """Rebuild the warehouse under ``root`` from the source tables.
 
@@ -207,7 +277,8 @@ def refresh_warehouse(
     With ``missing_office="keep"`` only key checks are fatal, so the large
     order-line table is not checked in advance: its column checks are counted
     while it is written and reported with the others.  ``on_written`` is called
-    with each table name after its write completes.
+    with each table name after its write completes.  Independent tables are
+    written by up to ``workers`` concurrent Spark jobs.
     """
     if missing_office not in MISSING_OFFICE_MODES:
         raise ValueError(f"missing_office must be one of {MISSING_OFFICE_MODES}")
@@ -223,11 +294,13 @@ def refresh_warehouse(
         fatal = fatal_violations(violations, missing_office)
         if fatal:
             raise DimensionCheckFailed(fatal)
-        counts, line_violations = write_dimensions(spark, built, root, on_written, observe_line_checks=keep)
+        counts, line_violations = write_dimensions(
+            spark, built, root, on_written, observe_line_checks=keep, workers=workers
+        )
     finally:
         if not keep:
             built["dim_order_details"].unpersist()
-    counts.update(write_facts(spark, root, on_written))
+    counts.update(write_facts(spark, root, on_written, workers=workers))
     return RefreshReport([(t, counts[t]) for t in WAREHOUSE_TABLES], violations + line_violations)
 
 
