@@ -209,6 +209,31 @@ def payment_date_mismatches(order_headers: DataFrame, payments: DataFrame) -> Da
     )
 
 
+def late_payments(
+    order_headers: DataFrame, payments: DataFrame, dim_customer: DataFrame, dim_office: DataFrame
+) -> DataFrame:
+    """Payments dated after the order they pay, per office and year of the order.
+
+    A payment is linked to its order by check number; the office is the one
+    of the order's customer (through the customer's sales rep).  Per office and
+    year: late payments, their amount, and the longest delay in days.  Orders
+    of customers without a known office are left out.
+    """
+    linked = payments.select(
+        linked_order_number(F.col("checkNumber")).alias("orderNumber"), "paymentDate", "amount"
+    ).where(F.col("orderNumber").isNotNull())
+    orders = order_headers.select("orderNumber", "orderDate", F.col("customerNumber").alias("customer_key"))
+    late = linked.join(orders, "orderNumber").where(F.col("paymentDate") > F.col("orderDate"))
+    offices = broadcast_if_small(dim_office.select("office_key"))
+    placed = late.join(dim_customer.select("customer_key", "office_key"), "customer_key").join(offices, "office_key")
+    out = placed.groupBy("office_key", F.year("orderDate").cast("string").alias("period")).agg(
+        F.count(F.lit(1)).alias("late_payments"),
+        as_total(F.sum("amount")).alias("late_amount"),
+        F.max(F.datediff("paymentDate", "orderDate")).cast("int").alias("max_delay_days"),
+    )
+    return out.orderBy(F.col("office_key").asc_nulls_first(), F.col("period").asc_nulls_first())
+
+
 def source_audit(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Key and reference violations of all source tables as (table_name, rule, column_name, n)."""
     parts = []

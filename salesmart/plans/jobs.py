@@ -490,3 +490,11 @@ def office_distinct_customers(spark: SparkSession, source_root: str) -> DataFram
     """Exact distinct buying customers per office and year, all offices."""
     m = SalesModel(spark, source_root)
     return reports.office_distinct_customers(m.fact_city_sales, m.dim_customer, m.dim_office, ReportParams(view="annual"))
+
+
+def late_payments(spark: SparkSession, source_root: str) -> DataFrame:
+    """Payments dated after their order, per office and order year."""
+    from salesmart.operators.quality import late_payments as build
+
+    m = SalesModel(spark, source_root)
+    return build(m.src.order_headers, m.src.payments, m.dim_customer, m.dim_office)

@@ -590,6 +590,20 @@ ORDER BY customers DESC NULLS LAST, office_key ASC NULLS FIRST, city ASC NULLS F
          country ASC NULLS FIRST, period ASC NULLS FIRST
 """
 
+LATE_PAYMENTS = WAREHOUSE + f"""
+SELECT c.office_key, CAST(year(h.orderDate) AS VARCHAR) AS period,
+       CAST(COUNT(*) AS BIGINT) AS late_payments,
+       CAST(SUM(p.amount) AS DECIMAL(18,2)) AS late_amount,
+       CAST(MAX(p.paymentDate - h.orderDate) AS INTEGER) AS max_delay_days
+FROM (SELECT {_LINK} AS n, paymentDate, amount FROM payments) p
+JOIN order_headers h ON h.orderNumber = p.n
+JOIN dim_customer c ON c.customer_key = h.customerNumber
+JOIN dim_office o ON o.office_key = c.office_key
+WHERE p.paymentDate > h.orderDate
+GROUP BY c.office_key, period
+ORDER BY office_key ASC NULLS FIRST, period ASC NULLS FIRST
+"""
+
 # Statements by job name; a job whose rows are ordered is listed in ORDERED.
 STATEMENTS: dict[str, str] = {
     "dim_date": DIM_DATE,
@@ -651,11 +665,12 @@ STATEMENTS: dict[str, str] = {
     "assign_fact_ids": ASSIGN_FACT_IDS,
     "load_operational_tables": LOAD_OPERATIONAL_TABLES,
     "office_distinct_customers": OFFICE_DISTINCT_CUSTOMERS,
+    "late_payments": LATE_PAYMENTS,
 }
 
 ORDERED: frozenset[str] = frozenset(
     name
     for name in STATEMENTS
     if name.startswith(("city_sales_", "office_sales_", "productline_sales_", "product_sales_"))
-    or name in ("stock_health", "customer_countries", "office_distinct_customers")
+    or name in ("stock_health", "customer_countries", "office_distinct_customers", "late_payments")
 )
