@@ -18,7 +18,7 @@ def _lines(spark, rows):
 def test_forecast_matches_numpy_fit(spark):
     rng = np.random.default_rng(7)
     rows = []
-    # Product A grows steadily, B is flat and noisy, C sells only once, D never sells.
+    # Made-up sales: product A grows steadily, B is flat and noisy, C sells only once, D never sells.
     for m in range(1, 16):
         day = dt.date(2024 + (m - 1) // 12, (m - 1) % 12 + 1, 10)
         rows.append((m, 1, day, "A", 10 * m, None))
