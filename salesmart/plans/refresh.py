@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import dimensions as dims
 from salesmart.operators import facts
 from salesmart.operators.quality import dimension_column_checks, dimension_violations
-from salesmart.sources.schemas import DIMENSION_KEYS, FACT_GRAIN, FACTS, SALES_FACTS, WAREHOUSE_TABLES
+from salesmart.sources.schemas import DIMENSION_KEYS, FACT_GRAIN, SALES_FACTS, WAREHOUSE_TABLES
 from salesmart.sources.tables import read_table, read_table_if_exists, write_table
 
 MISSING_OFFICE_MODES = ("fail", "keep")
@@ -238,26 +238,6 @@ def write_facts(
     return {name: int(rows) for name, rows in counts.items()}
 
 
-def build_facts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The five facts built from the stored dimensions, sales facts with ``fact_id`` (not written)."""
-    lines = read_table(spark, root, "dim_order_details")
-    product = read_table(spark, root, "dim_product")
-    customer = read_table(spark, root, "dim_customer")
-    office = read_table(spark, root, "dim_office")
-    product_daily = facts.product_sales(lines, product)
-    customer_daily = facts.customer_daily(lines, customer)
-    built = {
-        "fact_stock_health": facts.stock_health(product, lines),
-        "fact_city_sales": facts.city_sales(lines, customer),
-        "fact_productline_sales": facts.productline_sales_from_product_sales(product_daily),
-        "fact_product_sales": product_daily,
-        "fact_office_sales": facts.office_sales_from_customer_daily(customer_daily, office),
-    }
-    for name in SALES_FACTS:
-        built[name] = _with_ids(built[name], name)
-    return built
-
-
 def table_counts(spark: SparkSession, root: str) -> list[tuple[str, int]]:
     """Rows held by each warehouse table (Parquet footers answer these counts)."""
     return [(name, read_table(spark, root, name).count()) for name in WAREHOUSE_TABLES]
@@ -333,12 +313,10 @@ __all__ = [
     "DimensionCheckFailed",
     "RefreshReport",
     "build_dimensions",
-    "build_facts",
     "check_dimensions",
     "counts_frame",
     "fact_id_report",
     "refresh_warehouse",
     "table_counts",
     "violations_frame",
-    "FACTS",
 ]

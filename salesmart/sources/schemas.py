@@ -307,9 +307,3 @@ WAREHOUSE_DEFAULTS: dict[str, dict[str, object]] = {
     "fact_product_sales": {"total_revenue": 0, "units_sold": 0},
     "fact_office_sales": {"total_revenue": 0, "order_count": 0, "customer_count": 0},
 }
-
-
-def fact_columns(table: str, with_id: bool = False) -> list[str]:
-    """Column names of a warehouse table, optionally without ``fact_id``."""
-    names = WAREHOUSE_SCHEMAS[table].fieldNames()
-    return names if with_id else [n for n in names if n != "fact_id"]
