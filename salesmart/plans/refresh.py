@@ -281,7 +281,20 @@ def refresh_warehouse(
         if not keep:
             built["dim_order_details"].unpersist()
     counts.update(write_facts(spark, root, on_written, workers=workers))
-    return RefreshReport([(t, counts[t]) for t in WAREHOUSE_TABLES], violations + line_violations)
+    report = RefreshReport([(t, counts[t]) for t in WAREHOUSE_TABLES], violations + line_violations)
+    write_report(spark, root, report)
+    return report
+
+
+def write_report(spark: SparkSession, root: str, report: RefreshReport) -> None:
+    """Keep the last refresh's row counts and reported violations as JSON lines under ``_refresh``.
+
+    Readers of the warehouse ignore the underscore folder; operators read it to
+    see what the last refresh wrote and which dimension checks it reported.
+    """
+    base = f"{root.rstrip('/')}/_refresh"
+    counts_frame(spark, report.counts).coalesce(1).write.mode("overwrite").json(f"{base}/counts")
+    violations_frame(spark, report.violations).coalesce(1).write.mode("overwrite").json(f"{base}/violations")
 
 
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:

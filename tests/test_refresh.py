@@ -51,6 +51,15 @@ def test_stored_tables_equal_their_definitions(spark, refreshed):
     assert dict(report.counts)["dim_order_details"] == len(con.execute(jobs_sql.DIM_ORDER_DETAILS).fetchall())
 
 
+def test_refresh_keeps_its_report(spark, refreshed):
+    root, report = refreshed
+    counts = {r.table_name: r.rows_written for r in spark.read.json(f"{root}/_refresh/counts").collect()}
+    assert counts == dict(report.counts)
+    stored = {(r.table_name, r.column_name, r.rule, r.n) for r in spark.read.json(f"{root}/_refresh/violations").collect()}
+    assert stored == set(report.violations)
+    assert ("dim_customer", "office_key", "null") in {v[:3] for v in report.violations}
+
+
 def test_fact_ids_are_unique_and_positive(spark, refreshed):
     root, _ = refreshed
     for table in SALES_FACTS:
