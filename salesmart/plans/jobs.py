@@ -49,26 +49,32 @@ def _none(df: DataFrame) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, source_root: str) -> DataFrame:
+    """Date dimension: each distinct order or payment date with year, quarter, half, month and labels."""
     return SalesModel(spark, source_root).dim_date
 
 
 def dim_product(spark: SparkSession, source_root: str) -> DataFrame:
+    """Product dimension: every product with name, line, stock and prices under warehouse names."""
     return SalesModel(spark, source_root).dim_product
 
 
 def dim_customer(spark: SparkSession, source_root: str) -> DataFrame:
+    """Customer dimension: every customer with city, country and the office of their sales rep."""
     return SalesModel(spark, source_root).dim_customer
 
 
 def dim_office(spark: SparkSession, source_root: str) -> DataFrame:
+    """Office dimension: every office with its city and country."""
     return SalesModel(spark, source_root).dim_office
 
 
 def dim_order_details(spark: SparkSession, source_root: str) -> DataFrame:
+    """Order lines with their order's customer and date; repeats kept, lines of unknown orders dropped."""
     return SalesModel(spark, source_root).dim_order_details
 
 
 def customers_without_office(spark: SparkSession, source_root: str) -> DataFrame:
+    """Customers whose sales cannot reach an office, with the reason, to fix before a refresh."""
     from salesmart.operators.dimensions import customers_without_office as build
 
     m = SalesModel(spark, source_root)
@@ -79,32 +85,39 @@ def customers_without_office(spark: SparkSession, source_root: str) -> DataFrame
 
 
 def fact_stock_health(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per product: units ever ordered, remaining stock, its value at cost and a stock band."""
     return SalesModel(spark, source_root).fact_stock_health
 
 
 def fact_city_sales(spark: SparkSession, source_root: str) -> DataFrame:
+    """Daily revenue and distinct orders per customer, with the customer's city and country."""
     return SalesModel(spark, source_root).fact_city_sales
 
 
 def fact_productline_sales(spark: SparkSession, source_root: str) -> DataFrame:
+    """Daily revenue and units per product line."""
     return SalesModel(spark, source_root).fact_productline_sales
 
 
 def fact_product_sales(spark: SparkSession, source_root: str) -> DataFrame:
+    """Daily revenue and units per product, with its name and line."""
     return SalesModel(spark, source_root).fact_product_sales
 
 
 def fact_office_sales(spark: SparkSession, source_root: str) -> DataFrame:
+    """Daily revenue, orders and customers per office, reached through each customer's rep."""
     return SalesModel(spark, source_root).fact_office_sales
 
 
 def stock_status_summary(spark: SparkSession, source_root: str) -> DataFrame:
+    """Products, remaining units and value at cost per product line and stock band."""
     from salesmart.operators.facts import stock_status_summary as build
 
     return build(SalesModel(spark, source_root).fact_stock_health)
 
 
 def revenue_reconciliation(spark: SparkSession, source_root: str) -> DataFrame:
+    """Revenue, units and orders per table, so losses between the line table and the facts stand out."""
     from salesmart.operators.facts import revenue_reconciliation as build
 
     m = SalesModel(spark, source_root)
@@ -122,6 +135,7 @@ def revenue_reconciliation(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def stock_health(spark: SparkSession, source_root: str) -> DataFrame:
+    """The whole inventory's stock health, largest remaining stock first."""
     return reports.stock_health(SalesModel(spark, source_root).fact_stock_health)
 
 
@@ -130,44 +144,53 @@ def _city(spark: SparkSession, source_root: str, params: ReportParams) -> DataFr
 
 
 def city_sales_annual(spark: SparkSession, source_root: str) -> DataFrame:
+    """Top 15 customer city-years by revenue."""
     return _city(spark, source_root, ReportParams(view="annual"))
 
 
 def city_sales_quarterly(spark: SparkSession, source_root: str) -> DataFrame:
+    """Top 15 customer city-quarters by revenue."""
     return _city(spark, source_root, ReportParams(view="quarterly"))
 
 
 def city_sales_semi(spark: SparkSession, source_root: str) -> DataFrame:
+    """Top 15 customer city-half-years by revenue."""
     return _city(spark, source_root, ReportParams(view="semi"))
 
 
 def city_sales_country(spark: SparkSession, source_root: str) -> DataFrame:
+    """Top 15 city-years by revenue among customers of one office's country."""
     params, can_match = _office_country_params(spark, source_root, view="annual")
     out = _city(spark, source_root, params)
     return out if can_match else _none(out)
 
 
 def city_sales_country_range(spark: SparkSession, source_root: str) -> DataFrame:
+    """Top 15 city-quarters in 2025 among customers of one office's country."""
     params, can_match = _office_country_params(spark, source_root, view="quarterly", **YEAR_2025)
     out = _city(spark, source_root, params)
     return out if can_match else _none(out)
 
 
 def city_sales_date_range(spark: SparkSession, source_root: str) -> DataFrame:
+    """Top 15 customer city-quarters by revenue within calendar 2025."""
     return _city(spark, source_root, ReportParams(view="quarterly", **YEAR_2025))
 
 
 def city_sales_lone_bound(spark: SparkSession, source_root: str) -> DataFrame:
+    """City-year top 15 with only a start date, which is ignored."""
     return _city(spark, source_root, ReportParams(view="annual", date_from="2026-01-01"))
 
 
 def city_sales_reversed_range(spark: SparkSession, source_root: str) -> DataFrame:
+    """City-year top 15 for a reversed date range, which selects nothing."""
     return _city(
         spark, source_root, ReportParams(view="annual", date_from="2026-01-01", date_to="2025-01-01")
     )
 
 
 def city_sales_named_quarter(spark: SparkSession, source_root: str) -> DataFrame:
+    """Top 15 customer city-quarters within the fourth quarter of every year."""
     return _city(spark, source_root, ReportParams(view="quarterly", named_period="Q4"))
 
 
@@ -176,28 +199,34 @@ def _office(spark: SparkSession, source_root: str, params: ReportParams) -> Data
 
 
 def office_sales_annual(spark: SparkSession, source_root: str) -> DataFrame:
+    """Revenue, orders and customer-days per office and year."""
     return _office(spark, source_root, ReportParams(view="annual"))
 
 
 def office_sales_quarterly(spark: SparkSession, source_root: str) -> DataFrame:
+    """Revenue, orders and customer-days per office and quarter."""
     return _office(spark, source_root, ReportParams(view="quarterly"))
 
 
 def office_sales_semi(spark: SparkSession, source_root: str) -> DataFrame:
+    """Revenue, orders and customer-days per office and half-year."""
     return _office(spark, source_root, ReportParams(view="semi"))
 
 
 def office_sales_country(spark: SparkSession, source_root: str) -> DataFrame:
+    """Revenue, orders and customer-days per office and year for one office's country."""
     params, can_match = _office_country_params(spark, source_root, view="annual")
     out = _office(spark, source_root, params)
     return out if can_match else _none(out)
 
 
 def office_sales_date_range(spark: SparkSession, source_root: str) -> DataFrame:
+    """Revenue, orders and customer-days per office and quarter within calendar 2025."""
     return _office(spark, source_root, ReportParams(view="quarterly", **YEAR_2025))
 
 
 def office_sales_named_quarter_year(spark: SparkSession, source_root: str) -> DataFrame:
+    """Revenue, orders and customer-days per office for the second quarter of 2025."""
     return _office(
         spark, source_root, ReportParams(view="quarterly", named_period="Q2", period_year=2025)
     )
@@ -208,18 +237,22 @@ def _productline(spark: SparkSession, source_root: str, params: ReportParams) ->
 
 
 def productline_sales_annual(spark: SparkSession, source_root: str) -> DataFrame:
+    """Revenue and units per product line and year."""
     return _productline(spark, source_root, ReportParams(view="annual"))
 
 
 def productline_sales_semi(spark: SparkSession, source_root: str) -> DataFrame:
+    """Revenue and units per product line and half-year."""
     return _productline(spark, source_root, ReportParams(view="semi"))
 
 
 def productline_sales_quarterly(spark: SparkSession, source_root: str) -> DataFrame:
+    """Revenue and units per product line and quarter."""
     return _productline(spark, source_root, ReportParams(view="quarterly"))
 
 
 def productline_sales_date_range(spark: SparkSession, source_root: str) -> DataFrame:
+    """Revenue and units per product line and quarter within calendar 2025."""
     return _productline(spark, source_root, ReportParams(view="quarterly", **YEAR_2025))
 
 
@@ -228,30 +261,37 @@ def _product(spark: SparkSession, source_root: str, params: ReportParams) -> Dat
 
 
 def product_sales_annual(spark: SparkSession, source_root: str) -> DataFrame:
+    """Top 8 product-name years by revenue (same-named products merge)."""
     return _product(spark, source_root, ReportParams(view="annual"))
 
 
 def product_sales_quarterly(spark: SparkSession, source_root: str) -> DataFrame:
+    """Top 8 product-name quarters by revenue."""
     return _product(spark, source_root, ReportParams(view="quarterly"))
 
 
 def product_sales_semi(spark: SparkSession, source_root: str) -> DataFrame:
+    """Top 8 product-name half-years by revenue."""
     return _product(spark, source_root, ReportParams(view="semi"))
 
 
 def product_sales_date_range(spark: SparkSession, source_root: str) -> DataFrame:
+    """Top 8 product-name quarters by revenue within calendar 2025."""
     return _product(spark, source_root, ReportParams(view="quarterly", **YEAR_2025))
 
 
 def product_sales_named_half(spark: SparkSession, source_root: str) -> DataFrame:
+    """Top 8 product-name half-years within the second half of every year."""
     return _product(spark, source_root, ReportParams(view="semi", named_period="H2"))
 
 
 def customer_countries(spark: SparkSession, source_root: str) -> DataFrame:
+    """Sorted distinct customer countries, the dashboard's country choices."""
     return reports.customer_countries(SalesModel(spark, source_root).dim_customer)
 
 
 def order_date_bounds(spark: SparkSession, source_root: str) -> DataFrame:
+    """First and last order-line date, for the dashboard's date pickers."""
     return reports.order_date_bounds(SalesModel(spark, source_root).lines)
 
 
@@ -265,30 +305,35 @@ def _sources(spark: SparkSession, source_root: str) -> dict[str, DataFrame]:
 
 
 def check_primary_key_orderdetails(spark: SparkSession, source_root: str) -> DataFrame:
+    """Order-line keys (order, product) on more than one row or partly NULL."""
     from salesmart.operators.quality import duplicate_keys
 
     return duplicate_keys(read_source(spark, source_root, "orderdetails"), ("orderNumber", "productCode"))
 
 
 def check_primary_key_payments(spark: SparkSession, source_root: str) -> DataFrame:
+    """Payment keys (customer, check number) on more than one row or partly NULL."""
     from salesmart.operators.quality import duplicate_keys
 
     return duplicate_keys(read_source(spark, source_root, "payments"), ("customerNumber", "checkNumber"))
 
 
 def check_primary_keys_source(spark: SparkSession, source_root: str) -> DataFrame:
+    """Repeated keys, surplus rows and NULL keys of all eight source tables."""
     from salesmart.operators.quality import primary_key_summary
 
     return primary_key_summary(_sources(spark, source_root))
 
 
 def check_foreign_keys(spark: SparkSession, source_root: str) -> DataFrame:
+    """Orphan rows and values of the seven declared source references."""
     from salesmart.operators.quality import foreign_key_summary
 
     return foreign_key_summary(_sources(spark, source_root))
 
 
 def orphan_order_lines(spark: SparkSession, source_root: str) -> DataFrame:
+    """Order lines whose order or product is missing, to repair or quarantine."""
     from salesmart.operators.quality import orphan_order_lines as build
 
     s = _sources(spark, source_root)
@@ -296,12 +341,14 @@ def orphan_order_lines(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def check_columns_source(spark: SparkSession, source_root: str) -> DataFrame:
+    """Values longer than their declared length or negative where amounts must not be."""
     from salesmart.operators.quality import column_rule_counts
 
     return column_rule_counts(_sources(spark, source_root))
 
 
 def check_price_band(spark: SparkSession, source_root: str) -> DataFrame:
+    """Order lines sold below buy price or above list price."""
     from salesmart.operators.quality import price_band_violations
 
     s = _sources(spark, source_root)
@@ -309,12 +356,14 @@ def check_price_band(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def check_single_price(spark: SparkSession, source_root: str) -> DataFrame:
+    """Products sold at more than one unit price."""
     from salesmart.operators.quality import multi_price_products
 
     return multi_price_products(read_source(spark, source_root, "orderdetails"))
 
 
 def check_payment_amount(spark: SparkSession, source_root: str) -> DataFrame:
+    """Orders whose linked payments differ from their line total."""
     from salesmart.operators.quality import payment_amount_mismatches
 
     s = _sources(spark, source_root)
@@ -322,6 +371,7 @@ def check_payment_amount(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def check_payment_date(spark: SparkSession, source_root: str) -> DataFrame:
+    """Payments dated differently from the order they pay."""
     from salesmart.operators.quality import payment_date_mismatches
 
     s = _sources(spark, source_root)
@@ -329,12 +379,14 @@ def check_payment_date(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def source_quality_audit(spark: SparkSession, source_root: str) -> DataFrame:
+    """Key and reference violations across the source tables, one row per rule and column."""
     from salesmart.operators.quality import source_audit
 
     return source_audit(_sources(spark, source_root))
 
 
 def data_rules_audit(spark: SparkSession, source_root: str) -> DataFrame:
+    """Violation counts of the four data rules: price band, single price, payment amount and date."""
     from salesmart.operators.quality import data_rules_counts
 
     return data_rules_counts(_sources(spark, source_root))
@@ -344,12 +396,14 @@ def data_rules_audit(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def employee_reporting_chain(spark: SparkSession, source_root: str) -> DataFrame:
+    """Each employee's top manager and depth, with broken or circular chains flagged."""
     from salesmart.operators.hierarchy import reporting_chains
 
     return reporting_chains(read_source(spark, source_root, "employees", ["employeeNumber", "reportsTo"]))
 
 
 def manager_team_revenue(spark: SparkSession, source_root: str) -> DataFrame:
+    """Revenue of each employee's team: their customers and those of everyone below them."""
     from salesmart.operators.hierarchy import team_revenue
 
     s = _sources(spark, source_root)
@@ -360,6 +414,7 @@ def manager_team_revenue(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def approx_country_buyers(spark: SparkSession, source_root: str) -> DataFrame:
+    """Estimated distinct buying customers per customer country and quarter."""
     from salesmart.operators.estimates import country_buyers
 
     s = _sources(spark, source_root)
@@ -367,6 +422,7 @@ def approx_country_buyers(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def approx_office_customers(spark: SparkSession, source_root: str) -> DataFrame:
+    """Estimated distinct buying customers per office and year."""
     from salesmart.operators.estimates import office_customers
 
     m = SalesModel(spark, source_root)
@@ -374,6 +430,7 @@ def approx_office_customers(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_root: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile order value per year."""
     from salesmart.operators.estimates import order_value_quantiles
 
     s = _sources(spark, source_root)
@@ -381,6 +438,7 @@ def approx_order_value_quantiles(spark: SparkSession, source_root: str) -> DataF
 
 
 def product_demand_forecast(spark: SparkSession, source_root: str) -> DataFrame:
+    """Units forecast per product for the next months, set against remaining stock."""
     from salesmart.operators.forecast import demand_forecast
 
     m = SalesModel(spark, source_root)
