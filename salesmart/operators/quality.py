@@ -333,7 +333,9 @@ def dimension_violations(dimensions: Mapping[str, DataFrame]) -> DataFrame:
                         ]
                     )
                 ).alias("x")
-            ).select(F.lit(table).alias("table_name"), "x.column_name", "x.rule", F.col("x.n").cast("bigint").alias("n"))
+            ).select(
+                F.lit(table).alias("table_name"), "x.column_name", "x.rule", F.col("x.n").cast("bigint").alias("n")
+            )
         )
         key = DIMENSION_KEYS.get(table)
         if key is not None:

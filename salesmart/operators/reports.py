@@ -106,7 +106,9 @@ def productline_sales(fact_productline_sales: DataFrame, params: ReportParams =
     return ordered(rows, "revenue", "product_line", "period")
 
 
-def product_sales(fact_product_sales: DataFrame, params: ReportParams = ReportParams(), limit: int = PRODUCT_TOP) -> DataFrame:
+def product_sales(
+    fact_product_sales: DataFrame, params: ReportParams = ReportParams(), limit: int = PRODUCT_TOP
+) -> DataFrame:
     """Top product-name periods by revenue; products sharing a name and line merge."""
     rows = (
         _filtered(fact_product_sales, params, use_country=False)
@@ -177,10 +179,14 @@ def office_distinct_customers(
     Offices are reached through each customer's sales rep, as in the office
     fact; ``country`` filters on the office's country.
     """
-    offices = dim_office.select("office_key", F.col("city").alias("office_city"), F.col("country").alias("office_country"))
+    offices = dim_office.select(
+        "office_key", F.col("city").alias("office_city"), F.col("country").alias("office_country")
+    )
     days = _filtered(fact_city_sales.drop("country", "city"), params, use_country=False)
     rows = (
-        days.join(dim_customer.select("customer_key", "office_key").where(F.col("office_key").isNotNull()), "customer_key")
+        days.join(
+            dim_customer.select("customer_key", "office_key").where(F.col("office_key").isNotNull()), "customer_key"
+        )
         .join(offices, "office_key")
         .select(
             "office_key",

@@ -84,8 +84,11 @@ def dashboard_document(datasets: dict[str, DataFrame], max_rows: int = DOCUMENT_
     bounds = datasets["date_bounds"]
     # countries (one row) and bounds (one row) are combined by a union and a
     # one-row aggregate rather than a join.
-    meta_rows = countries.select("c", F.lit(None).cast("string").alias("lo"), F.lit(None).cast("string").alias("hi")).unionByName(
-        bounds.select(F.lit(None).cast("array<string>").alias("c"), F.col("date_min").alias("lo"), F.col("date_max").alias("hi"))
+    no_text = F.lit(None).cast("string")
+    meta_rows = countries.select("c", no_text.alias("lo"), no_text.alias("hi")).unionByName(
+        bounds.select(
+            F.lit(None).cast("array<string>").alias("c"), F.col("date_min").alias("lo"), F.col("date_max").alias("hi")
+        )
     )
     meta = meta_rows.agg(
         F.struct(

@@ -154,13 +154,14 @@ def apply_new_orders(
     new_line = _merge(old_line, line_rows, "fact_productline_sales")
 
     old_stock = read_table(spark, warehouse_root, "fact_stock_health")
+    derived = ("total_ordered", "remaining_stock", "remaining_value", "status")
     ordered = delta.groupBy("product_key").agg(F.sum("quantity_ordered").alias("_more"))
     stock = old_stock.join(ordered, "product_key", "left")
     total = (F.col("total_ordered") + F.coalesce(F.col("_more"), F.lit(0))).cast("bigint")
     remaining = F.col("quantity_in_stock").cast("bigint") - total
     new_stock = conform(
         stock.select(
-            *[c for c in old_stock.columns if c not in ("total_ordered", "remaining_stock", "remaining_value", "status")],
+            *[c for c in old_stock.columns if c not in derived],
             total.alias("total_ordered"),
             remaining.alias("remaining_stock"),
             as_total(remaining * F.col("buy_price")).alias("remaining_value"),

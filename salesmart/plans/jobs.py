@@ -547,7 +547,8 @@ def assign_fact_ids(spark: SparkSession, source_root: str) -> DataFrame:
 def office_distinct_customers(spark: SparkSession, source_root: str) -> DataFrame:
     """Exact distinct buying customers per office and year, all offices."""
     m = SalesModel(spark, source_root)
-    return reports.office_distinct_customers(m.fact_city_sales, m.dim_customer, m.dim_office, ReportParams(view="annual"))
+    params = ReportParams(view="annual")
+    return reports.office_distinct_customers(m.fact_city_sales, m.dim_customer, m.dim_office, params)
 
 
 def late_payments(spark: SparkSession, source_root: str) -> DataFrame:

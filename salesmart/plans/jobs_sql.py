@@ -535,7 +535,12 @@ _DIM_COLUMNS = {
     "dim_office": ["office_key", "city", "country"],
     "dim_order_details": ["order_number", "customer_key", "date_key", "product_key", "quantity_ordered", "price_each"],
 }
-_DIM_KEYS = {"dim_date": "date_key", "dim_product": "product_key", "dim_customer": "customer_key", "dim_office": "office_key"}
+_DIM_KEYS = {
+    "dim_date": "date_key",
+    "dim_product": "product_key",
+    "dim_customer": "customer_key",
+    "dim_office": "office_key",
+}
 _DIM_LENGTHS = {"product_key": 15, "product_name": 70, "product_line": 50, "customer_name": 50, "city": 50,
                 "country": 50, "office_key": 10}
 _DIM_SQL = dict(_TABLE_STATEMENTS)
