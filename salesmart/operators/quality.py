@@ -234,6 +234,41 @@ def late_payments(
     return out.orderBy(F.col("office_key").asc_nulls_first(), F.col("period").asc_nulls_first())
 
 
+def unpaid_orders(
+    order_headers: DataFrame,
+    orderdetails: DataFrame,
+    payments: DataFrame,
+    dim_customer: DataFrame,
+    dim_office: DataFrame,
+) -> DataFrame:
+    """Orders with lines but no linked payment, per office and year of the order.
+
+    Line totals are reduced to one row per order and payments to their distinct
+    linked order numbers before the anti-join, so neither side can be skewed by
+    repeated rows.  The office is the one of the order's customer; orders of
+    customers without a known office are left out.
+    """
+    totals = orderdetails.groupBy("orderNumber").agg(F.sum(line_amount("quantityOrdered", "priceEach")).alias("value"))
+    paid = (
+        payments.select(linked_order_number(F.col("checkNumber")).alias("orderNumber"))
+        .where(F.col("orderNumber").isNotNull())
+        .distinct()
+    )
+    unpaid = totals.join(paid, "orderNumber", "left_anti")
+    orders = order_headers.select("orderNumber", "orderDate", F.col("customerNumber").alias("customer_key"))
+    offices = broadcast_if_small(dim_office.select("office_key"))
+    placed = (
+        unpaid.join(orders, "orderNumber")
+        .join(dim_customer.select("customer_key", "office_key"), "customer_key")
+        .join(offices, "office_key")
+    )
+    out = placed.groupBy("office_key", F.year("orderDate").cast("string").alias("period")).agg(
+        F.count(F.lit(1)).alias("unpaid_orders"),
+        as_total(F.sum("value")).alias("unpaid_value"),
+    )
+    return out.orderBy(F.col("office_key").asc_nulls_first(), F.col("period").asc_nulls_first())
+
+
 def source_audit(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Key and reference violations of all source tables as (table_name, rule, column_name, n)."""
     parts = []

@@ -557,3 +557,11 @@ def late_payments(spark: SparkSession, source_root: str) -> DataFrame:
 
     m = SalesModel(spark, source_root)
     return build(m.src.order_headers, m.src.payments, m.dim_customer, m.dim_office)
+
+
+def unpaid_orders_by_office(spark: SparkSession, source_root: str) -> DataFrame:
+    """Orders with lines but no linked payment, per office and order year."""
+    from salesmart.operators.quality import unpaid_orders
+
+    m = SalesModel(spark, source_root)
+    return unpaid_orders(m.src.order_headers, m.src.orderdetails, m.src.payments, m.dim_customer, m.dim_office)

@@ -609,6 +609,25 @@ GROUP BY c.office_key, period
 ORDER BY office_key ASC NULLS FIRST, period ASC NULLS FIRST
 """
 
+UNPAID_ORDERS_BY_OFFICE = WAREHOUSE + f"""
+, totals AS (
+    SELECT orderNumber, SUM(quantityOrdered * priceEach) AS value FROM orderdetails GROUP BY orderNumber
+),
+paid AS (
+    SELECT DISTINCT n FROM (SELECT {_LINK} AS n FROM payments) p WHERE n IS NOT NULL
+)
+SELECT c.office_key, CAST(year(h.orderDate) AS VARCHAR) AS period,
+       CAST(COUNT(*) AS BIGINT) AS unpaid_orders,
+       CAST(SUM(t.value) AS DECIMAL(18,2)) AS unpaid_value
+FROM totals t
+JOIN order_headers h ON h.orderNumber = t.orderNumber
+JOIN dim_customer c ON c.customer_key = h.customerNumber
+JOIN dim_office o ON o.office_key = c.office_key
+WHERE t.orderNumber NOT IN (SELECT n FROM paid)
+GROUP BY c.office_key, period
+ORDER BY office_key ASC NULLS FIRST, period ASC NULLS FIRST
+"""
+
 # Statements by job name; a job whose rows are ordered is listed in ORDERED.
 STATEMENTS: dict[str, str] = {
     "dim_date": DIM_DATE,
@@ -671,11 +690,12 @@ STATEMENTS: dict[str, str] = {
     "load_operational_tables": LOAD_OPERATIONAL_TABLES,
     "office_distinct_customers": OFFICE_DISTINCT_CUSTOMERS,
     "late_payments": LATE_PAYMENTS,
+    "unpaid_orders_by_office": UNPAID_ORDERS_BY_OFFICE,
 }
 
 ORDERED: frozenset[str] = frozenset(
     name
     for name in STATEMENTS
     if name.startswith(("city_sales_", "office_sales_", "productline_sales_", "product_sales_"))
-    or name in ("stock_health", "customer_countries", "office_distinct_customers", "late_payments")
+    or name in ("stock_health", "customer_countries", "office_distinct_customers", "late_payments", "unpaid_orders_by_office")
 )
