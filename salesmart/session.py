@@ -52,13 +52,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir``.  When it is unset on a local session a new
     temporary folder is created and registered; on a cluster an unset folder is
-    an error, since a machine-local folder would not be shared.
+    an error, since a machine-local folder would not be shared.  Sessions
+    without a SparkContext (Spark Connect) use the setting as it is.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        if configured:
+            return configured
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
