@@ -171,3 +171,20 @@ def test_date_stream_inserts_each_date_once(spark, world, tmp_path):
 
     got = rows_of(read_table(spark, warehouse, "dim_date"))
     assert sorted(got) == sorted(rows_of(dims.dim_date(headers, _df(spark, "payments", pay_rows))))
+
+
+def test_compaction_between_batches_and_replays(spark, world, tmp_path):
+    headers, products, _, _, files = world
+    product = dims.dim_product(products)
+    log = sales.product_sales_log(str(tmp_path / "out"))
+    handler = sales.product_sales_handler(headers, product, log)
+    batches = [_df(spark, "orderdetails", rows) for rows in files]
+    handler(batches[0], 0)
+    handler(batches[1], 1)
+    log.compact(spark, str(tmp_path / "stage"))
+    handler(batches[1], 1)  # a replay of a batch already folded into the base
+    handler(batches[2], 2)
+    log.compact(spark, str(tmp_path / "stage"))
+    handler(batches[3], 3)
+    expected = rows_of(facts.product_sales(dims.dim_order_details(headers, _all_lines(spark, files)), product))
+    assert sorted(rows_of(sales.product_sales_table(spark, log)), key=repr) == sorted(expected, key=repr)
