@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame jobs: dimensions, facts, reports, checks, hierarchy, estimates, forecast."""
