@@ -74,12 +74,16 @@ def replies(table: pa.Table, payloads: list[bytes]) -> pa.Table:
     return table.select(["block", "bucket"]).append_column("payload", pa.array(payloads, pa.binary()))
 
 
-def bucket_slices(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order of ``keys`` (uint64) by bucket and key, the buckets present, and their limits."""
-    bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-    order = np.lexsort((keys, bucket))
-    present, first = np.unique(bucket[order], return_index=True)
-    return order, present, np.append(first, len(keys))
+def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each well-spread uint64 key; it grows with the key."""
+    return (((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
+
+
+def bucket_slices(ordered: np.ndarray, buckets: int) -> list[tuple[int, slice]]:
+    """The buckets that ordered keys fall into, each with its part of the keys."""
+    present, first = np.unique(bucket_of(ordered, buckets), return_index=True)
+    limits = np.append(first, len(ordered)).tolist()
+    return [(b, slice(x, y)) for b, x, y in zip(present.tolist(), limits[:-1], limits[1:])]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.blocks import (
     MESSAGE_SCHEMA,
     block_count,
+    bucket_of,
     bucket_slices,
     doc_ids,
     in_blocks,
@@ -38,7 +39,7 @@ from salesmart.llm.blocks import (
 )
 
 # Symbols hashed at a time, so that work arrays stay small.
-PIECE = 1 << 20
+PIECE = 1 << 17
 # A key found in this many blocks has its windows dealt one by one.
 CROWDED_BLOCKS = 256
 ABSENT = np.iinfo(np.int64).max
@@ -67,15 +68,17 @@ def _runs(symbols: np.ndarray, offsets: np.ndarray, gram: int, length: int):
         base, piece = offsets[at], symbols[offsets[at] : offsets[to]]
         if len(piece) < length:
             continue
-        power, width, parts, done = mixed(piece.astype(np.uint64) + np.uint64(1)), 1, None, 0
+        power, width, parts, done = piece.astype(np.uint64) + np.uint64(1), 1, None, 0
+        factor = np.uint64(0xD6E8FEB86659FD93)
         while width <= gram:
             if gram & width:
                 shifted = power[done : done + len(piece) - gram + 1]
-                parts = shifted.copy() if parts is None else parts * np.uint64(0x9E3779B97F4A7C15) + shifted
+                parts = shifted.copy() if parts is None else parts * factor + shifted
                 done += width
             if 2 * width <= gram:
-                power = mixed(power[:-width] * np.uint64(0xD6E8FEB86659FD93) + power[width:])
+                power = power[:-width] * factor + power[width:]
             width *= 2
+            factor = np.uint64(int(factor) ** 2 % (1 << 64))
         least, span = mixed(parts), 1
         want = length - gram + 1
         while 2 * span <= want:
@@ -96,7 +99,7 @@ def _runs(symbols: np.ndarray, offsets: np.ndarray, gram: int, length: int):
         first = np.flatnonzero(begins)
         doc = np.searchsorted(bounds, first, side="right") - 1
         stop = np.minimum(np.append(first[1:], len(least)), bounds[doc + 1] - length + 1)
-        found.append((least[first], first + base, stop - first, doc + at))
+        found.append((mixed(least[first]), first + base, stop - first, doc + at))
     if not found:
         return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
     return tuple(np.concatenate(part) for part in zip(*found))
@@ -124,25 +127,31 @@ class _Block:
             x[stay] for x in (self.key, self.first, self.windows, self.doc)
         )
 
-    def keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct keys by bucket, the low bit telling whether two documents hold it."""
-        distinct, where = np.unique(self.key, return_inverse=True)
-        least, most = np.full(len(distinct), ABSENT), np.full(len(distinct), -ABSENT - 1)
-        ids = self.ids[self.doc]
-        np.minimum.at(least, where, ids)
-        np.maximum.at(most, where, ids)
-        order, present, limits = bucket_slices(distinct, self.buckets)
-        marked = (distinct & ~np.uint64(1)) | (least < most).astype(np.uint64)
-        return marked[order], distinct[order], present, limits
+    def keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct keys in order, and whether two documents of the block hold each."""
+        order = np.argsort(self.key)
+        ordered = self.key[order]
+        new = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(order) else order
+        if not len(new):
+            return ordered, np.zeros(0, bool)
+        ids = self.ids[self.doc[order]]
+        return ordered[new], np.minimum.reduceat(ids, new) < np.maximum.reduceat(ids, new)
+
+    def packed_keys(self) -> dict[int, bytes]:
+        """Keys for each bucket, the low bit telling whether two documents hold it."""
+        distinct, several = self.keys()
+        marked = (distinct & ~np.uint64(1)) | several.astype(np.uint64)
+        return {b: marked[part].tobytes() for b, part in bucket_slices(distinct, self.buckets)}
 
     def keep_shared(self, flags: dict[int, bytes]) -> None:
         """Leave the runs whose key is shared; cut those with crowded keys into single windows."""
-        _, distinct, present, limits = self.keys()
-        state = np.zeros(len(distinct), np.uint8)
-        for bucket, low, high in zip(present, limits[:-1], limits[1:]):
-            state[low:high] = np.frombuffer(flags[int(bucket)], np.uint8)
-        order = np.argsort(distinct)
-        of_run = state[order][np.searchsorted(distinct[order], self.key)]
+        order = np.argsort(self.key)
+        ordered = self.key[order]
+        new = np.append(True, ordered[1:] != ordered[:-1])
+        buckets = bucket_slices(ordered[new], self.buckets)
+        state = np.frombuffer(b"".join(flags[b] for b, _ in buckets), np.uint8)
+        of_run = np.empty(len(order), np.uint8)
+        of_run[order] = state[np.cumsum(new) - 1]
         plain, crowded = of_run == 1, of_run == 2
         first, _, _ = _gathered(np.arange(len(self.symbols)), self.first[crowded], self.windows[crowded])
         docs = np.repeat(self.doc[crowded], self.windows[crowded])
@@ -168,7 +177,7 @@ class _Block:
         """Each run's place among the distinct snippets, which are ordered by bucket."""
         sizes = self.windows + self.length - 1
         content = self.content_hash(self.first, sizes)
-        bucket = ((self.key >> np.uint64(32)) % np.uint64(self.buckets)).astype(np.int64)
+        bucket = bucket_of(self.key, self.buckets)
         ids = self.ids[self.doc]
         order = np.lexsort((ids, content, bucket))
         new = np.ones(len(order), bool)
@@ -177,23 +186,24 @@ class _Block:
         place[order] = np.cumsum(new) - 1
         leader = order[new]
         present, low = np.unique(bucket[leader], return_index=True)
-        return place, leader, sizes, present, np.append(low, len(leader))
+        return place, leader, sizes, content, present, np.append(low, len(leader))
 
     def packed_snippets(self) -> dict[int, bytes]:
-        _, leader, sizes, present, limits = self.snippets()
+        _, leader, sizes, hashes, present, limits = self.snippets()
         out = {}
         for bucket, low, high in zip(present, limits[:-1], limits[1:]):
             part = leader[low:high]
             content, _, _ = _gathered(self.symbols, self.first[part], sizes[part])
             head = np.array([len(part)], np.int64)
             ids = self.ids[self.doc[part]]
-            out[int(bucket)] = b"".join(x.tobytes() for x in (head, ids, sizes[part].astype(np.int32), content))
+            packed = (head, ids, hashes[part], sizes[part].astype(np.int32), content)
+            out[int(bucket)] = b"".join(x.tobytes() for x in packed)
         return out
 
     def repeated(self, answers: dict[int, bytes]) -> np.ndarray:
         """Mask over the symbols of the windows that start in a smaller document."""
         out = np.zeros(len(self.symbols), bool)
-        place, leader, _, present, limits = self.snippets()
+        place, leader, _, _, present, limits = self.snippets()
         windows = self.windows[leader]
         before = np.cumsum(windows) - windows
         bits = np.zeros(int(windows.sum()), bool)
@@ -222,24 +232,33 @@ def _shared_keys(table: pa.Table) -> pa.Table:
 
 def _answers(matcher: Matcher, dtype: np.dtype, length: int) -> Callable[[pa.Table], pa.Table]:
     def answer(table: pa.Table) -> pa.Table:
-        ids, sizes, parts, counts = [], [], [], []
+        ids, hashes, sizes, parts, counts = [], [], [], [], []
         for cell in table["payload"]:
             raw = cell.as_buffer()
             n = int(np.frombuffer(raw, np.int64, 1)[0])
             ids.append(np.frombuffer(raw, np.int64, n, 8))
-            sizes.append(np.frombuffer(raw, np.int32, n, 8 + 8 * n))
-            parts.append(np.frombuffer(raw, np.uint8, offset=8 + 12 * n))
+            hashes.append(np.frombuffer(raw, np.uint64, n, 8 + 8 * n))
+            sizes.append(np.frombuffer(raw, np.int32, n, 8 + 16 * n))
+            parts.append(np.frombuffer(raw, np.uint8, offset=8 + 20 * n))
             counts.append(n)
         symbols = np.concatenate(parts).view(dtype)
-        size = np.concatenate(sizes).astype(np.int64)
-        starts = np.append(0, np.cumsum(size))
-        found = matcher(symbols, starts, np.concatenate(ids), length)
-        out, at = [], 0
-        for n in counts:
-            first, _, _ = _gathered(np.arange(len(symbols)), starts[at : at + n], size[at : at + n] - length + 1)
-            out.append(np.packbits(found[first]).tobytes())
-            at += n
-        return replies(table, out)
+        holder, content, size = np.concatenate(ids), np.concatenate(hashes), np.concatenate(sizes).astype(np.int64)
+        # Snippets that several blocks sent are indexed once, for the smallest holder;
+        # every other holder has all their windows from it.
+        order = np.lexsort((holder, content))
+        new = np.ones(len(order), bool)
+        new[1:] = content[order][1:] != content[order][:-1]
+        leader = order[new]
+        of = np.empty(len(order), np.int64)
+        of[order] = np.cumsum(new) - 1
+        begins = np.cumsum(size) - size
+        indexed, _, before = _gathered(symbols, begins[leader], size[leader])
+        found = matcher(indexed, np.append(before, len(indexed)), holder[leader], length)
+        windows = size - length + 1
+        bits, _, _ = _gathered(found, before[of], windows)
+        bits |= np.repeat(holder > holder[leader][of], windows)
+        limits = np.append(0, np.cumsum(windows))[np.cumsum([0] + counts)]
+        return replies(table, [np.packbits(bits[a:b]).tobytes() for a, b in zip(limits[:-1], limits[1:])])
 
     return answer
 
@@ -281,9 +300,7 @@ def repeated_windows(
 
     def send_keys(table: pa.Table) -> pa.Table:
         block = _Block(table, symbols_of, gram, length, buckets)
-        marked, _, present, limits = block.keys()
-        payloads = {int(b): marked[x:y].tobytes() for b, x, y in zip(present, limits[:-1], limits[1:])}
-        return messages(table["block"][0].as_py(), payloads)
+        return messages(table["block"][0].as_py(), block.packed_keys())
 
     def split(mail: pa.Table) -> tuple[np.ndarray, dict[int, bytes], dict[int, bytes]]:
         copies, flags, answers = [], {}, {}

@@ -39,11 +39,11 @@ def equal_prefix_intervals(codes: np.ndarray, length: int) -> tuple[np.ndarray,
     symbol_border[1:] = first[1:] != first[:-1]
     borders = np.zeros(len(order), bool)
     borders[0] = True
-    moved = np.empty(len(order), np.int32)
+    moved, interval = np.empty(len(order), np.int32), np.empty(len(order), np.int32)
     for _ in range(length):
-        moved[back] = np.cumsum(borders, dtype=np.int32)
-        borders = symbol_border.copy()
-        borders[1:] |= moved[1:] != moved[:-1]
+        moved[back] = np.cumsum(borders.view(np.int8), dtype=np.int32, out=interval)
+        np.not_equal(moved[1:], moved[:-1], out=borders[1:])
+        borders |= symbol_border
     return order, borders
 
 
