@@ -3,9 +3,9 @@
 Every byte covered by a string of ``length`` bytes that also starts in a document
 with a smaller id is removed.  The strings are found on a Burrows-Wheeler transform
 of the candidate snippets: starting from the empty string, the intervals of common
-prefixes are extended backwards by one symbol at a time, breadth first, which yields
-the borders of longer and longer common prefixes in order; the expansion stops at
-``length``, where the intervals are the groups of equal strings.
+prefixes are extended backwards by the same few symbols at a time, breadth first,
+which yields the borders of longer and longer common prefixes in order; the expansion
+stops at ``length``, where the intervals are the groups of equal strings.
 """
 
 from __future__ import annotations
@@ -29,21 +29,24 @@ def equal_prefix_intervals(codes: np.ndarray, length: int) -> tuple[np.ndarray,
     ``borders[i]`` tells whether the i-th suffix differs from the one before within
     its first ``length`` codes.
     """
+    step = next(n for n in (5, 4, 3, 2, 1) if length % n == 0)
     order, _ = suffix_order(codes, length, packed=True)
     place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order), dtype=np.int32)
-    # Where each suffix moves when the symbol before it is put in front of it.
-    back = place[order - 1]
-    first = codes[order]
-    symbol_border = np.ones(len(order), bool)
-    symbol_border[1:] = first[1:] != first[:-1]
+    # Where each suffix moves when the symbols before it are put in front of it.
+    back = place[order - step]
+    added_border = np.zeros(len(order), bool)
+    added_border[0] = True
+    for ahead in range(step):
+        code = np.append(codes[ahead:], np.zeros(ahead, codes.dtype))[order]
+        added_border[1:] |= code[1:] != code[:-1]
     borders = np.zeros(len(order), bool)
     borders[0] = True
     moved, interval = np.empty(len(order), np.int32), np.empty(len(order), np.int32)
-    for _ in range(length):
+    for _ in range(length // step):
         moved[back] = np.cumsum(borders.view(np.int8), dtype=np.int32, out=interval)
         np.not_equal(moved[1:], moved[:-1], out=borders[1:])
-        borders |= symbol_border
+        borders |= added_border
     return order, borders
 
 
