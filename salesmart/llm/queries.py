@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.packing import pack_documents
 from salesmart.llm.relative_lz import remove_repeated_words
+from salesmart.llm.secrets import BASE_RULES, MORE_RULES, find_secrets, spans_text
 from salesmart.llm.suffix_dedup import remove_repeated_bytes
 
 
@@ -37,3 +39,26 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts per basic kind and all spans."""
+    rules = BASE_RULES + MORE_RULES
+    found = find_secrets(documents(spark, folder), rules)
+    places = F.transform("secrets", lambda s: s["place"])
+    counts = [
+        (F.size("secrets") - F.size(F.array_remove(places, place))).cast("long").alias(f"n_{rule.kind}")
+        for place, rule in enumerate(BASE_RULES)
+    ]
+    base = F.filter("secrets", lambda s: s["place"] < len(BASE_RULES))
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(spans_text(base, rules).cast("binary"), 256).alias("base_sha256"),
+        spans_text(F.col("secrets"), rules).alias("spans"),
+    )
+
+
+def packing(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into windows of at most 2048 tokens, a row per piece."""
+    return pack_documents(documents(spark, folder), with_ids=False)
