@@ -11,6 +11,7 @@ once per block, not once per document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -93,12 +94,33 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def pieces(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of documents with about ``size`` symbols each, so that work arrays stay small."""
+    at = 0
+    while at < len(offsets) - 1:
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
+        yield at, to
+        at = to
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words of flat text (runs of bytes other than ASCII white space).
 
     Returns a 64-bit hash of each word, the offset of each document's first word
     (and the end), and the first and past-the-end byte of each word as two rows.
     """
+    hashes, starts, spans, words = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], [np.zeros((2, 0), np.int64)], 0
+    for at, to in pieces(offsets, 1 << 19):
+        base = offsets[at]
+        found = _word_hashes(data[base : offsets[to]], offsets[at : to + 1] - base)
+        hashes.append(found[0])
+        starts.append(found[1][1:] + words)
+        spans.append(found[2] + base)
+        words += len(found[0])
+    return np.concatenate(hashes), np.concatenate(starts), np.concatenate(spans, axis=1)
+
+
+def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]

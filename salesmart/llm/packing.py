@@ -11,6 +11,7 @@ form a step group, so that steps cost the same.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -21,13 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
+from salesmart.llm.blocks import flat_text, word_hashes
+
 TIERS = (2048, 1024, 512, 256)
 END_ID = 1
 STEP_TOKENS = 1 << 16
-# Tokens packed together; a task holds one such group at a time.
-GROUP_TOKENS = 4 << 20
-# Distinct words whose ids a task remembers.
-WORDS_KEPT = 1 << 19
+# Bytes of text that are encoded and packed together; a task holds one such group.
+GROUP_BYTES = 16 << 20
+# Letters of one word, and punctuation behind them that makes a word of its own.
+PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+([!-&(-/:-@\[-`{-~]+)?")
 
 
 def pack(lengths: list[int], tiers: tuple[int, ...] = TIERS) -> list[tuple[int, list[tuple[int, int, int]]]]:
@@ -71,39 +74,70 @@ def pack(lengths: list[int], tiers: tuple[int, ...] = TIERS) -> list[tuple[int,
     return windows
 
 
-class _Words:
-    """Token ids of texts, encoding each distinct word once."""
+class _Encoder:
+    """Token ids of many texts at once, encoding each distinct word once.
+
+    Plain words (letters, then perhaps punctuation) are encoded many at a time; tokens
+    that end a word tell them apart again.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, int] = {}
-        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > WORDS_KEPT:
-            self.known, self.ids, self.sizes = {}, self.ids[:0], self.sizes[:0]
-        words = [text.encode().split() for text in texts]
-        before, known = len(self.known), self.known
-        places = [[known.setdefault(word, len(known)) for word in of_text] for of_text in words]
-        fresh = [word.decode() for word in list(known)[before:]]
-        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-        self.sizes = np.append(self.sizes, np.fromiter(map(len, encoded), np.int64, len(encoded)))
-        self.ids = np.append(self.ids, np.array([i for ids in encoded for i in ids], np.uint32))
-        begins = np.cumsum(self.sizes) - self.sizes
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, np.uint32) for x in encoded]
+
+    def words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids, and where each word's begin and how many they are."""
+        found = [PLAIN.fullmatch(word) for word in words]
+        plain = [i for i, match in enumerate(found) if match]
+        other = [i for i, match in enumerate(found) if not match]
+        closings = np.cumsum([1 + (found[i][1] is not None) for i in plain], dtype=np.int64)
+        ids = [np.zeros(0, np.uint32)]
+        for at in range(0, len(plain), 20_000):
+            part = plain[at : at + 20_000]
+            ids += self._encode([" ".join(words[i] for i in part[k : k + 1000]) for k in range(0, len(part), 1000)])
+        ids = np.concatenate(ids)
+        past = np.flatnonzero(self.closes[ids])[closings - 1] + 1
+        singles = self._encode([words[i] for i in other])
+        lengths = np.array([len(x) for x in singles], np.int64)
+        sizes, begins = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        sizes[plain] = np.diff(past, prepend=0)
+        begins[plain] = past - sizes[plain]
+        sizes[other] = lengths
+        begins[other] = len(ids) + np.cumsum(lengths) - lengths
+        return np.concatenate([ids, *singles]), begins, sizes
+
+    def texts(self, column: pa.ChunkedArray) -> list[np.ndarray]:
+        """The ids of each text, the closing id behind them."""
+        data, offsets = flat_text(column)
+        hashes, starts, (first, past) = word_hashes(data, offsets)
+        order = np.argsort(hashes)
+        new = np.append(True, hashes[order][1:] != hashes[order][:-1])[: len(order)]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.cumsum(new) - 1
+        leader, raw = order[new], data.tobytes()
+        distinct = [raw[a:b].decode() for a, b in zip(first[leader].tolist(), past[leader].tolist())]
+        ids, begins, sizes = self.words(distinct)
         out = []
-        for of_text in places:
-            place = np.array(of_text, np.int64)
-            sizes = self.sizes[place]
-            shift = begins[place] - (np.cumsum(sizes) - sizes)
-            ids = self.ids[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
-            out.append(np.append(ids, np.uint32(END_ID)).astype("<u4"))
+        for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
+            of_text = place[a:b]
+            size = sizes[of_text]
+            shift = begins[of_text] - (np.cumsum(size) - size)
+            at = np.repeat(shift, size) + np.arange(int(size.sum()))
+            out.append(np.append(ids[at], np.uint32(END_ID)).astype("<u4"))
         return out
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, with_ids: bool = True) -> DataFrame:
     """Tokenise ``text`` and pack all documents into windows.
 
-    ``tokenizer`` is the path of a tokenizer file, by default ``word_bpe_49k.json`` in
+    ``tokenizer`` is the path of a tokenizer file that drops white space and marks word
+    ends, by default ``word_bpe_49k.json`` in
     the folder that the environment variable TOKENIZER_DIR names; executors read it too.
 
     Returns a row per piece of a document: ``doc_id``, ``start`` (ids before it in its
@@ -122,12 +156,14 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, with_ids: bool
     )
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         first = TaskContext.get().partitionId() << 40
-        words, made = _Words(path), {tier: 0 for tier in TIERS}
-        ids: list[int | None] = []
-        tokens: list[np.ndarray] = []
+        encoder, made = _Encoder(path), {tier: 0 for tier in TIERS}
 
-        def flush() -> pa.RecordBatch:
+        def group(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+            table = pa.Table.from_batches(held)
+            ids, tokens = table["doc_id"].to_pylist(), encoder.texts(table["text"])
             rows = []
             for tier, held in pack([len(t) for t in tokens]):
                 sequence = first + sum(made.values())
@@ -141,18 +177,13 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, with_ids: bool
                     offset += length
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-        size = 0
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                encoded = words.encode([text or "" for text in part["text"].to_pylist()])
-                ids += part["doc_id"].to_pylist()
-                tokens += encoded
-                size += sum(map(len, encoded))
-                if size >= GROUP_TOKENS:
-                    yield flush()
-                    ids, tokens, size = [], [], 0
-        if tokens:
-            yield flush()
+            held.append(batch)
+            if sum(part.nbytes for part in held) >= GROUP_BYTES:
+                yield group(held)
+                held = []
+        if any(part.num_rows for part in held):
+            yield group(held)
 
     return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(packed, from_arrow_schema(schema))

@@ -19,7 +19,7 @@ instead.  Exact copies of a text take no part: the first copy stands for them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ from salesmart.llm.blocks import (
     in_blocks,
     messages,
     mixed,
+    pieces,
     replies,
 )
 
@@ -52,19 +53,10 @@ Matcher = Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 Finisher = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
 
 
-def _pieces(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of documents with about ``PIECE`` symbols each."""
-    at = 0
-    while at < len(offsets) - 1:
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PIECE, side="right")) - 1)
-        yield at, to
-        at = to
-
-
 def _runs(symbols: np.ndarray, offsets: np.ndarray, gram: int, length: int):
     """Key, first window, number of windows and document of each run of equally keyed windows."""
     found = []
-    for at, to in _pieces(offsets):
+    for at, to in pieces(offsets, PIECE):
         base, piece = offsets[at], symbols[offsets[at] : offsets[to]]
         if len(piece) < length:
             continue

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 # A set of characters up to this size is written out when looking for trigrams.
 SMALL_CLASS = 6
+# Trigrams of each set that are indexed.
+TRIGRAMS_KEPT = 3
 
 
 @dataclass(frozen=True)
@@ -89,10 +91,17 @@ def _alternatives(pattern: str, at: int = 0) -> tuple[list[str], int]:
     return branches + strings, at + 1
 
 
+def _rarest(trigrams: set[str]) -> set[str]:
+    """The few trigrams that single a set out; the rest would only lengthen the index."""
+    common = "etaoinsrh"
+    return set(sorted(trigrams, key=lambda t: (sum(c in common for c in t), t))[:TRIGRAMS_KEPT])
+
+
 def trigram_query(pattern: str) -> list[set[str]]:
     """Sets of lower-case trigrams, one of which every match holds in full.
 
-    Empty when the pattern has a way to match without any certain trigram.
+    Long sets are cut to the trigrams with the rarest letters.  Empty when
+    the pattern has a way to match without any certain trigram.
     """
     sets = []
     for string in _alternatives(pattern)[0]:
@@ -100,14 +109,15 @@ def trigram_query(pattern: str) -> list[set[str]]:
         sets.append({run[i : i + 3] for run in runs for i in range(len(run) - 2)})
     if not all(sets):
         return []
-    return [s for i, s in enumerate(sets) if not any(t < s or (t == s and j < i) for j, t in enumerate(sets))]
+    return [_rarest(s) for i, s in enumerate(sets) if not any(t < s or (t == s and j < i) for j, t in enumerate(sets))]
 
 
 def postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """One row (trigram, doc_id) for each of ``trigrams`` in each text, whatever its case."""
-    text = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in trigrams]))
-    return docs.select(F.explode(held).alias("trigram"), "doc_id")
+    wanted = F.array(*[F.lit(t) for t in trigrams])
+    # The lambda's argument holds the lower-case text, so that it is made once a row.
+    held = F.transform(F.array(F.lower("text")), lambda text: F.filter(wanted, lambda t: F.contains(text, t)))
+    return docs.select(F.explode(F.get(held, F.lit(0))).alias("trigram"), "doc_id")
 
 
 def candidates(docs: DataFrame, queries: dict[str, list[set[str]]]) -> DataFrame:
