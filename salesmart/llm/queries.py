@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.ngram_join import similar_documents
 from salesmart.llm.packing import pack_documents
 from salesmart.llm.relative_lz import remove_repeated_words
 from salesmart.llm.secrets import BASE_RULES, MORE_RULES, find_secrets, spans_text
@@ -62,3 +63,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def packing(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into windows of at most 2048 tokens, a row per piece."""
     return pack_documents(documents(spark, folder), with_ids=False)
+
+
+def ngram_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of word 5-grams are similar."""
+    return similar_documents(documents(spark, folder))
