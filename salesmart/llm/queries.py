@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.fingerprints import compare_with_next
+from salesmart.llm.near_vectors import near_vectors
 from salesmart.llm.ngram_join import similar_documents
 from salesmart.llm.packing import pack_documents
 from salesmart.llm.relative_lz import remove_repeated_words
@@ -68,3 +70,13 @@ def packing(spark: SparkSession, folder: str) -> DataFrame:
 def ngram_join(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of word 5-grams are similar."""
     return similar_documents(documents(spark, folder))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """MinHash fingerprints of each document, its edited text, and their likeness."""
+    return compare_with_next(documents(spark, folder))
+
+
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings of the same label."""
+    return near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
