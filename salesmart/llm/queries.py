@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.byte_bpe import decode, encode
 from salesmart.llm.fingerprints import compare_with_next
 from salesmart.llm.near_vectors import near_vectors
 from salesmart.llm.ngram_join import similar_documents
@@ -80,3 +81,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings of the same label."""
     return near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE ids of each document, and the text that decoding them gives."""
+    encoded = encode(documents(spark, folder))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+    )
