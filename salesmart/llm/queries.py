@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.byte_bpe import decode, encode
 from salesmart.llm.fingerprints import compare_with_next
+from salesmart.llm.language_model import score_texts
 from salesmart.llm.near_vectors import near_vectors
 from salesmart.llm.ngram_join import similar_documents
 from salesmart.llm.packing import pack_documents
@@ -92,3 +93,9 @@ def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(decode("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of each document, with every tenth held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return score_texts(documents(spark, folder).withColumn("held_out", held_out), "held_out")
