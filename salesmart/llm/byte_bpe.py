@@ -38,16 +38,20 @@ def ranks_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def _rank_lookup(ranks: dict[bytes, int]):
-    """A function from a column of hex digits to the rank of those bytes, or null."""
+def _rank_table(ranks: dict[bytes, int]) -> Column:
+    """The ranks as a literal: small maps from hex digits to a rank, by the digits' checksum."""
     slots: list[dict[str, int]] = [{} for _ in range(SLOTS)]
     for token, rank in ranks.items():
         digits = token.hex()
         slots[zlib.crc32(digits.encode()) % SLOTS][digits] = rank
-    literal = F.from_json(F.lit(json.dumps(slots)), "array<map<string, int>>")
+    return F.from_json(F.lit(json.dumps(slots)), "array<map<string, int>>")
+
+
+def _rank_in(table: Column):
+    """A function from hex digits to the rank of those bytes, or null."""
 
     def rank(digits: Column) -> Column:
-        return F.get(literal, F.pmod(F.crc32(digits.cast("binary")), F.lit(SLOTS)).cast("int"))[digits]
+        return F.get(table, F.pmod(F.crc32(digits.cast("binary")), F.lit(SLOTS)).cast("int"))[digits]
 
     return rank
 
@@ -58,35 +62,44 @@ def _with(value: Column, use) -> Column:
 
 
 def _merged(digits: Column, rank) -> Column:
-    """Ranks of the tokens of one piece, given as hex digits."""
-    bytes_of = F.transform(
-        F.sequence(F.lit(0), (F.length(digits) / 2).cast("int") - 1), lambda at: F.substring(digits, at * 2 + 1, 2)
-    )
-
-    def join_lowest(parts: Column, pairs: Column) -> Column:
-        at = F.array_position(pairs, F.array_min(pairs)).cast("int")
-        joined = F.concat(F.get(parts, at - 1), F.get(parts, at))
-        rest = F.slice(parts, at + 2, F.greatest(F.size(parts) - at - 1, F.lit(0)))
-        return F.when(F.array_min(pairs).isNull(), parts).otherwise(
-            F.concat(F.slice(parts, 1, at - 1), F.array(joined), rest)
-        )
+    """Ranks of the tokens of one piece, given as hex digits.
+
+    The fold keeps the parts and the rank of each adjacent pair; joining a pair changes
+    the ranks of its two neighbours only.
+    """
+    size = (F.length(digits) / 2).cast("int")
+    bytes_of = F.transform(F.sequence(F.lit(0), size - 1), lambda at: F.substring(digits, at * 2 + 1, 2))
+    pairs_of = F.transform(F.sequence(F.lit(0), size - 1), lambda at: rank(F.substring(digits, at * 2 + 1, 4)))
+    none = F.array().cast("array<int>")
+
+    def joined_at(state: Column, at: Column) -> Column:
+        parts, pairs = state["parts"], state["pairs"]
+
+        def join(both: Column) -> Column:
+            before = F.when(at > 1, F.array(rank(F.concat(F.get(parts, at - 2), both)))).otherwise(none)
+            after = F.when(at < F.size(pairs), F.array(rank(F.concat(both, F.get(parts, at + 1))))).otherwise(none)
+            left, right = F.slice(pairs, 1, F.greatest(at - 2, F.lit(0))), F.slice(pairs, at + 2, F.size(pairs))
+            return F.struct(
+                F.concat(F.slice(parts, 1, at - 1), F.array(both), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
+                F.concat(left, before, after, right).alias("pairs"),
+            )
+
+        return _with(F.concat(F.get(parts, at - 1), F.get(parts, at)), join)
 
     def step(state: Column, _: Column) -> Column:
-        count = F.size(state["parts"]) - 1
-        pairs = F.zip_with(
-            F.slice(state["parts"], 1, count), F.slice(state["parts"], 2, count), lambda a, b: rank(F.concat(a, b))
-        )
-        after = _with(pairs, lambda found: join_lowest(state["parts"], found))
-        open_ = (count > 0) & ~state["done"]
-        return F.when(
-            open_,
-            _with(after, lambda parts: F.struct(parts.alias("parts"), (F.size(parts) == count + 1).alias("done"))),
-        ).otherwise(state)
+        def lowest(low: Column) -> Column:
+            found = _with(F.array_position(state["pairs"], low).cast("int"), lambda at: joined_at(state, at))
+            return F.when(low.isNull(), state).otherwise(found)
+
+        return _with(F.array_min(state["pairs"]), lowest)
+
+    start = F.struct(bytes_of.alias("parts"), F.slice(pairs_of, 1, size - 1).alias("pairs"))
+    folded = F.aggregate(F.sequence(F.lit(1), size), start, step, lambda last: last["parts"])
+
+    def whole(found: Column) -> Column:
+        return F.when(found.isNotNull(), F.array(found)).otherwise(F.transform(folded, rank))
 
-    start = F.struct(bytes_of.alias("parts"), F.lit(False).alias("done"))
-    folded = F.aggregate(F.sequence(F.lit(1), (F.length(digits) / 2).cast("int")), start, step, lambda last: last["parts"])
-    whole = F.array(rank(digits))
-    return F.when(rank(digits).isNotNull(), whole).otherwise(F.transform(folded, rank))
+    return _with(rank(digits), whole)
 
 
 def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,10 +163,11 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
     whatever its doc_id; other columns are ignored.  The work on one piece (a word, or a
     run of signs) grows with the square of its length.
     """
-    rank = _rank_lookup(read_ranks(ranks_path(path)))
+    table = _rank_table(read_ranks(ranks_path(path)))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     split = docs.mapInArrow(_split, "ids array<long>, sizes binary, places binary, pieces array<string>")
-    tokens = F.transform("pieces", lambda digits: _merged(digits, rank)).alias("tokens")
+    # Bound to a lambda's argument, the table is in the plan once.
+    tokens = _with(table, lambda t: F.transform("pieces", lambda digits: _merged(digits, _rank_in(t)))).alias("tokens")
     return split.select("ids", "sizes", "places", tokens).mapInArrow(_assembled, "doc_id long, ids array<int>")
 
 

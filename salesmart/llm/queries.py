@@ -15,6 +15,7 @@ from salesmart.llm.language_model import score_texts
 from salesmart.llm.near_vectors import near_vectors
 from salesmart.llm.ngram_join import similar_documents
 from salesmart.llm.packing import pack_documents
+from salesmart.llm.quality import fit_quality, with_quality
 from salesmart.llm.relative_lz import remove_repeated_words
 from salesmart.llm.secrets import BASE_RULES, MORE_RULES, find_secrets, spans_text
 from salesmart.llm.suffix_dedup import remove_repeated_bytes
@@ -99,3 +100,13 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of each document, with every tenth held out from training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return score_texts(documents(spark, folder).withColumn("held_out", held_out), "held_out")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, by rules learned from three quarters of the labels."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    scored = with_quality(docs, fit_quality(docs, labels))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -69,11 +69,15 @@ def _bytes_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return flat_text(table["text"])
 
 
-def _finish(length: int):
+def _finish(length: int, whole_characters: bool):
     def finish(table: pa.Table, mask: np.ndarray, offsets: np.ndarray, copies: np.ndarray) -> pa.Table:
         data, _ = flat_text(table["text"])
         sizes = np.diff(offsets)
         gone = covered(mask, length) | np.repeat(copies & (sizes >= length), sizes)
+        if whole_characters:
+            # A character goes only if all its bytes do.
+            character = np.cumsum((data & 0xC0) != 0x80)
+            gone = (np.bincount(character, ~gone, len(data) + 1) == 0)[character]
         doc = np.repeat(np.arange(len(sizes)), sizes)
         left = np.append(0, np.cumsum(np.bincount(doc[~gone], minlength=len(sizes)))).astype(np.int64)
         kept = pa.Array.from_buffers(
@@ -99,13 +103,16 @@ def _finish(length: int):
     return finish
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, carry: bool = False) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, length: int = LENGTH, carry: bool = False, whole_characters: bool = False
+) -> DataFrame:
     """Remove from each text the strings that a smaller document already holds.
 
     Returns one row per row of ``docs`` (doc_id, text): ``doc_id``, ``kept`` (the
     remaining bytes, UTF-8 but for cuts inside a character) and ``removed`` (maximal
     removed runs as byte positions, end exclusive).  With ``carry`` the other columns
-    of ``docs`` follow as the struct ``rest``.
+    of ``docs`` follow as the struct ``rest``; with ``whole_characters`` a character of
+    which some bytes would stay stays whole, so that ``kept`` is text.
 
     Texts are judged as they came, not on what is left.  Null and empty texts keep
     nothing and lose nothing; texts under ``length`` bytes are never touched; rows
@@ -120,5 +127,5 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, carry: bool = F
         schema += f", rest {docs.schema['rest'].dataType.simpleString()}"
         columns = ("rest",)
     return repeated_windows(
-        docs, _bytes_of, np.uint8, in_smaller_document, _finish(length), schema, length, GRAM, columns
+        docs, _bytes_of, np.uint8, in_smaller_document, _finish(length, whole_characters), schema, length, GRAM, columns
     )
