@@ -28,7 +28,7 @@ TIERS = (2048, 1024, 512, 256)
 END_ID = 1
 STEP_TOKENS = 1 << 16
 # Bytes of text that are encoded and packed together; a task holds one such group.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 32 << 20
 # Letters of one word, and punctuation behind them that makes a word of its own.
 PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+([!-&(-/:-@\[-`{-~]+)?")
 
