@@ -46,7 +46,8 @@ def decode(vectors: np.ndarray) -> list[np.ndarray]:
     for a, b in zip(first, second):
         likely = np.flatnonzero(a >= least - b.max())
         x, y = np.nonzero(a[likely, None] + b >= least)
-        found.append(likely[x] * BOOK + y)
+        # Vectors of different lengths have different filters.
+        found.append((vectors.shape[1] * BOOK + likely[x]) * BOOK + y)
     return found
 
 

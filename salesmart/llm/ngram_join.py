@@ -180,12 +180,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     firsts = filled.groupBy("digest").agg(F.min_by(F.struct("doc_id", "keys"), "doc_id").alias("first"))
     twins = filled.join(firsts, "digest").select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b"))
-    places = firsts.select("first.*").dropDuplicates(["doc_id"])
+    places = firsts.select("first.*")
     # Texts that meet no other under any hash function are left out before texts move.
     crowd = places.select("doc_id", F.posexplode("keys").alias("turn", "key"))
     met = crowd.join(crowd.groupBy("turn", "key").count().where("count > 1"), ["turn", "key"])
     places = places.join(met.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
-    texts = docs.join(places.select("doc_id"), "doc_id", "left_semi").checkpoint()
+    texts = docs.join(places.select("doc_id"), "doc_id", "left_semi").distinct().checkpoint()
     edges = _links(texts, places, None, range(FIRST_MEETINGS)).checkpoint()
     more = _links(texts, places, components(edges), range(FIRST_MEETINGS, MEETINGS))
     found = components(edges.union(more).union(twins.where("a != b")))

@@ -108,7 +108,8 @@ def with_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> D
     except one that is called ``name`` already, which is replaced.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    found = docs.select(row, F.array(*statistics()).alias("statistics"))
+    # Generated, so that a filter on the score does not compute the statistics once more.
+    found = docs.select(row, F.explode(F.array(F.array(*statistics()))).alias("statistics"))
     total = F.lit(model.intercept)
     for rule, weight in zip(model.rules, model.weights):
         total = total + _holds(rule) * weight
