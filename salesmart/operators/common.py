@@ -5,23 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup table may have to be broadcast explicitly.
-# The reference tables (offices, employees, products, product lines) stay far
-# below it; anything larger is left to Spark's size-based join choice and AQE.
+# Distinct orders of a micro-batch up to which its order headers are broadcast.
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast join only after checking that ``df`` has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it is cheap for small
-    tables and bounded for large ones.  Beyond the limit the join stays a
-    shuffle join, which Spark may still turn into a broadcast at run time.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def ordered(df: DataFrame, first_desc: str, *ties: str) -> DataFrame:
     """Sort by one measure descending (nulls last), then ties ascending (nulls first)."""
     return df.orderBy(F.col(first_desc).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in ties])

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import date_attributes
-from salesmart.operators.common import broadcast_if_small
 from salesmart.sources.tables import conform
 
 
@@ -50,11 +49,9 @@ def dim_product(products: DataFrame) -> DataFrame:
 
 
 def _rep_offices(employees: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        employees.select(
+    return employees.select(
             F.col("employeeNumber").alias("_rep"), F.col("officeCode").alias("office_key")
         )
-    )
 
 
 def dim_customer(customers: DataFrame, employees: DataFrame) -> DataFrame:
@@ -81,13 +78,11 @@ def customers_without_office(customers: DataFrame, employees: DataFrame) -> Data
     ``no_rep`` when the sales rep is NULL, ``rep_not_found`` when the rep is no
     employee, ``rep_without_office`` when the rep has no office.
     """
-    reps = broadcast_if_small(
-        employees.select(
+    reps = employees.select(
             F.col("employeeNumber").alias("_rep"),
             F.col("officeCode").alias("_office"),
             F.lit(True).alias("_found"),
         )
-    )
     c = customers.select(
         F.col("customerNumber").alias("customer_key"), F.col("salesRepEmployeeNumber").alias("_rep")
     )

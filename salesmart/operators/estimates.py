@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import period_label
 from salesmart.functions.measures import line_amount
-from salesmart.operators.common import broadcast_if_small
 
 # Relative standard deviation of the distinct-count sketches (about 1%).
 DISTINCT_RSD = 0.01
@@ -57,7 +56,7 @@ def office_customers(
     cust = dim_customer.select(F.col("customer_key").alias("customerNumber"), "office_key").where(
         F.col("office_key").isNotNull()
     )
-    offices = broadcast_if_small(dim_office.select("office_key"))
+    offices = dim_office.select("office_key")
     joined = pairs.join(cust, "customerNumber").join(offices, "office_key")
     return joined.groupBy("office_key", "period").agg(
         F.approx_count_distinct("customerNumber", DISTINCT_RSD).cast("double").alias("customers_est")

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import as_total, line_amount, stock_status
-from salesmart.operators.common import broadcast_if_small
 from salesmart.sources.tables import conform
 
 
@@ -90,9 +89,7 @@ def office_sales_from_customer_daily(daily: DataFrame, dim_office: DataFrame) ->
     date and customer.  ``order_count`` adds per-customer distinct orders,
     which is exact because an order belongs to one customer.
     """
-    offices = broadcast_if_small(
-        dim_office.select("office_key", F.col("city").alias("_city"), F.col("country").alias("_country"))
-    )
+    offices = dim_office.select("office_key", F.col("city").alias("_city"), F.col("country").alias("_country"))
     rolled = (
         daily.where(F.col("office_key").isNotNull())
         .groupBy("date_key", "office_key")

@@ -1,12 +1,13 @@
 """Demand forecast per product, to warn before stock runs out.
 
 Method: monthly units per product over the complete months of history (months
-without orders count as 0), a least-squares linear trend over the trailing
-``window`` months, projected ``horizon`` months ahead and floored at zero.
+without orders count as 0), a least-squares linear trend over the whole history (or
+its last ``window`` months), projected ``horizon`` months ahead and floored at zero.
 The fit is computed with plain aggregates (sums of t, y, t*y, t*t per
 product), so it runs inside Spark's aggregation without any Python.  The
 forecast is set against the product's current remaining stock to show when
-it would run out.
+it would run out; of the month that has begun only the part not yet ordered counts,
+because the remaining stock is already without the rest.
 
 The series are small (products x months), but every step is a distributed
 grouping or join; only the latest order date is read back as a scalar.
@@ -17,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.session import checkpoint_root
 
-WINDOW_MONTHS = 12
 HORIZON_MONTHS = 3
 
 
@@ -34,7 +35,7 @@ def monthly_units(lines: DataFrame) -> DataFrame:
 def demand_forecast(
     lines: DataFrame,
     stock: DataFrame,
-    window: int = WINDOW_MONTHS,
+    window: int | None = None,
     horizon: int = HORIZON_MONTHS,
 ) -> DataFrame:
     """Forecast units per product for the next ``horizon`` months.
@@ -46,14 +47,11 @@ def demand_forecast(
     months_ahead, forecast_units, remaining_stock, projected_remaining and
     stockout (True once the cumulative forecast exceeds the remaining stock).
     """
-    monthly = monthly_units(lines)
-    latest = lines.agg(F.max("date_key")).first()[0]
-    if latest is None:
-        latest_month = None
-    else:
-        latest_month = latest.replace(day=1)
-    last = F.add_months(F.lit(latest_month).cast("date"), -1)
-    first = F.add_months(last, -(window - 1))
+    checkpoint_root(lines.sparkSession)
+    monthly = monthly_units(lines).checkpoint()
+    earliest, latest = monthly.agg(F.min("month"), F.max("month")).first()
+    last = F.add_months(F.lit(latest).cast("date"), -1)
+    first = F.add_months(last, -(window - 1)) if window else F.least(F.lit(earliest).cast("date"), last)
     grid = stock.select(
         "product_key",
         "product_name",
@@ -97,11 +95,14 @@ def demand_forecast(
         F.round(forecast, 3).alias("forecast_units"),
         "remaining_stock",
     )
-    cum = F.sum("forecast_units").over(
+    begun = monthly.where(F.col("month") == F.lit(latest)).select("product_key", F.col("units").alias("_sold"))
+    out = out.join(begun, "product_key", "left")
+    sold = F.when(F.col("months_ahead") == 1, F.coalesce("_sold", F.lit(0.0))).otherwise(0.0)
+    cum = F.sum(F.greatest(F.lit(0.0), F.col("forecast_units") - sold)).over(
         Window.partitionBy("product_key").orderBy("months_ahead").rowsBetween(Window.unboundedPreceding, 0)
     )
     return out.select(
-        "*",
+        *[c for c in out.columns if c != "_sold"],
         (F.col("remaining_stock") - cum).alias("projected_remaining"),
         ((F.col("remaining_stock") - cum) < 0).alias("stockout"),
     )

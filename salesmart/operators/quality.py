@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import as_total, line_amount, linked_order_number
-from salesmart.operators.common import broadcast_if_small
 from salesmart.sources.schemas import (
     SOURCE_KEYS,
     SOURCE_LENGTHS,
@@ -108,8 +107,8 @@ def orphan_order_lines(orderdetails: DataFrame, order_headers: DataFrame, produc
     lost_products = orphans(
         orderdetails.select("productCode"), "productCode", products.select("productCode"), "productCode"
     ).select("productCode", F.lit(True).alias("_no_product"))
-    flagged = orderdetails.join(broadcast_if_small(lost_orders), "orderNumber", "left").join(
-        broadcast_if_small(lost_products), "productCode", "left"
+    flagged = orderdetails.join(lost_orders, "orderNumber", "left").join(
+        lost_products, "productCode", "left"
     )
     missing = (
         F.when(F.col("_no_order") & F.col("_no_product"), F.lit("both"))
@@ -155,7 +154,7 @@ def column_rule_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 def price_band_violations(orderdetails: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines sold below the product's buy price or above its list price (both ends allowed)."""
-    p = broadcast_if_small(products.select("productCode", "buyPrice", "MSRP"))
+    p = products.select("productCode", "buyPrice", "MSRP")
     lines = orderdetails.select("orderNumber", "productCode", "priceEach")
     joined = lines.join(p, "productCode", "inner")
     known = F.col("priceEach").isNotNull() & F.col("buyPrice").isNotNull() & F.col("MSRP").isNotNull()
@@ -224,7 +223,7 @@ def late_payments(
     ).where(F.col("orderNumber").isNotNull())
     orders = order_headers.select("orderNumber", "orderDate", F.col("customerNumber").alias("customer_key"))
     late = linked.join(orders, "orderNumber").where(F.col("paymentDate") > F.col("orderDate"))
-    offices = broadcast_if_small(dim_office.select("office_key"))
+    offices = dim_office.select("office_key")
     placed = late.join(dim_customer.select("customer_key", "office_key"), "customer_key").join(offices, "office_key")
     out = placed.groupBy("office_key", F.year("orderDate").cast("string").alias("period")).agg(
         F.count(F.lit(1)).alias("late_payments"),
@@ -256,7 +255,7 @@ def unpaid_orders(
     )
     unpaid = totals.join(paid, "orderNumber", "left_anti")
     orders = order_headers.select("orderNumber", "orderDate", F.col("customerNumber").alias("customer_key"))
-    offices = broadcast_if_small(dim_office.select("office_key"))
+    offices = dim_office.select("office_key")
     placed = (
         unpaid.join(orders, "orderNumber")
         .join(dim_customer.select("customer_key", "office_key"), "customer_key")

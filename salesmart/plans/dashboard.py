@@ -8,9 +8,9 @@ single-request consumer.
 The document is built inside Spark: each report becomes one array (rows in
 report order) in a one-row aggregate, the arrays are turned into JSON text,
 and the six members are stitched together in a final one-row aggregate.  No
-rows pass through Python.  Every array is bounded by a reference table
-(products, offices, product lines) or by a top-k limit; a guard fails the job
-if an array grows beyond ``max_rows`` rather than building an unbounded row.
+rows pass through Python.  Rows become JSON text in parallel, so the last step only
+joins strings; it holds the whole document, which the reference tables (products,
+offices, product lines) and the top-k limits bound.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from salesmart.sources.export import json_text, write_json_lines, write_text
 
 DOCUMENT_MEMBERS = ("stock_health", "city_sales", "productline_sales", "product_sales", "office_sales")
 DATASETS = DOCUMENT_MEMBERS + ("countries", "date_bounds")
-DOCUMENT_ROW_LIMIT = 1_000_000
 
 
 def dashboard_reports(
@@ -49,28 +48,22 @@ def dashboard_reports(
     }
 
 
-def _as_array(df: DataFrame, max_rows: int) -> DataFrame:
-    """One row, one column ``a``: the rows of a sorted report as an array of structs, in order.
+def _in_order(df: DataFrame, value: F.Column) -> DataFrame:
+    """One row, one column ``a``: ``value`` of each row of a sorted report, in order.
 
     The position comes from ``monotonically_increasing_id`` taken right after
     the sort, which follows the sorted partition order.
     """
-    cols = df.columns
-    positioned = df.select(F.monotonically_increasing_id().alias("_pos"), F.struct(*cols).alias("_row"))
-    gathered = positioned.agg(F.array_sort(F.collect_list(F.struct("_pos", "_row"))).alias("_items"))
-    arr = F.transform("_items", lambda x: x["_row"])
-    guarded = F.when(
-        F.size("_items") > max_rows,
-        F.raise_error(F.lit(f"dashboard array exceeds {max_rows} rows; export the reports as datasets instead")),
-    )
-    return gathered.select(F.coalesce(guarded, arr).alias("a"))
+    positioned = df.select(F.monotonically_increasing_id().alias("_pos"), value.alias("_value"))
+    gathered = positioned.agg(F.array_sort(F.collect_list(F.struct("_pos", "_value"))).alias("_items"))
+    return gathered.select(F.transform("_items", lambda x: x["_value"]).alias("a"))
 
 
 def _member(slot: int, name: str, text: F.Column, df: DataFrame) -> DataFrame:
     return df.select(F.lit(slot).alias("slot"), F.lit(name).alias("name"), text.alias("text"))
 
 
-def dashboard_document(datasets: dict[str, DataFrame], max_rows: int = DOCUMENT_ROW_LIMIT) -> DataFrame:
+def dashboard_document(datasets: dict[str, DataFrame]) -> DataFrame:
     """One row, column ``document``: the compact JSON dashboard document.
 
     Members in order: stock_health, city_sales, productline_sales,
@@ -78,9 +71,9 @@ def dashboard_document(datasets: dict[str, DataFrame], max_rows: int = DOCUMENT_
     """
     parts = []
     for slot, name in enumerate(DOCUMENT_MEMBERS):
-        arr = _as_array(datasets[name], max_rows)
-        parts.append(_member(slot, name, json_text(F.col("a")), arr))
-    countries = _as_array(datasets["countries"], max_rows).select(F.transform("a", lambda x: x["country"]).alias("c"))
+        rows = _in_order(datasets[name], json_text(F.struct(*datasets[name].columns)))
+        parts.append(_member(slot, name, F.concat(F.lit("["), F.array_join("a", ","), F.lit("]")), rows))
+    countries = _in_order(datasets["countries"], F.col("country")).withColumnRenamed("a", "c")
     bounds = datasets["date_bounds"]
     # countries (one row) and bounds (one row) are combined by a union and a
     # one-row aggregate rather than a join.

@@ -24,6 +24,8 @@ readers ignore) and then copied over the old one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +33,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.measures import as_total, stock_status
 from salesmart.operators import dimensions as dims
 from salesmart.operators import facts
-from salesmart.operators.common import broadcast_if_small
 from salesmart.sources.load import append_rows
-from salesmart.sources.schemas import FACT_GRAIN
+from salesmart.sources.schemas import FACT_GRAIN, FACTS, SOURCE_SCHEMAS
 from salesmart.sources.tables import conform, read_source, read_table, read_table_if_exists, write_table
 
 
@@ -103,17 +104,71 @@ def apply_new_orders(
     warehouse_root: str,
     new_headers: DataFrame,
     new_lines: DataFrame,
+    batch_id: str | None = None,
 ) -> None:
     """Append a batch of orders and lines and update the warehouse to match a full rebuild.
 
+    Everything is computed and staged before the first stored table changes.  With a
+    ``batch_id``, an update that was stopped is finished by calling it again with the
+    same id, and one that was finished is left alone.
+
     ``new_headers`` and ``new_lines`` have the source schemas of
     ``order_headers`` and ``orderdetails``.  Lines already stored whose order
     arrives only now are matched too, so late headers are not lost.
     """
+    work = f"{warehouse_root.rstrip('/')}/_staging/batch-{batch_id or uuid.uuid4().hex[:12]}"
+    if read_table_if_exists(spark, work, "done") is not None:
+        return
+    if read_table_if_exists(spark, work, "prepared") is None:
+        # Each attempt stages in a folder of its own; only a complete one is recorded.
+        stage = f"{work}/{uuid.uuid4().hex[:12]}"
+        stored = _stage_new_orders(spark, source_root, warehouse_root, new_headers, new_lines, stage)
+        prepared = spark.createDataFrame([(stage, *stored)], "stage string, headers long, lines long, details long")
+        write_table(prepared.coalesce(1), work, "prepared")
+    _apply_staged(spark, source_root, warehouse_root, *read_table(spark, work, "prepared").first())
+    write_table(spark.range(1), work, "done")
+
+
+def _append_once(stored: DataFrame, staged: DataFrame, before: int, append: Callable[[], None]) -> None:
+    """Append staged rows unless the stored table, which had ``before`` rows, already has them."""
+    now, more = stored.count(), staged.count()
+    if now == before:
+        append()
+    elif now != before + more:
+        raise RuntimeError(f"expected {before} or {before + more} stored rows, found {now}; another update ran in between")
+
+
+def _apply_staged(
+    spark: SparkSession, source_root: str, warehouse_root: str, stage: str, headers: int, lines: int, details: int
+) -> None:
+    """Bring a completely staged batch into the stored tables; safe to repeat."""
+    for table, before in (("order_headers", headers), ("orderdetails", lines)):
+        staged = spark.read.schema(SOURCE_SCHEMAS[table]).parquet(f"{stage}/{table}")
+        stored = read_source(spark, source_root, table)
+        _append_once(stored, staged, before, partial(append_rows, staged, source_root, table))
+    staged = read_table(spark, stage, "dim_order_details")
+    append = partial(write_table, staged, warehouse_root, "dim_order_details", mode="append")
+    _append_once(read_table(spark, warehouse_root, "dim_order_details"), staged, details, append)
+    add_new_dates(spark, warehouse_root, spark.read.parquet(f"{stage}/order_headers"))
+    for table in FACTS:
+        write_table(read_table(spark, stage, table), warehouse_root, table)
+
+
+def _stage_new_orders(
+    spark: SparkSession,
+    source_root: str,
+    warehouse_root: str,
+    new_headers: DataFrame,
+    new_lines: DataFrame,
+    stage: str,
+) -> tuple[int, int, int]:
+    """Write the batch and the new facts under ``stage``; change nothing else.
+
+    Returns how many headers, source lines and warehouse lines are stored so far.
+    """
     old_headers = read_source(spark, source_root, "order_headers")
     old_lines = read_source(spark, source_root, "orderdetails")
-    # Materialise the batch first: the source folders it is appended to are read below.
-    stage = f"{warehouse_root.rstrip('/')}/_staging/batch-{uuid.uuid4().hex[:12]}"
+    old_details = read_table(spark, warehouse_root, "dim_order_details")
     new_headers.write.parquet(f"{stage}/order_headers")
     new_lines.write.parquet(f"{stage}/orderdetails")
     new_headers = spark.read.schema(new_headers.schema).parquet(f"{stage}/order_headers")
@@ -124,23 +179,18 @@ def apply_new_orders(
     # range is read (Parquet statistics skip the rest), then semi-joined.
     lo, hi = new_headers.agg(F.min("orderNumber"), F.max("orderNumber")).first()
     late_matches = old_lines.where(F.col("orderNumber").between(lo, hi)).join(
-        broadcast_if_small(new_headers.select("orderNumber").distinct()), "orderNumber", "left_semi"
+        new_headers.select("orderNumber").distinct(), "orderNumber", "left_semi"
     ) if lo is not None else old_lines.limit(0)
     delta = dims.dim_order_details(all_headers, new_lines).unionByName(
         dims.dim_order_details(new_headers, late_matches)
     )
-    delta.write.parquet(f"{stage}/lines")
-    delta = read_table(spark, stage, "lines")
-
-    append_rows(new_headers, source_root, "order_headers")
-    append_rows(new_lines, source_root, "orderdetails")
-    write_table(delta, warehouse_root, "dim_order_details", mode="append")
-    add_new_dates(spark, warehouse_root, new_headers)
+    delta.write.parquet(f"{stage}/dim_order_details")
+    delta = read_table(spark, stage, "dim_order_details")
 
     product = read_table(spark, warehouse_root, "dim_product")
     customer = read_table(spark, warehouse_root, "dim_customer")
     office = read_table(spark, warehouse_root, "dim_office")
-    lines = read_table(spark, warehouse_root, "dim_order_details")
+    lines = old_details.unionByName(delta)
 
     # Sums: add the batch's aggregates to the stored rows.
     old_product = read_table(spark, warehouse_root, "fact_product_sales")
@@ -172,7 +222,7 @@ def apply_new_orders(
 
     # Distinct counts: recompute the touched customer-days, then the touched office-days.
     touched_days = delta.select("date_key", "customer_key").distinct()
-    touched_dates = broadcast_if_small(delta.select("date_key").distinct())
+    touched_dates = delta.select("date_key").distinct()
     lines_on_days = _null_safe_join(lines, touched_dates, ("date_key",), "left_semi")
     touched_lines = _null_safe_join(lines_on_days, touched_days, ("date_key", "customer_key"), "left_semi")
     city_rows = facts.city_sales(touched_lines, customer)
@@ -184,7 +234,7 @@ def apply_new_orders(
         .select("date_key", "office_key").distinct()
     )
     customers_of_touched = customer.join(
-        broadcast_if_small(touched_offices.select("office_key").distinct()), "office_key", "left_semi"
+        touched_offices.select("office_key").distinct(), "office_key", "left_semi"
     )
     office_lines = _null_safe_join(
         lines_on_days.join(customers_of_touched.select("customer_key", "office_key"), "customer_key"),
@@ -203,7 +253,8 @@ def apply_new_orders(
         ("fact_city_sales", new_city),
         ("fact_office_sales", new_office),
     ):
-        replace_table(spark, df, warehouse_root, table)
+        df.write.parquet(f"{stage}/{table}")
+    return old_headers.count(), old_lines.count(), old_details.count()
 
 
 def add_new_dates(

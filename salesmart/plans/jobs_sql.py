@@ -365,6 +365,7 @@ _TOO_LONG = [
     ("offices", "officeCode", 10),
     ("offices", "city", 50),
     ("offices", "country", 50),
+    ("employees", "officeCode", 10),
     ("employees", "email", 100),
     ("customers", "customerName", 50),
     ("customers", "city", 50),

@@ -49,7 +49,7 @@ class DimensionCheckFailed(RuntimeError):
 
     def __init__(self, violations: list[tuple[str, str, str, int]]):
         self.violations = violations
-        lines = ", ".join(f"{t}.{c} {r}={n}" for t, c, r, n in violations[:10])
+        lines = ", ".join(f"{t}.{c} {r}={n}" for t, c, r, n in violations)
         super().__init__(f"dimension checks failed ({len(violations)} violations): {lines}")
 
 

@@ -152,7 +152,7 @@ SOURCE_REFERENCES: tuple[tuple[str, str, str, str], ...] = (
 SOURCE_LENGTHS: dict[str, dict[str, int]] = {
     "productlines": {"productLine": 50},
     "offices": {"officeCode": 10, "city": 50, "country": 50},
-    "employees": {"email": 100},
+    "employees": {"officeCode": 10, "email": 100},
     "customers": {"customerName": 50, "city": 50, "country": 50},
     "products": {"productCode": 15, "productName": 70, "productLine": 50},
     "order_headers": {"status": 15},

@@ -32,7 +32,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 from salesmart.functions.measures import as_total, line_amount, linked_order_number
 from salesmart.operators import dimensions as dims
 from salesmart.operators import facts
-from salesmart.operators.common import BROADCAST_ROW_LIMIT, broadcast_if_small
+from salesmart.operators.common import BROADCAST_ROW_LIMIT
 from salesmart.sources.schemas import SOURCE_SCHEMAS
 from salesmart.sources.tables import read_table_if_exists, write_table
 from salesmart.streaming.changelog import DeltaLog
@@ -121,7 +121,7 @@ def product_sales_log(path: str) -> DeltaLog:
 
 def product_sales_handler(order_headers: DataFrame, dim_product: DataFrame, log: DeltaLog):
     """``foreachBatch`` handler adding a batch's revenue and units per day and known product."""
-    products = broadcast_if_small(dim_product.select("product_key", "product_name", "product_line"))
+    products = dim_product.select("product_key", "product_name", "product_line")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch_order_lines(batch, order_headers).join(products, "product_key")

@@ -48,7 +48,9 @@ def test_forecast_matches_numpy_fit(spark):
         got = [r for r in out if r.product_key == product]
         assert [r.month for r in got] == [dt.date(2025, 4, 1), dt.date(2025, 5, 1), dt.date(2025, 6, 1)]
         assert np.allclose([r.forecast_units for r in got], expected, atol=1e-3)
-        cum = np.cumsum([r.forecast_units for r in got])
+        # One unit of A is already sold in April, the first month forecast.
+        sold = 1 if product == "A" else 0
+        cum = np.cumsum([max(0, got[0].forecast_units - sold), *[r.forecast_units for r in got[1:]]])
         assert np.allclose([r.projected_remaining for r in got], remaining - cum)
         assert [r.stockout for r in got] == list(remaining - cum < 0)
 
@@ -56,3 +58,15 @@ def test_forecast_matches_numpy_fit(spark):
 def test_forecast_of_empty_history_is_empty(spark):
     stock = spark.createDataFrame([("A", "a", 5)], "product_key string, product_name string, remaining_stock bigint")
     assert demand_forecast(_lines(spark, []), stock).count() == 0
+
+
+def test_the_whole_history_counts_and_a_begun_month_only_for_its_rest(spark):
+    # Made-up sales: 10 a month for two years, then 8 of the 10 expected in the begun month.
+    days = [dt.date(2023 + m // 12, m % 12 + 1, 5) for m in range(24)]
+    rows = [(i, 1, day, "A", 10, None) for i, day in enumerate(days)] + [(99, 1, dt.date(2025, 1, 20), "A", 8, None)]
+    stock = spark.createDataFrame([("A", "a", 12)], "product_key string, product_name string, remaining_stock bigint")
+    out = demand_forecast(_lines(spark, rows), stock).orderBy("months_ahead").collect()
+    assert [round(r.forecast_units, 3) for r in out] == [10, 10, 10]
+    # 2 more in January, 10 in February, 10 in March.
+    assert [round(r.projected_remaining, 3) for r in out] == [10, 0, -10]
+    assert [r.stockout for r in out] == [False, False, True]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from salesmart.plans import incremental
 from salesmart.plans.incremental import apply_new_orders, merge_customer_batch
 from salesmart.plans.refresh import refresh_warehouse
 from salesmart.sources.schemas import FACT_GRAIN, FACTS, SOURCE_TABLES
@@ -17,7 +19,26 @@ def _split(df, late: bool):
     return df.where(flag if late else ~flag)
 
 
-def test_new_batch_matches_full_rebuild(spark, tmp_path):
+class Stopped(Exception):
+    """Stands for a lost driver in the middle of an update."""
+
+
+def _stopping_after(writes: int, write):
+    """``write`` that raises once it has been called ``writes`` times."""
+    calls = []
+
+    def stopping(*args, **kwargs):
+        write(*args, **kwargs)
+        calls.append(1)
+        if len(calls) == writes:
+            raise Stopped
+
+    return stopping
+
+
+# Stops after the record of the staged batch, the line append, the dates and two facts.
+@pytest.mark.parametrize("stop", [None, 1, 2, 3, 5])
+def test_new_batch_matches_full_rebuild(spark, tmp_path, monkeypatch, stop):
     folder = sample("odd")
     source, warehouse, full = str(tmp_path / "src"), str(tmp_path / "wh"), str(tmp_path / "full")
     for table in SOURCE_TABLES:
@@ -31,7 +52,12 @@ def test_new_batch_matches_full_rebuild(spark, tmp_path):
     new_headers = _split(read_source(spark, folder, "order_headers"), late=True)
     new_lines = _split(read_source(spark, folder, "orderdetails"), late=True)
     touched_days = {r.date_key for r in new_headers.select(F.col("orderDate").alias("date_key")).distinct().collect()}
-    apply_new_orders(spark, source, warehouse, new_headers, new_lines)
+    if stop:
+        with monkeypatch.context() as patched, pytest.raises(Stopped):
+            patched.setattr(incremental, "write_table", _stopping_after(stop, incremental.write_table))
+            apply_new_orders(spark, source, warehouse, new_headers, new_lines, "batch")
+    apply_new_orders(spark, source, warehouse, new_headers, new_lines, "batch")
+    apply_new_orders(spark, source, warehouse, new_headers, new_lines, "batch")
 
     refresh_warehouse(spark, Sources(spark, folder).all(), full, missing_office="keep")
     for table in FACTS:

@@ -65,19 +65,3 @@ def test_date_range_reaches_the_stored_fact_scan(spark, tmp_path):
     pushed = [line for line in text.splitlines() if "PushedFilters" in line]
     assert pushed and "GreaterThanOrEqual(date_key" in pushed[0] and "LessThanOrEqual(date_key" in pushed[0]
     assert "EqualTo(country,Dunloia)" in pushed[0]
-
-
-def test_broadcast_only_within_the_checked_size(spark):
-    from salesmart.operators.common import broadcast_if_small
-
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        within = plan_text(big.join(broadcast_if_small(small, max_rows=10), "k"))
-        beyond = plan_text(big.join(broadcast_if_small(small, max_rows=9), "k"))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "BroadcastHashJoin" in within
-    assert "BroadcastHashJoin" not in beyond
