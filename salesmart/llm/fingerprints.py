@@ -48,7 +48,7 @@ def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 Row = tuple[int | None, str]
 _NAMES = ["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-_TYPES = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+_TYPES = [pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.float64(), pa.float64()]
 
 
 def _compared(rows: list[Row]) -> dict[str, pa.Array]:
@@ -61,8 +61,8 @@ def _compared(rows: list[Row]) -> dict[str, pa.Array]:
         [doc for doc, _ in rows[:-1]],
         [len(text) for text in texts[:-1]],
         edited,
-        [row.tobytes().hex() for row in own[:-1]],
-        [row.tobytes().hex() for row in changed],
+        [row.tobytes() for row in own[:-1]],
+        [row.tobytes() for row in changed],
         _likeness(own[:-1], changed),
         _likeness(own[:-1], own[1:]),
     ]
@@ -116,7 +116,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
         for part, after in zip(parts, parts[1:] + parts[:1]):
             yield pa.record_batch(_compared([part[1], after[0]]))
 
-    columns = "doc_id long, n_chars long, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    columns = "doc_id long, n_chars long, edited string, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
     hashed = F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")
     final = ["doc_id", "n_chars", hashed, *_NAMES[3:]]
     found = (
@@ -129,7 +129,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     # Two rows a partition, however many documents there are.
     edges = found.where("edge is not null").select("doc_id", "edge", "text", "part")
     closed = edges.repartition(1).mapInArrow(close, columns).select(*final)
-    return found.where("edge is null").select(closed.columns).union(closed)
+    both = found.where("edge is null").select(closed.columns).union(closed)
+    return both.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
