@@ -10,15 +10,17 @@ To spread the work, documents meet where their smallest shingle under one of sev
 hash functions agrees, which a linked pair misses under all of them with a probability
 of at most 0.2 ** ``MEETINGS``.  Each meeting links what it can and needs no second
 comparison inside a group that is linked already, so a group of copies costs one
-comparison a document.  Meetings beyond ``MEETING_SIZE`` are split at random, differently
-for each hash function.
+comparison a document.  The first meetings, where no groups are known yet, are split at
+random beyond ``MEETING_SIZE``.  In later ones that are larger, most documents belong to
+one group already; the others are compared with everyone present, in parts, so no link is
+lost to the size of a meeting.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.blocks import flat_text, mixed, pieces, word_hashes
@@ -28,6 +30,7 @@ from salesmart.session import checkpoint_root
 WORDS = 5
 MEETINGS = 12
 FIRST_MEETINGS = 2
+# Documents that are compared at once.
 MEETING_SIZE = 2000
 GROUPS = 64
 FANOUT = 16
@@ -142,6 +145,22 @@ def _meet(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids[apart], "b": least[apart]})
 
 
+def _tables(place: Column) -> Column:
+    """Where a document sits, so that everyone outside the main group meets all others.
+
+    Tables form a grid: a column for each share of those present, a row for each share of
+    those outside the main group.  A meeting of up to ``MEETING_SIZE`` has one table.
+    """
+    small = F.col("present") <= MEETING_SIZE
+    half = MEETING_SIZE // 2
+    columns = F.when(small, 1).otherwise(F.ceil(F.col("present") / half))
+    rows = F.when(small, 1).otherwise(F.ceil((F.col("present") - F.col("most")) / half))
+    down = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: row * columns + F.pmod(place, columns))
+    across = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: F.pmod(place, rows) * columns + column)
+    outside = F.col("component") != F.col("main")
+    return F.when(outside, F.array_union(down, across)).otherwise(down)
+
+
 def _links(texts: DataFrame, places: DataFrame, labels: DataFrame | None, which: range) -> DataFrame:
     """Edges from the meetings of some hash functions where several groups are present."""
     if labels is None:
@@ -152,14 +171,18 @@ def _links(texts: DataFrame, places: DataFrame, labels: DataFrame | None, which:
     chosen = F.slice("keys", which.start + 1, len(which))
     seats = places.select("doc_id", "component", F.posexplode(chosen).alias("turn", "key"))
     held = (
-        seats.groupBy("turn", "key")
-        .agg(F.count("*").alias("present"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high")
-    )
-    tables = F.ceil(F.col("present") / MEETING_SIZE)
-    seats = seats.join(held, ["turn", "key"]).select(
-        "doc_id", "component", "turn", "key", F.pmod(F.xxhash64("doc_id", "turn"), tables).alias("part")
+        seats.groupBy("turn", "key", "component")
+        .count()
+        .groupBy("turn", "key")
+        .agg(F.sum("count").alias("present"), F.max("count").alias("most"), F.max_by("component", "count").alias("main"))
+        .where("present > most")
     )
+    place = F.xxhash64("doc_id", "turn")
+    if labels is None:
+        part = F.pmod(place, F.ceil(F.col("present") / MEETING_SIZE))
+    else:
+        part = F.explode(_tables(place))
+    seats = seats.join(held, ["turn", "key"]).select("doc_id", "component", "turn", "key", part.alias("part"))
     met = seats.join(texts, "doc_id")
     return met.groupBy("turn", "key", "part").applyInArrow(_meet, "a long, b long")
 
