@@ -7,7 +7,8 @@
     python -m salesmart checks    --source DIR --out DIR
     python -m salesmart job NAME  --source DIR --out DIR
 
-Report options: --view annual|semi|quarterly, --date-from, --date-to, --country.
+Report options: --view annual|semi|quarterly, --date-from, --date-to, --country,
+--period Q1|Q2|Q3|Q4|H1|H2|Y (of every year, or of the one given with --year).
 Run under ``spark-submit`` on a cluster, or pass ``--master local[8]``.
 """
 
@@ -22,7 +23,14 @@ from salesmart.session import build_session
 
 
 def _params(args: argparse.Namespace) -> ReportParams:
-    return ReportParams(view=args.view, date_from=args.date_from, date_to=args.date_to, country=args.country)
+    return ReportParams(
+        view=args.view,
+        date_from=args.date_from,
+        date_to=args.date_to,
+        country=args.country,
+        named_period=args.period,
+        period_year=args.year,
+    )
 
 
 def _report_options(p: argparse.ArgumentParser) -> None:
@@ -30,6 +38,8 @@ def _report_options(p: argparse.ArgumentParser) -> None:
     p.add_argument("--date-from", default=None)
     p.add_argument("--date-to", default=None)
     p.add_argument("--country", default="all")
+    p.add_argument("--period", choices=("Q1", "Q2", "Q3", "Q4", "H1", "H2", "Y"), default=None)
+    p.add_argument("--year", type=int, default=None)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import period_label
-from salesmart.functions.measures import line_amount
+from salesmart.operators.facts import order_totals
 
 # Relative standard deviation of the distinct-count sketches (about 1%).
 DISTINCT_RSD = 0.01
@@ -66,14 +66,13 @@ def office_customers(
 def order_value_quantiles(order_headers: DataFrame, orderdetails: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile order value per order year.
 
-    Order values are exact sums of their lines (one shuffle by order number);
-    the quantiles per year come from mergeable quantile summaries.
+    Order values are exact sums of their lines, taken before the headers are
+    joined; the quantiles per year come from mergeable quantile summaries.
     """
-    lines = orderdetails.select("orderNumber", line_amount("quantityOrdered", "priceEach").alias("amount"))
     values = (
-        lines.join(order_headers.select("orderNumber", "orderDate"), "orderNumber")
-        .groupBy("orderNumber", F.year("orderDate").alias("year"))
-        .agg(F.sum("amount").alias("value"))
+        order_totals(order_headers, orderdetails)
+        .groupBy("order_number", F.year("date_key").alias("year"))
+        .agg(F.sum("revenue").alias("value"))
         .where(F.col("value").isNotNull() & F.col("year").isNotNull())
     )
     q = F.percentile_approx(F.col("value").cast("double"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)

@@ -57,19 +57,39 @@ def stock_health_from_totals(dim_product: DataFrame, ordered: DataFrame) -> Data
     )
 
 
+def order_totals(order_headers: DataFrame, orderdetails: DataFrame) -> DataFrame:
+    """Revenue of each order that has lines, with its date and customer, from the source tables.
+
+    Lines are summed before they meet the headers, so an order with a large
+    share of all lines is reduced on the map side and joins as one row.
+    """
+    sums = orderdetails.groupBy("orderNumber").agg(F.sum(line_amount("quantityOrdered", "priceEach")).alias("_sum"))
+    headers = order_headers.select(
+        "orderNumber", F.col("orderDate").alias("date_key"), F.col("customerNumber").alias("customer_key")
+    )
+    # A repeated header repeats its order's revenue, but is one order.
+    return (
+        sums.join(headers, "orderNumber")
+        .groupBy(F.col("orderNumber").alias("order_number"), "date_key", "customer_key")
+        .agg(F.sum("_sum").alias("revenue"))
+    )
+
+
 def customer_daily(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Revenue and distinct orders per date and known customer, from stored order lines."""
+    per_order = lines.groupBy("order_number", "date_key", "customer_key").agg(F.sum(amount()).alias("revenue"))
+    return customer_daily_from_orders(per_order, dim_customer)
+
+
+def customer_daily_from_orders(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Revenue and distinct orders per date and known customer, with the customer's place and office.
 
-    An order has one date and one customer, so lines are first reduced to one
-    row per order and the distinct order count becomes a plain row count.  The
-    per-order step groups by the order number, which the line table is
-    already partitioned by when it comes straight from the order join, so it
-    needs no shuffle of its own; the customer-day step aggregates partially on
-    the map side, which absorbs a customer with a huge share of the orders.
+    ``orders`` has one row per order, date and customer, so the distinct order
+    count is a plain row count.  Days are aggregated partially on the map side,
+    which absorbs a customer with a huge share of the orders.
     """
-    per_order = lines.groupBy("order_number", "date_key", "customer_key").agg(F.sum(amount()).alias("_revenue"))
-    daily = per_order.groupBy("date_key", "customer_key").agg(
-        as_total(F.sum("_revenue")).alias("total_revenue"),
+    daily = orders.groupBy("date_key", "customer_key").agg(
+        as_total(F.sum("revenue")).alias("total_revenue"),
         F.count(F.lit(1)).alias("order_count"),
     )
     customers = dim_customer.select("customer_key", "city", "country", "office_key")
@@ -78,7 +98,12 @@ def customer_daily(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 def city_sales(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Daily revenue and order count per customer, tagged with the customer's city and country."""
-    return conform(customer_daily(lines, dim_customer), "fact_city_sales").drop("fact_id")
+    return city_sales_from_customer_daily(customer_daily(lines, dim_customer))
+
+
+def city_sales_from_customer_daily(daily: DataFrame) -> DataFrame:
+    """The columns of customer-days that the city fact keeps."""
+    return conform(daily, "fact_city_sales").drop("fact_id")
 
 
 def office_sales_from_customer_daily(daily: DataFrame, dim_office: DataFrame) -> DataFrame:

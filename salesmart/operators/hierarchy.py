@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from salesmart.functions.measures import as_total, line_amount
 from salesmart.session import checkpoint_root
 
+# Holds sums of exact line amounts at any level.
+WIDE = "decimal(38,2)"
+
 
 def _links(employees: DataFrame) -> DataFrame:
     """(e, r): each employee and its manager when the manager is an employee, else NULL r.
@@ -104,36 +107,65 @@ def reporting_chains(employees: DataFrame) -> DataFrame:
     )
 
 
-def chain_members(employees: DataFrame) -> DataFrame:
-    """All (employee, member of its chain) pairs, the employee itself included.
+def _cycles(links: DataFrame) -> DataFrame:
+    """Employees on a cycle (``e``), each with the smallest number on it (``node``).
 
-    A manager's team is then every employee whose chain contains the manager.
-    Built by doubling: pairs within distance < 2^k plus a jump pointer to the
-    ancestor at distance exactly 2^k; the new pairs of round k+1 are the pairs
-    of each employee's jump target.  Cycles stop adding pairs once every
-    member is present, and the loop ends after log2(employees) rounds.
+    Pointers double and employees whose chain ends drop out.  A round in which
+    nobody does leaves only chains that end in cycles; pointers that have gone
+    as far as there are employees left then lead exactly to those on a cycle.
     """
-    checkpoint_root(employees.sparkSession)
-    links = _links(employees)
-    pairs = links.select("e", F.col("e").alias("a")).checkpoint()
-    jump = links.where(F.col("r").isNotNull()).select("e", F.col("r").alias("j")).checkpoint()
-    size = pairs.count()
-    for _ in range(_rounds(employees)):
-        if jump.limit(1).count() == 0:
-            break
-        reached = jump.join(pairs.select(F.col("e").alias("j"), F.col("a")), "j").select("e", "a")
-        pairs = pairs.union(reached).distinct().checkpoint()
-        # No new pair means every chain has ended or wrapped around its cycle.
-        grown = pairs.count()
-        if grown == size:
-            break
-        size = grown
-        jump = (
-            jump.join(jump.select(F.col("e").alias("j"), F.col("j").alias("j2")), "j")
-            .select("e", F.col("j2").alias("j"))
+    state = links.where("r is not null").select("e", F.col("r").alias("to"), F.col("e").alias("least")).checkpoint()
+    reach, before = 1, None
+    while (left := state.count()) and (left != before or reach < left):
+        ahead = state.select(F.col("e").alias("to"), F.col("to").alias("next"), F.col("least").alias("other"))
+        state = (
+            state.join(ahead, "to")
+            .select("e", F.col("next").alias("to"), F.least("least", "other").alias("least"))
             .checkpoint()
         )
-    return pairs.select(F.col("e").alias("employeeNumber"), F.col("a").alias("member"))
+        reach, before = reach * 2, left
+    on_cycle = state.select(F.col("to").alias("e")).distinct()
+    return state.join(on_cycle, "e", "left_semi").select("e", F.col("least").alias("node"))
+
+
+def team_totals(employees: DataFrame, own: DataFrame) -> DataFrame:
+    """Size and revenue of each employee's team, from each one's own (``employeeNumber``, ``own``).
+
+    Everyone on a cycle has the same team, so a cycle counts as one node, which
+    leaves a forest.  After k rounds a node's totals cover the levels nearer
+    than 2^k below it, and it takes over those of the nodes 2^k below.  There is
+    never more than one row per employee.
+    """
+    checkpoint_root(employees.sparkSession)
+    links = _links(employees).select("e", "r").checkpoint()
+    cycles = _cycles(links).checkpoint()
+    above = cycles.select(F.col("e").alias("r"), F.col("node").alias("r_node"))
+    placed = links.join(cycles, "e", "left").join(above, "r", "left").join(own.withColumnRenamed("employeeNumber", "e"), "e", "left")
+    placed = placed.select(
+        "e",
+        F.coalesce("node", "e").alias("node"),
+        F.when(F.col("node").isNull(), F.coalesce("r_node", "r")).alias("to"),
+        F.coalesce("own", F.lit(0)).cast(WIDE).alias("own"),
+    ).checkpoint()
+    state = placed.groupBy("node").agg(
+        F.max("to").alias("to"), F.count(F.lit(1)).alias("size"), F.sum("own").cast(WIDE).alias("amount")
+    ).checkpoint()
+    while not state.where("to is not null").isEmpty():
+        below = state.where("to is not null").groupBy(F.col("to").alias("node")).agg(
+            F.sum("size").alias("more"), F.sum("amount").alias("more_amount")
+        )
+        ahead = state.select(F.col("node").alias("to"), F.col("to").alias("next"))
+        state = state.join(ahead, "to", "left").join(below, "node", "left").select(
+            "node",
+            F.col("next").alias("to"),
+            (F.col("size") + F.coalesce("more", F.lit(0))).alias("size"),
+            (F.col("amount") + F.coalesce("more_amount", F.lit(0))).cast(WIDE).alias("amount"),
+        ).checkpoint()
+    return placed.select("e", "node").join(state, "node").select(
+        F.col("e").alias("employeeNumber"),
+        F.col("size").cast("bigint").alias("team_size"),
+        as_total(F.col("amount")).alias("team_revenue"),
+    )
 
 
 def team_revenue(
@@ -142,8 +174,8 @@ def team_revenue(
     """Per employee: team size (itself included) and revenue of the team's customers.
 
     Revenue is first reduced to one row per sales rep (lines -> order ->
-    customer -> rep, aggregating before each join), then spread over the
-    chain pairs, which are small.  Lines of unknown customers count for nobody.
+    customer -> rep, aggregating before each join), then added up the
+    hierarchy.  Lines of unknown customers count for nobody.
     """
     lines = orderdetails.select(
         "orderNumber", line_amount("quantityOrdered", "priceEach").alias("amount")
@@ -154,13 +186,4 @@ def team_revenue(
         .groupBy(F.col("salesRepEmployeeNumber").alias("employeeNumber"))
         .agg(F.sum("amount").alias("own"))
     )
-    members = chain_members(employees)
-    rolled = (
-        members.join(per_rep, "employeeNumber", "left")
-        .groupBy(F.col("member").alias("employeeNumber"))
-        .agg(
-            F.count(F.lit(1)).alias("team_size"),
-            as_total(F.coalesce(F.sum("own"), F.lit(0))).alias("team_revenue"),
-        )
-    )
-    return rolled.select("employeeNumber", F.col("team_size").cast("bigint"), "team_revenue")
+    return team_totals(employees, per_rep)

@@ -39,6 +39,8 @@ class ReportParams:
     and office sales by the office's country, and no other report.
     ``named_period``/``period_year``: a named quarter, half or year (``Q1``..
     ``Q4``, ``H1``, ``H2``, ``Y``), optionally of one year.
+    ``exact_country``: a country as stored, taken literally even when it reads
+    ``all`` or is empty; it goes before ``country``.
     ``collation``: compare the country under a Spark collation such as
     ``UNICODE_CI_AI`` (case- and accent-insensitive) instead of exactly.
     """
@@ -50,6 +52,7 @@ class ReportParams:
     named_period: str | None = None
     period_year: int | None = None
     collation: str | None = None
+    exact_country: str | None = None
 
     def date_filters(self, d: Column) -> list[Column]:
         out = []
@@ -62,6 +65,8 @@ class ReportParams:
         return out
 
     def country_filter(self, c: Column) -> Column | None:
+        if self.exact_country is not None:
+            return c == F.lit(self.exact_country)
         if self.country is None or self.country in ("", "0", "all"):
             return None
         if self.collation:

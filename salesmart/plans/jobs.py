@@ -36,9 +36,9 @@ def office_country(spark: SparkSession, source_root: str, office_code: str = COU
 
 
 def _office_country_params(spark: SparkSession, source_root: str, **kw) -> tuple[ReportParams, bool]:
-    """Parameters for a one-country report; False when no country can match."""
+    """Parameters for a one-country report; False when the office has no country to match."""
     country = office_country(spark, source_root)
-    return ReportParams(country=country, **kw), country is not None and country not in ("", "0", "all")
+    return ReportParams(exact_country=country, **kw), country is not None
 
 
 def _none(df: DataFrame) -> DataFrame:

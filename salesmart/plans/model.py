@@ -57,11 +57,12 @@ class SalesModel:
 
     @cached_property
     def customer_daily(self) -> DataFrame:
-        return facts.customer_daily(self.lines, self.dim_customer)
+        orders = facts.order_totals(self.src.order_headers, self.src.orderdetails)
+        return facts.customer_daily_from_orders(orders, self.dim_customer)
 
     @cached_property
     def fact_city_sales(self) -> DataFrame:
-        return facts.city_sales(self.lines, self.dim_customer)
+        return facts.city_sales_from_customer_daily(self.customer_daily)
 
     @cached_property
     def fact_office_sales(self) -> DataFrame:

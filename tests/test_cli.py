@@ -31,6 +31,9 @@ def test_command_line_flow(spark, tmp_path, capsys):
     assert all(" Q" in row["period"] for row in doc["city_sales"])
     assert main(["export", "--warehouse", warehouse, "--out", str(tmp_path / "reports"), "--country", "all"]) == 0
     assert len(_lines(str(tmp_path / "reports" / "product_sales"))) <= 8
+    period = ["--view", "quarterly", "--period", "Q2", "--year", "2025"]
+    assert main(["export", "--warehouse", warehouse, "--out", str(tmp_path / "spring"), *period]) == 0
+    assert {json.loads(row)["period"] for row in _lines(str(tmp_path / "spring" / "city_sales"))} == {"2025 Q2"}
     assert main(["checks", "--source", source, "--out", str(tmp_path / "checks")]) == 0
     assert len(_lines(str(tmp_path / "checks" / "data_rules_audit"))) == 4
     assert main(["job", "customer_countries", "--source", source, "--out", str(tmp_path / "countries")]) == 0
