@@ -12,11 +12,12 @@ of at most 0.2 ** ``MEETINGS``.  Each meeting links what it can and needs no sec
 comparison inside a group that is linked already, so a group of copies costs one
 comparison a document.
 
-A passage that many documents share makes meetings of unlike documents.  Those beyond
-``MEETING_SIZE`` are divided by the smallest shingle under the next hash function, so a
-pair at the threshold that only has such meetings is missed with a probability of about
-0.001.  What is still larger is split at random while no groups are known; later, everyone
-outside the largest group is compared with all others present, in parts.
+A passage that many documents share makes large meetings of unlike documents.  Beyond
+``MEETING_SIZE`` the first meetings, where no groups are known yet, are split at random.
+In later ones everyone outside the largest group is compared with all others present, in
+parts, so no link is lost to the size of a meeting: a pair at the threshold that only has
+large ones is missed with a probability of at most 0.2 ** (``MEETINGS`` -
+``FIRST_MEETINGS``).  The cost is the number of those outside times all present.
 """
 
 from __future__ import annotations
@@ -172,11 +173,7 @@ def _links(texts: DataFrame, places: DataFrame, labels: DataFrame | None, which:
         labels = labels.withColumnRenamed("id", "doc_id")
         places = places.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     chosen = F.slice("keys", which.start + 1, len(which))
-    seats = places.select("doc_id", "component", "keys", F.posexplode(chosen).alias("turn", "key"))
-    crowds = seats.groupBy("turn", "key").count().where(F.col("count") > MEETING_SIZE)
-    following = F.get("keys", (F.col("turn") + which.start + 1) % MEETINGS)
-    divided = F.when(F.col("count").isNull(), F.col("key")).otherwise(F.xxhash64("key", following))
-    seats = seats.join(crowds, ["turn", "key"], "left").select("doc_id", "component", "turn", divided.alias("key"))
+    seats = places.select("doc_id", "component", F.posexplode(chosen).alias("turn", "key"))
     held = (
         seats.groupBy("turn", "key", "component")
         .count()
