@@ -31,6 +31,17 @@ class Rule:
     at_least: int = 0
 
 
+# A private key up to its end line.  Where that is missing, its headers and all that
+# follows in long base64 runs or whole lines of base64; line breaks may be written as \n.
+_GAP = r"""(?:[\s"'+>]|\\[nr])*+"""
+_LINE_BREAK = r"""[\x20\t"'+]*+(?:\r\n?|\n|(?:\\r)?\\n)[\x20\t"'+>]*+"""
+PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    "[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----|"
+    rf"(?:{_GAP}(?:Proc-Type:\s*4,ENCRYPTED|DEK-Info:\s*[A-Z0-9-]+,[0-9A-Fa-f]+))*+"
+    rf"(?:{_GAP}[A-Za-z0-9+/=]{{32,}}+|{_LINE_BREAK}[A-Za-z0-9+/=]++(?=[\x20\t]*(?:[\r\n\\\"']|\z)))*+)"
+)
+
 BASE_RULES = (
     Rule(
         "assign",
@@ -42,7 +53,7 @@ BASE_RULES = (
     Rule("hex", "[0-9a-f]{24,}"),
 )
 MORE_RULES = (
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", "gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
@@ -64,9 +75,13 @@ def _alternatives(pattern: str, at: int = 0) -> tuple[list[str], int]:
             branches, strings, at = branches + strings, [""], at + 1
             continue
         if char == "(":
-            if pattern.startswith("(?", at):
+            looks_ahead = pattern.startswith(("(?=", "(?!"), at)
+            if looks_ahead:
+                at += 2
+            elif pattern.startswith("(?", at):
                 at = pattern.index(":", at)
             part, at = _alternatives(pattern, at + 1)
+            part = [""] if looks_ahead else part
         elif char == "[":
             end = pattern.index("]", at + 2)
             inside = pattern[at + 1 : end]
@@ -87,6 +102,8 @@ def _alternatives(pattern: str, at: int = 0) -> tuple[list[str], int]:
             else:
                 part = ["\n"]
             at = pattern.index("}", at) + 1 if pattern[at] == "{" else at + 1
+            # A possessive quantifier.
+            at += pattern.startswith("+", at)
         strings = [a + b for a, b in product(strings, part)]
     return branches + strings, at + 1
 
