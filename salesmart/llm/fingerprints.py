@@ -20,6 +20,8 @@ from salesmart.session import checkpoint_root
 PERMUTATIONS = 128
 BAND = 4
 SIMILARITY = 0.8
+# Documents of one band that are compared at once with as many others.
+PART = 1000
 _random = np.random.default_rng(1)
 _FACTORS = _random.integers(1, 1 << 32, PERMUTATIONS, np.uint32) | np.uint32(1)
 _SHIFTS = _random.integers(0, 1 << 32, PERMUTATIONS, np.uint32)
@@ -133,14 +135,38 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     return both.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
 
 
+def _alike(table: pa.Table) -> pa.Table:
+    """Similar pairs of a document marked ``apart`` and one that is not."""
+    ids, apart = table["doc_id"].to_numpy(), table["apart"].to_numpy()
+    values, starts = shingle_sets(*flat_text(table["text"]))
+    codes, sizes = np.unique(values, return_inverse=True)[1], np.diff(starts)
+    held = np.zeros(len(values), bool)
+    a, b, likeness = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+    for at in np.flatnonzero(apart):
+        own = codes[starts[at] : starts[at + 1]]
+        held[own] = True
+        both = np.add.reduceat(held[codes], starts[:-1], dtype=np.int64)
+        held[own] = False
+        share = both / (sizes + sizes[at] - both)
+        found = np.flatnonzero((share >= SIMILARITY) & ~apart & (ids != ids[at]))
+        a.append(np.maximum(ids[found], ids[at]))
+        b.append(np.minimum(ids[found], ids[at]))
+        likeness.append(share[found])
+    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b), "similarity": np.concatenate(likeness)})
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Pairs of similar documents: each with the smallest document of every shared band.
+    """Pairs of similar documents, so that all similar ones are linked.
 
     Texts whose fingerprints agree in a band of ``BAND`` places are candidates; pairs
     (a, b), b smaller, with a true Jaccard similarity of at least 0.8 are returned as
-    ``a``, ``b`` and ``similarity``.  Null and blank texts, and rows without a doc_id,
+    ``a``, ``b`` and ``similarity``.  Each document is compared with the smallest one of
+    its band, and if they are not similar, with all others there.  Two documents that are
+    both similar to the smallest one may be returned with that one only, so a group of
+    copies gives one pair a document.  Null and blank texts, and rows without a doc_id,
     are in no pair.
     """
+    checkpoint_root(docs.sparkSession)
 
     def banded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,9 +187,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     docs = docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     seats = docs.mapInArrow(banded, "doc_id long, bands array<long>").select("doc_id", F.posexplode("bands").alias("band", "key"))
+    seats = seats.distinct().checkpoint()
     least = seats.groupBy("band", "key").agg(F.min("doc_id").alias("b"))
-    pairs = seats.join(least, ["band", "key"]).where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
-    pairs = pairs.join(docs.withColumnRenamed("doc_id", "a"), "a")
+    seats = seats.join(least, ["band", "key"]).where("doc_id > b").withColumnRenamed("doc_id", "a")
+    pairs = seats.select("a", "b").distinct().join(docs.withColumnRenamed("doc_id", "a"), "a")
     pairs = pairs.join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
-    found = pairs.select("a", "b", "text", "other").mapInArrow(verified, "a long, b long, similarity double")
-    return found.where(F.col("similarity") >= SIMILARITY)
+    near = pairs.select("a", "b", "text", "other").mapInArrow(verified, "a long, b long, similarity double")
+    near = near.where(F.col("similarity") >= SIMILARITY).checkpoint()
+
+    # A grid of parts: those unlike their smallest document in rows, everyone in columns.
+    known = near.select("a", "b", F.lit(False).alias("apart")).distinct()
+    seats = seats.join(known, ["a", "b"], "left").select("band", "key", F.col("a").alias("doc_id"), F.coalesce("apart", F.lit(True)).alias("apart"))
+    sizes = seats.groupBy("band", "key").agg(F.count("*").alias("present"), F.count_if("apart").alias("unlike"))
+    seats = seats.join(sizes.where("unlike > 0 and present > 1"), ["band", "key"])
+    place, rows, columns = F.xxhash64("doc_id"), F.ceil(F.col("unlike") / PART), F.ceil(F.col("present") / PART)
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+    across = seats.where("apart").select("band", "key", "doc_id", "apart", F.pmod(place, rows).alias("row"), each(columns).alias("column"))
+    down = seats.select("band", "key", "doc_id", F.lit(False).alias("apart"), each(rows).alias("row"), F.pmod(place, columns).alias("column"))
+    tables = across.union(down).join(docs, "doc_id").groupBy("band", "key", "row", "column")
+    found = near.union(tables.applyInArrow(_alike, "a long, b long, similarity double"))
+    return found.groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
