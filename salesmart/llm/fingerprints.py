@@ -109,14 +109,9 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
     def close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare the last row of each partition with the first of the next one."""
-        edges = [row for batch in batches for row in batch.to_pylist()]
-        edges.sort(key=lambda e: (e["doc_id"] is None, -(e["doc_id"] or 0), e["part"], e["edge"]))
-        by_part: dict[int, dict[int, Row]] = {}
-        for e in edges:
-            by_part.setdefault(e["part"], {})[e["edge"]] = (e["doc_id"], e["text"])
-        parts = list(by_part.values())
-        for part, after in zip(parts, parts[1:] + parts[:1]):
-            yield pa.record_batch(_compared([part[1], after[0]]))
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield pa.record_batch(_compared([(row["doc_id"], row["text"]), (row["next_id"], row["next_text"])]))
 
     columns = "doc_id long, n_chars long, edited string, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
     hashed = F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")
@@ -128,9 +123,13 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
         .select(*final, "edge", "text", F.spark_partition_id().alias("part"))
         .checkpoint()
     )
-    # Two rows a partition, however many documents there are.
+    # Only the numbers of the partitions are put in order in one place, not their texts.
     edges = found.where("edge is not null").select("doc_id", "edge", "text", "part")
-    closed = edges.repartition(1).mapInArrow(close, columns).select(*final)
+    parts = sorted(row.part for row in edges.where("edge = 0").select("part").collect())
+    following = docs.sparkSession.createDataFrame(list(zip(parts, parts[1:] + parts[:1])), "part int, next int")
+    firsts = edges.where("edge = 0").select(F.col("part").alias("next"), F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"))
+    lasts = edges.where("edge = 1").join(following, "part").join(firsts, "next")
+    closed = lasts.select("doc_id", "text", "next_id", "next_text").mapInArrow(close, columns).select(*final)
     both = found.where("edge is null").select(closed.columns).union(closed)
     return both.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
 
