@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.byte_bpe import decode, encode
+from salesmart.llm.exact_dedup import exact_duplicates, without_spaces
 from salesmart.llm.fingerprints import compare_with_next
 from salesmart.llm.language_model import score_texts
+from salesmart.llm.manifest import prove_rows, proven_root, record_digest, siblings_digest
 from salesmart.llm.near_vectors import near_vectors
 from salesmart.llm.ngram_join import similar_documents
 from salesmart.llm.packing import pack_documents
@@ -19,6 +21,7 @@ from salesmart.llm.quality import fit_quality, with_quality
 from salesmart.llm.relative_lz import remove_repeated_words
 from salesmart.llm.secrets import BASE_RULES, MORE_RULES, find_secrets, spans_text
 from salesmart.llm.suffix_dedup import remove_repeated_bytes
+from salesmart.llm.token_alignment import align_tokenizers
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +113,36 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = with_quality(docs, fit_quality(docs, labels))
     predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that are equal but for white space, and the one that stays."""
+    digest = F.sha2(without_spaces("text").cast("binary"), 256)
+    found = exact_duplicates(documents(spark, folder).withColumn("text_sha256", digest), carry=["text_sha256"])
+    return found.select("doc_id", "keep_id", "group_size", "kept", "rest.text_sha256")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in each document."""
+    aligned = align_tokenizers(documents(spark, folder))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a Merkle manifest, and whether tampering with a fifth of them shows."""
+    docs = documents(spark, folder)
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    text = F.when(changed, F.translate("text", upper, upper.lower())).otherwise(F.col("text"))
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    docs = docs.withColumn("received", record_digest(*fields, text))
+    proven = prove_rows(docs, record_digest(*fields, F.col("text")), carry=["received"])
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        siblings_digest("proof").alias("proof_sha256"),
+        proven_root(F.col("rest.received"), "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
