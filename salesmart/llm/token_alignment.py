@@ -14,24 +14,25 @@ from __future__ import annotations
 
 import os
 import re
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from salesmart.llm.blocks import flat_text
 from salesmart.session import work_dir
 
 # A space behind a word.
 WORD_START = re.compile(r" (?<=\S )")
 # Bytes of text whose distinct words are encoded together; a task holds one such group.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 
 WORDS_SCHEMA = (
     "ids array<long>, sizes binary, places binary, groups array<string>,"
@@ -42,37 +43,86 @@ ALIGNED_SCHEMA = (
 )
 
 
-def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+def common_ends(
+    a: np.ndarray, b: np.ndarray, a_words: np.ndarray, b_words: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Where tokens of both sides end together, as numbers of tokens up to there.
 
-    ``a`` and ``b`` hold the byte at which each token ends, and end alike.
+    ``a`` and ``b`` hold the byte at which each token ends; ``a_words`` and ``b_words`` how
+    many tokens come before each word, and how many there are.  Words end alike on both
+    sides, or have no tokens.  All intervals are divided side by side, beginning with the words.
     """
-    found, waiting = [], [(0, len(a), 0, len(b))]
-    while waiting:
-        low, high, first, last = waiting.pop()
-        cut = _middle_end(a, b, low, high, first, last)
-        if cut is None:
-            found.append((high, last))
-        else:
-            waiting += [(cut[0], high, cut[1], last), (low, cut[0], first, cut[1])]
-    return found
-
-
-def _middle_end(a: list[int], b: list[int], low: int, high: int, first: int, last: int) -> tuple[int, int] | None:
-    """The common end nearest to the middle of an interval, but for the interval's own."""
-    if high - low == 1 or last - first == 1:
-        return None
-    middle = (low + high - 1) // 2
-    for step in range(high - low):
-        at = middle + (step + 1) // 2 * (1 if step % 2 else -1)
-        other = bisect_left(b, a[at], first, last - 1)
-        if at < high - 1 and other < last - 1 and a[at] == b[other]:
-            return at + 1, other + 1
-    return None
+    some = np.diff(a_words) > 0
+    low, high, first, last = (x[some] for x in (a_words[:-1], a_words[1:], b_words[:-1], b_words[1:]))
+    step = np.zeros(len(low), np.int64)
+    found = [(low[:0], first[:0])]
+    while len(low):
+        # An interval is a group once all ends in it have been looked up.
+        whole = (step == high - low) | (last - first == 1)
+        found.append((high[whole], last[whole]))
+        low, high, first, last, step = (x[~whole] for x in (low, high, first, last, step))
+        # From the middle outwards, on either side in turn.
+        at = (low + high - 1) // 2 + (step + 1) // 2 * np.where(step % 2, 1, -1)
+        other = np.searchsorted(b, a[at])
+        cut = (at < high - 1) & (b[other] == a[at])
+        left = (low[cut], at[cut] + 1, first[cut], other[cut] + 1)
+        right = (at[cut] + 1, high[cut], other[cut] + 1, last[cut])
+        rest = (low[~cut], high[~cut], first[~cut], last[~cut])
+        low, high, first, last = map(np.concatenate, zip(left, right, rest))
+        step = np.append(np.zeros(2 * len(left[0]), np.int64), step[~cut] + 1)
+    i, j = map(np.concatenate, zip(*found))
+    return np.sort(i), np.sort(j)
+
+
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(sizes, dtype=np.int64))
+
+
+def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers of each range behind each other."""
+    return np.repeat(first - _offsets(size)[:-1], size) + np.arange(size.sum())
+
+
+class _Tokens:
+    """Tokens of many words, and the bytes that each id of the vocabulary stands for."""
+
+    def __init__(self, vocabulary: dict[int, bytes]):
+        texts = [vocabulary.get(i, b"") for i in range(max(vocabulary) + 1)]
+        self.length = np.array([len(text) for text in texts], np.int64)
+        self.first, self.data = _offsets(self.length)[:-1], np.frombuffer(b"".join(texts), np.uint8)
+
+    def spell(self, ids: np.ndarray, words: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Which words, whose first tokens are at ``words``, have the bytes between ``offsets`` in ``data``."""
+        spelled = self.data[_ranges(self.first[ids], self.length[ids])]
+        starts, length = _offsets(self.length[ids])[words], np.diff(offsets)
+        same = np.diff(starts) == length
+        length = length[same]
+        wrong = spelled[_ranges(starts[:-1][same], length)] != data[_ranges(offsets[:-1][same], length)]
+        same[same] = np.diff(_offsets(wrong)[_offsets(length)]) == 0
+        return same
+
+
+class _Aligned:
+    """Distinct words with their groups, tokens on both sides, and links (a's id times 2**32 plus b's)."""
+
+    def __init__(self, ids: list[np.ndarray], words: list[np.ndarray], readable: np.ndarray, sides: list[_Tokens]):
+        sizes = [np.diff(starts) for starts in words]
+        ids = [i[np.repeat(readable, size)] for i, size in zip(ids, sizes)]
+        words = [_offsets(size * readable) for size in sizes]
+        cuts = common_ends(*[np.cumsum(side.length[i]) for i, side in zip(ids, sides)], *words)
+        of_word = np.searchsorted(cuts[0], words[0], side="right")
+        self.links = ids[0][cuts[0] - 1] << 32 | ids[1][cuts[1] - 1]
+        self.counts = np.stack([*map(np.diff, words), np.diff(of_word)], axis=1).astype(np.int32)
+        texts = [_joined(pa.array(i).cast(pa.string()), np.append(0, cut), ",") for i, cut in zip(ids, cuts)]
+        self.groups = _joined(pc.binary_join_element_wise(*texts, "|"), of_word, ";")
+
+
+def _joined(texts: pa.Array, offsets: np.ndarray, separator: str) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), texts), separator)
 
 
 class _Tokenizers:
-    """A byte-level tokenizer (a) and a piece tokenizer (b), with the bytes of their tokens."""
+    """A byte-level tokenizer (a) and a piece tokenizer (b)."""
 
     def __init__(self, byte_level: str, pieces: str):
         self.a = Tokenizer.from_file(byte_level)
@@ -83,84 +133,62 @@ class _Tokenizers:
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(byte): byte for byte in plain}
         byte_of |= {chr(256 + i): byte for i, byte in enumerate(sorted(set(range(256)) - set(plain)))}
-        self.a_bytes = {
-            i: bytes(byte_of[c] for c in token) if set(token) <= byte_of.keys() else token.encode()
-            for token, i in self.a.get_vocab().items()
-        }
-        self.b_bytes = [
-            bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-            for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))
-        ]
+        a = {i: bytes(byte_of.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
+        b = {i: self.b.id_to_piece(i) for i in range(self.b.vocab_size())}
+        b = {i: bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in b.items()}
+        self.sides = [_Tokens(a), _Tokens(b)]
         self.space = self.b.piece_to_id("▁")
 
-    def encode(self, words: list[str]) -> Iterator[tuple[bytes, list[int], list[int]]]:
-        """The bytes of a space and each word, and their ids on both sides."""
+    def align(self, words: list[str]) -> tuple[_Aligned, np.ndarray]:
+        """Each word behind a space, aligned, and which words' tokens have the words' own bytes."""
+        ids, sizes = [[], []], [[], []]
         for at in range(0, len(words), 10_000):
             part = words[at : at + 10_000]
             ours = self.a.encode_batch_fast([f" {word}" for word in part], add_special_tokens=False)
             theirs = self.b.encode(part, num_threads=1)
-            for word, one, two in zip(part, ours, theirs):
-                yield b" " + word.encode(), one.ids, two if word else [self.space]
-
-    def align(self, words: list[str]) -> Iterator[tuple[str | None, int, int, list[int]]]:
-        """Of each word: its groups as text, its tokens on both sides, and its links.
-
-        A link is a's id times 2**32 plus b's.  Where the tokens' bytes are not those of
-        the word, the text is None.
-        """
-        for raw, a, b in self.encode(words):
-            ours, theirs = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            if b"".join(ours) != raw or b"".join(theirs) != raw:
-                yield None, 0, 0, []
-                continue
-            cuts = common_ends(list(accumulate(map(len, ours))), list(accumulate(map(len, theirs))))
-            links = [a[i - 1] << 32 | b[j - 1] for i, j in cuts]
-            starts = [(0, 0), *cuts]
-            text = ";".join(
-                f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}" for (i, j), (k, m) in zip(starts, cuts)
-            )
-            yield text, len(a), len(b), links
+            found = [x.ids for x in ours], [x if word else [self.space] for x, word in zip(theirs, part)]
+            for side, tokens in enumerate(found):
+                sizes[side] += map(len, tokens)
+                ids[side].append(np.fromiter(chain.from_iterable(tokens), np.int64))
+        ids = [np.concatenate([np.zeros(0, np.int64), *x]) for x in ids]
+        starts = [_offsets(np.array(x, np.int64)) for x in sizes]
+        data, offsets = flat_text(pa.chunked_array([[f" {word}" for word in words]], pa.string()))
+        spelled = [side.spell(i, of_word, data, offsets) for side, i, of_word in zip(self.sides, ids, starts)]
+        readable = spelled[0] & spelled[1]
+        return _Aligned(ids, starts, readable, self.sides), readable
 
 
 _tokenizers = lru_cache(1)(_Tokenizers)
 
 
-def _offsets(sizes: np.ndarray) -> np.ndarray:
-    return np.append(0, np.cumsum(sizes, dtype=np.int64))
-
-
 def _words(batches: Iterable[pa.RecordBatch], byte_level: str, pieces: str) -> Iterator[pa.RecordBatch]:
     """A row per group of documents: their distinct words, aligned, and which word stands where."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizers = _tokenizers(byte_level, pieces)
-    schema = pa.schema(
-        [("ids", pa.list_(pa.int64())), ("sizes", pa.binary()), ("places", pa.binary())]
-        + [("groups", pa.list_(pa.string())), ("counts", pa.binary()), ("links", pa.binary())]
-        + [("pairs", pa.list_(pa.struct([("pair", pa.int64()), ("n", pa.int64())])))]
-    )
 
     def group(ids: list[int], places: list[np.ndarray], known: dict[str, int]) -> pa.RecordBatch:
-        aligned = list(tokenizers.align(list(known)))
-        readable = np.array([text is not None for text, *_ in aligned], bool)
-        # A text with a word that the tokenizers don't keep as it is has no tokens.
+        aligned, readable = tokenizers.align(list(known))
+        # A text with a word whose bytes the tokenizers change has no tokens.
         places = [of_text if readable[of_text].all() else of_text[:0] for of_text in places]
         flat = np.concatenate([np.zeros(0, np.int32), *places])
-        counts = np.array([(a, b, len(links)) for _, a, b, links in aligned], np.int32).reshape(-1, 3)
-        links = np.array([link for *_, links in aligned for link in links], np.int64)
-        uses = np.repeat(np.bincount(flat, minlength=len(aligned)), counts[:, 2])
-        pairs, place = np.unique(links, return_inverse=True)
+        uses = np.repeat(np.bincount(flat, minlength=len(readable)), aligned.counts[:, 2])
+        pairs, place = np.unique(aligned.links, return_inverse=True)
         linked = np.zeros(len(pairs), np.int64)
         np.add.at(linked, place, uses)
-        row = {
-            "ids": ids,
-            "sizes": np.array([len(p) for p in places], np.int32).tobytes(),
-            "places": flat.tobytes(),
-            "groups": [text for text, *_ in aligned],
-            "counts": counts.tobytes(),
-            "links": links.tobytes(),
-            "pairs": [{"pair": p, "n": n} for p, n in zip(pairs.tolist(), linked.tolist()) if n],
+        lists = {
+            "ids": pa.array(ids, pa.int64()),
+            "groups": aligned.groups,
+            "pairs": pa.StructArray.from_arrays([pairs[linked > 0], linked[linked > 0]], ["pair", "n"]),
         }
-        return pa.RecordBatch.from_pylist([row], schema=schema)
+        columns = {name: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for name, x in lists.items()}
+        arrays = {
+            "sizes": np.array([len(p) for p in places], np.int32),
+            "places": flat,
+            "counts": aligned.counts,
+            "links": aligned.links,
+        }
+        columns |= {name: pa.array([x.tobytes()], pa.binary()) for name, x in arrays.items()}
+        return pa.record_batch(columns).select(["ids", "sizes", "places", "groups", "counts", "links", "pairs"])
 
     ids, places, known, held = [], [], {}, 0
     for batch in batches:
@@ -180,28 +208,28 @@ def _documents(batches: Iterable[pa.RecordBatch], pairs: np.ndarray, linked: np.
     """Documents put together from their words, with the corpus-wide counts of their links."""
     best = np.zeros(int((pairs & 0xFFFFFFFF).max(initial=0)) + 1, np.int64)
     np.maximum.at(best, pairs & 0xFFFFFFFF, linked)
+    # Links of texts without tokens may be missing from the counts; they count 0.
+    pairs, linked = np.append(pairs, np.iinfo(np.int64).max), np.append(linked, 0)
+    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
     for batch in batches:
-        for row in batch.to_pylist():
-            counts = np.frombuffer(row["counts"], np.int32).reshape(-1, 3).astype(np.int64)
-            links = np.frombuffer(row["links"], np.int64)
-            # Links of texts without tokens may not occur in the counts.
-            at = np.minimum(np.searchsorted(pairs, links), max(len(pairs) - 1, 0))
-            count = np.where(pairs[at] == links, linked[at], 0) if len(pairs) else np.zeros(len(links), np.int64)
+        for row in range(batch.num_rows):
+            sizes, places, counts, links = (
+                np.frombuffer(batch[name][row].as_buffer(), kind)
+                for name, kind in (("sizes", np.int32), ("places", np.int32), ("counts", np.int32), ("links", np.int64))
+            )
+            counts = counts.reshape(-1, 3).astype(np.int64)
+            at = np.searchsorted(pairs, links)
+            count = np.where(pairs[at] == links, linked[at], 0)
             is_best = count == best[np.minimum(links & 0xFFFFFFFF, len(best) - 1)]
-            of_word = _offsets(counts[:, 2])
-            per_word = [counts[:, 0], counts[:, 1], counts[:, 2], counts[:, 2]]
-            per_word += [np.diff(_offsets(values)[of_word]) for values in (is_best, count)]
-            places = np.frombuffer(row["places"], np.int32)
-            of_text = _offsets(np.frombuffer(row["sizes"], np.int32))
-            per_text = [np.diff(_offsets(values[places])[of_text]) for values in per_word]
-            groups = row["groups"]
-            for low in range(0, len(row["ids"]), 500):
-                limits = of_text[low : low + 501].tolist()
-                texts = [";".join([groups[i] for i in places[x:y].tolist()]) for x, y in zip(limits, limits[1:])]
-                arrays = [pa.array(row["ids"][low : low + 500], pa.int64())]
-                arrays += [pa.array(values[low : low + 500]) for values in per_text]
-                names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
-                yield pa.RecordBatch.from_arrays([*arrays, pa.array(texts, pa.string())], names)
+            of_word, of_text = _offsets(counts[:, 2]), _offsets(sizes)
+            per_word = [*counts.T, counts[:, 2], *(np.diff(_offsets(x)[of_word]) for x in (is_best, count))]
+            per_text = [np.diff(_offsets(x[places])[of_text]) for x in per_word]
+            ids, groups = (batch[name].slice(row, 1).flatten() for name in ("ids", "groups"))
+            for low in range(0, len(ids), 200):
+                limits = of_text[low : low + 201]
+                texts = _joined(groups.take(pa.array(places[limits[0] : limits[-1]])), limits - limits[0], ";")
+                arrays = [ids.slice(low, 200), *(pa.array(x[low : low + 200]) for x in per_text), texts]
+                yield pa.RecordBatch.from_arrays(arrays, names)
 
 
 def align_tokenizers(docs: DataFrame, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:

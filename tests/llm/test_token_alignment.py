@@ -7,6 +7,7 @@ from collections import Counter
 from hashlib import sha256
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -40,8 +41,9 @@ def brute_force(docs):
             ids, other, ours, theirs = [], [], [], []
         ends, other_ends = list(accumulate(map(len, ours))), list(accumulate(map(len, theirs)))
         groups, pairs, at, to = [], [], 0, 0
-        for end in sorted(set(ends) & set(other_ends)):
-            i, j = ends.index(end) + 1, other_ends.index(end) + 1
+        place, other_place = ({end: i for i, end in enumerate(x, 1)} for x in (ends, other_ends))
+        for end in sorted(place.keys() & other_place.keys()):
+            i, j = place[end], other_place[end]
             groups.append(f"{','.join(map(str, ids[at:i]))}|{','.join(map(str, other[to:j]))}")
             pairs.append((ids[i - 1], other[j - 1]))
             at, to = i, j
@@ -68,12 +70,17 @@ def test_odd_texts(spark):
     texts = [None, "", " ", "  ", "a  b ", "\n  x", "x\n y", "a▁b", "<|endoftext|> </s> <0x41>", "é😀中文", "x\x1c y\x85z"]
     texts += ["ab" * 50_000, "same same", "same same", "don't\r\n\r\n  stop"]
     docs = list(enumerate(texts))
-    frame = spark.createDataFrame([(*row, "x") for row in docs], "doc_id long, text string, groups string")
+    frame = spark.createDataFrame([(*row, "x") for row in docs], "doc_id long, text string, groups string").coalesce(1)
     assert sorted(tuple(row[c] for c in COLUMNS) for row in align_tokenizers(frame).collect()) == brute_force(docs)
     assert align_tokenizers(frame.limit(0)).count() == 0
 
 
-@given(st.sets(st.integers(1, 60)), st.sets(st.integers(1, 60)))
-def test_common_ends_are_all_found(a, b):
-    a, b = sorted(a | {61}), sorted(b | {61})
-    assert common_ends(a, b) == [(a.index(end) + 1, b.index(end) + 1) for end in sorted(set(a) & set(b))]
+@given(st.lists(st.tuples(st.sets(st.integers(1, 60)), st.sets(st.integers(1, 60))), max_size=4))
+def test_common_ends_are_all_found(words):
+    """Words of 61 bytes each, with tokens that end anywhere."""
+    words = [[sorted(ends | {61}) for ends in word] for word in words]
+    ends = [[61 * at + end for at, word in enumerate(words) for end in word[side]] for side in (0, 1)]
+    starts = [np.cumsum([0] + [len(word[side]) for word in words]) for side in (0, 1)]
+    found = common_ends(*[np.array(x, np.int64) for x in ends], *starts)
+    shared = sorted(set(ends[0]) & set(ends[1]))
+    assert [x.tolist() for x in found] == [[side.index(end) + 1 for end in shared] for side in ends]
