@@ -33,6 +33,7 @@ from salesmart.session import work_dir
 WORD_START = re.compile(r" (?<=\S )")
 # Bytes of text whose distinct words are encoded together; a task holds one such group.
 GROUP_BYTES = 8 << 20
+WORDS_AT_ONCE = 20_000
 
 WORDS_SCHEMA = (
     "ids array<long>, sizes binary, places binary, groups array<string>,"
@@ -102,21 +103,6 @@ class _Tokens:
         return same
 
 
-class _Aligned:
-    """Distinct words with their groups, tokens on both sides, and links (a's id times 2**32 plus b's)."""
-
-    def __init__(self, ids: list[np.ndarray], words: list[np.ndarray], readable: np.ndarray, sides: list[_Tokens]):
-        sizes = [np.diff(starts) for starts in words]
-        ids = [i[np.repeat(readable, size)] for i, size in zip(ids, sizes)]
-        words = [_offsets(size * readable) for size in sizes]
-        cuts = common_ends(*[np.cumsum(side.length[i]) for i, side in zip(ids, sides)], *words)
-        of_word = np.searchsorted(cuts[0], words[0], side="right")
-        self.links = ids[0][cuts[0] - 1] << 32 | ids[1][cuts[1] - 1]
-        self.counts = np.stack([*map(np.diff, words), np.diff(of_word)], axis=1).astype(np.int32)
-        texts = [_joined(pa.array(i).cast(pa.string()), np.append(0, cut), ",") for i, cut in zip(ids, cuts)]
-        self.groups = _joined(pc.binary_join_element_wise(*texts, "|"), of_word, ";")
-
-
 def _joined(texts: pa.Array, offsets: np.ndarray, separator: str) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), texts), separator)
 
@@ -139,23 +125,29 @@ class _Tokenizers:
         self.sides = [_Tokens(a), _Tokens(b)]
         self.space = self.b.piece_to_id("▁")
 
-    def align(self, words: list[str]) -> tuple[_Aligned, np.ndarray]:
-        """Each word behind a space, aligned, and which words' tokens have the words' own bytes."""
-        ids, sizes = [[], []], [[], []]
-        for at in range(0, len(words), 10_000):
-            part = words[at : at + 10_000]
-            ours = self.a.encode_batch_fast([f" {word}" for word in part], add_special_tokens=False)
-            theirs = self.b.encode(part, num_threads=1)
-            found = [x.ids for x in ours], [x if word else [self.space] for x, word in zip(theirs, part)]
-            for side, tokens in enumerate(found):
-                sizes[side] += map(len, tokens)
-                ids[side].append(np.fromiter(chain.from_iterable(tokens), np.int64))
-        ids = [np.concatenate([np.zeros(0, np.int64), *x]) for x in ids]
-        starts = [_offsets(np.array(x, np.int64)) for x in sizes]
-        data, offsets = flat_text(pa.chunked_array([[f" {word}" for word in words]], pa.string()))
-        spelled = [side.spell(i, of_word, data, offsets) for side, i, of_word in zip(self.sides, ids, starts)]
+    def align(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        """Align the tokens of each word behind a space.
+
+        Returns which words' tokens have the words' own bytes; of each word the numbers of
+        tokens on both sides and of groups; all links, a's id times 2**32 plus b's; and each
+        word's groups as text.
+        """
+        spaced = [f" {word}" for word in words]
+        ours = [x.ids for x in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
+        theirs = [x if word else [self.space] for x, word in zip(self.b.encode(words, num_threads=1), words)]
+        ids = [np.fromiter(chain.from_iterable(tokens), np.int64) for tokens in (ours, theirs)]
+        sizes = [np.fromiter(map(len, tokens), np.int64, len(words)) for tokens in (ours, theirs)]
+        data, offsets = flat_text(pa.chunked_array([spaced], pa.string()))
+        spelled = [side.spell(i, _offsets(size), data, offsets) for side, i, size in zip(self.sides, ids, sizes)]
         readable = spelled[0] & spelled[1]
-        return _Aligned(ids, starts, readable, self.sides), readable
+        ids = [i[np.repeat(readable, size)] for i, size in zip(ids, sizes)]
+        starts = [_offsets(size * readable) for size in sizes]
+        cuts = common_ends(*[np.cumsum(side.length[i]) for i, side in zip(ids, self.sides)], *starts)
+        of_word = np.searchsorted(cuts[0], starts[0], side="right")
+        texts = [_joined(pa.array(i).cast(pa.string()), np.append(0, cut), ",") for i, cut in zip(ids, cuts)]
+        groups = _joined(pc.binary_join_element_wise(*texts, "|"), of_word, ";")
+        counts = np.stack([*map(np.diff, starts), np.diff(of_word)], axis=1).astype(np.int32)
+        return readable, counts, ids[0][cuts[0] - 1] << 32 | ids[1][cuts[1] - 1], groups
 
 
 _tokenizers = lru_cache(1)(_Tokenizers)
@@ -167,25 +159,27 @@ def _words(batches: Iterable[pa.RecordBatch], byte_level: str, pieces: str) -> I
     tokenizers = _tokenizers(byte_level, pieces)
 
     def group(ids: list[int], places: list[np.ndarray], known: dict[str, int]) -> pa.RecordBatch:
-        aligned, readable = tokenizers.align(list(known))
+        words = list(known)
+        aligned = [tokenizers.align(words[at : at + WORDS_AT_ONCE]) for at in range(0, max(len(words), 1), WORDS_AT_ONCE)]
+        readable, counts, links = (np.concatenate([part[i] for part in aligned]) for i in range(3))
         # A text with a word whose bytes the tokenizers change has no tokens.
         places = [of_text if readable[of_text].all() else of_text[:0] for of_text in places]
         flat = np.concatenate([np.zeros(0, np.int32), *places])
-        uses = np.repeat(np.bincount(flat, minlength=len(readable)), aligned.counts[:, 2])
-        pairs, place = np.unique(aligned.links, return_inverse=True)
+        uses = np.repeat(np.bincount(flat, minlength=len(readable)), counts[:, 2])
+        pairs, place = np.unique(links, return_inverse=True)
         linked = np.zeros(len(pairs), np.int64)
         np.add.at(linked, place, uses)
         lists = {
             "ids": pa.array(ids, pa.int64()),
-            "groups": aligned.groups,
+            "groups": pa.concat_arrays([groups for *_, groups in aligned]),
             "pairs": pa.StructArray.from_arrays([pairs[linked > 0], linked[linked > 0]], ["pair", "n"]),
         }
         columns = {name: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for name, x in lists.items()}
         arrays = {
             "sizes": np.array([len(p) for p in places], np.int32),
             "places": flat,
-            "counts": aligned.counts,
-            "links": aligned.links,
+            "counts": counts,
+            "links": links,
         }
         columns |= {name: pa.array([x.tobytes()], pa.binary()) for name, x in arrays.items()}
         return pa.record_batch(columns).select(["ids", "sizes", "places", "groups", "counts", "links", "pairs"])
