@@ -32,13 +32,14 @@ from salesmart.session import work_dir
 # A space behind a word.
 WORD_START = re.compile(r" (?<=\S )")
 # Bytes of text whose distinct words are encoded together; a task holds one such group.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 WORDS_AT_ONCE = 20_000
 
 WORDS_SCHEMA = (
-    "ids array<long>, sizes binary, places binary, groups array<string>,"
+    "ids array<long>, sizes binary, places binary, groups binary, group_ends binary,"
     " counts binary, links binary, pairs array<struct<pair: long, n: long>>"
 )
+WORDS_COLUMNS = ["ids", "sizes", "places", "groups", "group_ends", "counts", "links", "pairs"]
 ALIGNED_SCHEMA = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 )
@@ -171,18 +172,20 @@ def _words(batches: Iterable[pa.RecordBatch], byte_level: str, pieces: str) -> I
         np.add.at(linked, place, uses)
         lists = {
             "ids": pa.array(ids, pa.int64()),
-            "groups": pa.concat_arrays([groups for *_, groups in aligned]),
             "pairs": pa.StructArray.from_arrays([pairs[linked > 0], linked[linked > 0]], ["pair", "n"]),
         }
         columns = {name: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for name, x in lists.items()}
+        groups, ends = flat_text(pa.chunked_array([part[3] for part in aligned], pa.string()))
         arrays = {
+            "groups": groups,
+            "group_ends": ends.astype(np.int32),
             "sizes": np.array([len(p) for p in places], np.int32),
             "places": flat,
             "counts": counts,
             "links": links,
         }
         columns |= {name: pa.array([x.tobytes()], pa.binary()) for name, x in arrays.items()}
-        return pa.record_batch(columns).select(["ids", "sizes", "places", "groups", "counts", "links", "pairs"])
+        return pa.record_batch(columns).select(WORDS_COLUMNS)
 
     ids, places, known, held = [], [], {}, 0
     for batch in batches:
@@ -218,7 +221,9 @@ def _documents(batches: Iterable[pa.RecordBatch], pairs: np.ndarray, linked: np.
             of_word, of_text = _offsets(counts[:, 2]), _offsets(sizes)
             per_word = [*counts.T, counts[:, 2], *(np.diff(_offsets(x)[of_word]) for x in (is_best, count))]
             per_text = [np.diff(_offsets(x[places])[of_text]) for x in per_word]
-            ids, groups = (batch[name].slice(row, 1).flatten() for name in ("ids", "groups"))
+            ids = batch["ids"].slice(row, 1).flatten()
+            buffers = [batch[name][row].as_buffer() for name in ("group_ends", "groups")]
+            groups = pa.StringArray.from_buffers(len(counts), *buffers)
             for low in range(0, len(ids), 200):
                 limits = of_text[low : low + 201]
                 texts = _joined(groups.take(pa.array(places[limits[0] : limits[-1]])), limits - limits[0], ";")
