@@ -58,8 +58,7 @@ def dim_customer(customers: DataFrame, employees: DataFrame) -> DataFrame:
     """Every customer with city, country and the office of their sales rep.
 
     The office is the rep's, wherever the customer is.  It is NULL when the rep
-    is NULL, matches no employee, or has no office.  Employees are a small
-    lookup table; they are broadcast once their size has been checked.
+    is NULL, matches no employee, or has no office.
     """
     c = customers.select(
         F.col("customerNumber").alias("customer_key"),

@@ -12,8 +12,7 @@ Plan shape, chosen for very large line tables:
   is rolled up from it, so distinct customers per office-day are a plain row
   count and no query needs two distinct aggregates (which Spark would expand).
 * The product-line fact is rolled up from the product-daily aggregate.
-* Only the office lookup is broadcast, after its size has been checked;
-  customers and products grow with the data and are left to Spark and AQE.
+* The kind of each join is left to Spark's size estimates and AQE.
 """
 
 from __future__ import annotations
@@ -181,7 +180,12 @@ def day_base(date_key: F.Column) -> F.Column:
     return F.coalesce(days.cast("bigint"), F.lit(0).cast("bigint")) * F.lit(ID_SPAN)
 
 
-def with_fact_ids(df: DataFrame, grain: tuple[str, ...] | list[str], start: F.Column | None = None) -> DataFrame:
+def id_bucket(grain: tuple[str, ...] | list[str]) -> F.Column:
+    """The sub-block of its day's ids that a row belongs to."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in grain if c != "date_key"]), F.lit(ID_BUCKETS))
+
+
+def with_fact_ids(df: DataFrame, grain: tuple[str, ...] | list[str], stored: DataFrame | None = None) -> DataFrame:
     """Give every row of a daily fact a unique positive ``fact_id``.
 
     Each day owns a block of ids, split into ``ID_BUCKETS`` sub-blocks by a
@@ -191,20 +195,20 @@ def with_fact_ids(df: DataFrame, grain: tuple[str, ...] | list[str], start: F.Co
     bucket, so even a day holding a large share of the rows is spread over
     many tasks (no single-partition ranking).
 
-    ``start`` gives a per-row starting id instead (used to number the new rows
-    of a day after that day's existing ids); those rows are ranked per day.
+    With ``stored``, rows of the same fact that have ids, numbers go on after
+    the largest stored one of the day and bucket.
     """
-    rest = [c for c in grain if c != "date_key"]
-    order = [F.col(c).asc_nulls_first() for c in rest]
-    if start is not None:
-        w = Window.partitionBy("date_key").orderBy(*order)
-        ident = start + F.row_number().over(w)
-    else:
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in rest]), F.lit(ID_BUCKETS))
-        w = Window.partitionBy("date_key", "_bucket").orderBy(*order)
-        df = df.withColumn("_bucket", bucket)
-        ident = day_base(F.col("date_key")) + F.col("_bucket") * F.lit(BUCKET_SPAN) + F.row_number().over(w)
-    return df.select(ident.cast("bigint").alias("fact_id"), *[c for c in df.columns if c not in ("fact_id", "_bucket")])
+    order = [F.col(c).asc_nulls_first() for c in grain if c != "date_key"]
+    w = Window.partitionBy("date_key", "_bucket").orderBy(*order)
+    df = df.withColumn("_bucket", id_bucket(grain))
+    start = day_base(F.col("date_key")) + F.col("_bucket") * F.lit(BUCKET_SPAN)
+    if stored is not None:
+        last = stored.groupBy(F.col("date_key").alias("_day"), id_bucket(grain).alias("_of")).agg(F.max("fact_id").alias("_last"))
+        df = df.join(last, F.col("date_key").eqNullSafe(F.col("_day")) & (F.col("_bucket") == F.col("_of")), "left")
+        start = F.coalesce("_last", start)
+    ident = start + F.row_number().over(w)
+    hidden = ("fact_id", "_bucket", "_day", "_of", "_last")
+    return df.select(ident.cast("bigint").alias("fact_id"), *[c for c in df.columns if c not in hidden])
 
 
 def stock_status_summary(stock: DataFrame) -> DataFrame:

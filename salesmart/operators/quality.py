@@ -11,8 +11,7 @@ Scaling notes:
 * Reference checks first reduce the child column to distinct values with their
   row counts, then anti-join against the parent keys, so the join sees one row
   per value however skewed the child is.
-* Checks against products (a small reference table) broadcast it after a size
-  check, so the order-line table is never shuffled for them.
+* How checks join products, a small reference table, is left to Spark's size estimates.
 """
 
 from __future__ import annotations
@@ -99,7 +98,7 @@ def orphan_order_lines(orderdetails: DataFrame, order_headers: DataFrame, produc
 
     The orphan order numbers and product codes are found first (distinct values
     anti-joined with their parents); the line table is then joined only with
-    those small sets, broadcast after a size check.
+    those small sets.
     """
     lost_orders = orphans(
         orderdetails.select("orderNumber"), "orderNumber", order_headers.select("orderNumber"), "orderNumber"

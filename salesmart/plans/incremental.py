@@ -1,41 +1,49 @@
 """Incremental maintenance of a stored warehouse.
 
-* ``apply_new_orders``: append a batch of orders and order lines to the
-  source tables and bring ``dim_order_details``, ``dim_date``, stock health
-  and the four daily sales facts up to date, ending exactly as a full rebuild.
+* ``apply_order_changes``: new, corrected and withdrawn orders.  The source tables, the
+  order-line table, the five facts and ``dim_date`` end exactly as after a full rebuild.
+* ``apply_new_orders``: the same for a batch that only adds orders and order lines.
 * ``add_new_dates``: insert the dates the date dimension lacks.
-* ``merge_customer_batch``: upsert new and changed customers into
-  ``dim_customer``.
+* ``merge_customer_batch``: upsert new and changed customers into ``dim_customer``.
 
-Facts are updated by the cheapest exact rule for each measure:
+An update reads and writes only the months in which a changed order was or is dated, and the
+blocks of order numbers that hold one.  In those months the order lines are put together
+anew: the stored ones without the changed orders, and these orders' new lines.  Fact rows
+that a changed order touches, by its old state or its new one, are computed from them again,
+so that rows left without lines are gone; all others keep their values and ``fact_id``.
 
-* Sums (units, revenue; product, product-line and stock facts) are additive:
-  the batch is aggregated to the fact grain and added to the stored rows.
-* Distinct counts (orders and customers per day) are not additive, so only
-  the day-customer and day-office groups the batch touches are recomputed from
-  the full line table (restricted to those groups by a semi-join).
-
-Rows the batch does not touch keep their values and ``fact_id``; new rows are
-numbered after the existing ids of their day.  A table is never overwritten
-while it is being read: the new version is staged under ``_staging`` (which
-readers ignore) and then copied over the old one.
+Updates are staged first.  Once everything is staged the update is recorded in the warehouse,
+and only then do stored tables change.  An update that was stopped after that is finished by
+the next one, before it does its own work.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.measures import as_total, stock_status
 from salesmart.operators import dimensions as dims
 from salesmart.operators import facts
-from salesmart.sources.load import append_rows
-from salesmart.sources.schemas import FACT_GRAIN, FACTS, SOURCE_SCHEMAS
-from salesmart.sources.tables import conform, read_source, read_table, read_table_if_exists, write_table
+from salesmart.sources.schemas import FACT_GRAIN, SALES_FACTS, SOURCE_SCHEMAS
+from salesmart.sources.tables import (
+    conform,
+    month,
+    order_part,
+    read_source,
+    read_table,
+    read_table_if_exists,
+    replace_parts,
+    source_path,
+    table_path,
+    write_table,
+)
+
+UPDATE_SCHEMA = "id string, stage string, parts string"
+ORDER_TABLES = ("order_headers", "orderdetails")
 
 
 def replace_table(spark: SparkSession, df: DataFrame, root: str, table: str) -> None:
@@ -45,7 +53,7 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str, table: str) ->
     write_table(spark.read.schema(df.schema).parquet(stage), root, table)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str) -> DataFrame:
     """Join on ``keys`` where NULL matches NULL; right-side key copies are prefixed ``_r_``."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
@@ -55,206 +63,189 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...], ho
     return left.join(r, cond, how)
 
 
-def _add(a: str, b: str) -> F.Column:
-    """a + b where a NULL side counts as nothing, NULL only when both are NULL."""
-    both_null = F.col(a).isNull() & F.col(b).isNull()
-    return F.when(both_null, F.lit(None)).otherwise(F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0)))
-
+def _numbers(df: DataFrame, value: F.Column) -> list[int]:
+    """The distinct values of a column that has few: months, or blocks of order numbers."""
+    return sorted(row[0] for row in df.select(value).distinct().collect())
 
-def _number_new_rows(new_rows: DataFrame, old: DataFrame, grain: tuple[str, ...]) -> DataFrame:
-    """Give rows new to a fact ids after the largest existing id of their day."""
-    last = old.groupBy("date_key").agg(F.max("fact_id").alias("_last"))
-    joined = _null_safe_join(new_rows, last, ("date_key",), "left")
-    start = F.coalesce(F.col("_last"), facts.day_base(F.col("date_key")))
-    with_start = joined.select(*new_rows.columns, start.alias("_start"))
-    return facts.with_fact_ids(with_start, grain, start=F.col("_start")).drop("_start")
 
+def _with_changes(stored: DataFrame, rebuilt: DataFrame, touched: DataFrame, table: str) -> DataFrame:
+    """A fact's months after an update.
 
-def _merge(old: DataFrame, updated: DataFrame, table: str) -> DataFrame:
-    """Stored fact with the rows of ``updated`` (full new values) replacing or extending it."""
-    grain = FACT_GRAIN[table]
-    kept = _null_safe_join(old, updated.select(*grain), grain, "left_anti")
-    existing_ids = _null_safe_join(
-        updated, old.select(*grain, "fact_id"), grain, "inner"
-    ).select(*[updated[c] for c in updated.columns if c != "fact_id"], "fact_id")
-    fresh = _null_safe_join(updated, old.select(*grain), grain, "left_anti")
-    numbered = _number_new_rows(fresh, old, grain)
-    cols = old.columns
-    merged = kept.select(*cols).unionByName(existing_ids.select(*cols)).unionByName(numbered.select(*cols))
-    return conform(merged, table)
-
-
-def _additive_update(old: DataFrame, delta: DataFrame, table: str, measures: tuple[str, ...]) -> DataFrame:
-    """Full new values of the rows a delta touches: stored measures plus the delta's."""
+    ``rebuilt`` has the new values of the ``touched`` keys, as far as these still have lines.
+    Keys that were stored keep their ``fact_id``.
+    """
     grain = FACT_GRAIN[table]
-    attrs = [c for c in old.columns if c not in grain and c not in measures and c != "fact_id"]
-    d = delta.select(*grain, *attrs, *[F.col(m).alias(f"_d_{m}") for m in measures])
-    stored = old.select(*grain, *measures)
-    touched = _null_safe_join(d, stored, grain, "left")
-    return touched.select(
-        *[F.col(g) for g in grain],
-        *[F.col(a) for a in attrs],
-        *[_add(m, f"_d_{m}").alias(m) for m in measures],
-    )
+    rebuilt = rebuilt.select(*[c for c in stored.columns if c != "fact_id"])
+    kept = _null_safe_join(stored, touched, grain, "left_anti")
+    ids = stored.select(*grain, "fact_id")
+    matched = _null_safe_join(rebuilt, ids, grain, "left").select(*rebuilt.columns, "fact_id")
+    fresh = facts.with_fact_ids(matched.where("fact_id IS NULL").drop("fact_id"), grain, stored)
+    return conform(kept.unionByName(matched.where("fact_id IS NOT NULL")).unionByName(fresh), table)
 
 
-def apply_new_orders(
+class _Stage:
+    """A folder in which the new content of tables is put together."""
+
+    def __init__(self, spark: SparkSession, warehouse_root: str):
+        self.spark, self.root = spark, f"{warehouse_root.rstrip('/')}/_staging/{uuid.uuid4().hex[:12]}"
+
+    def put(self, name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{self.root}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
+
+
+def apply_order_changes(
     spark: SparkSession,
     source_root: str,
     warehouse_root: str,
-    new_headers: DataFrame,
-    new_lines: DataFrame,
+    headers: DataFrame,
+    lines: DataFrame,
+    withdrawn: DataFrame | None = None,
     batch_id: str | None = None,
 ) -> None:
-    """Append a batch of orders and lines and update the warehouse to match a full rebuild.
+    """Apply new, corrected and withdrawn orders to the source tables and the warehouse.
 
-    Everything is computed and staged before the first stored table changes.  With a
-    ``batch_id``, an update that was stopped is finished by calling it again with the
-    same id, and one that was finished is left alone.
+    ``headers`` and ``lines`` (source schemas of ``order_headers`` and ``orderdetails``) hold
+    the whole new state of every new or corrected order; ``withdrawn`` has the ``orderNumber``
+    of those to remove.  Orders that the batch doesn't name stay as they are.
 
-    ``new_headers`` and ``new_lines`` have the source schemas of
-    ``order_headers`` and ``orderdetails``.  Lines already stored whose order
-    arrives only now are matched too, so late headers are not lost.
+    Applying a batch again changes nothing more, and an update that was stopped is finished
+    by calling this again with the same batch.  A batch whose ``batch_id`` was applied
+    before is left alone.  The source tables must be stored in parts, as
+    ``load_operational_tables`` and ``write_source`` leave them.
     """
-    work = f"{warehouse_root.rstrip('/')}/_staging/batch-{batch_id or uuid.uuid4().hex[:12]}"
-    if read_table_if_exists(spark, work, "done") is not None:
+    finish_update(spark, source_root, warehouse_root)
+    if batch_id is not None and _is_done(spark, warehouse_root, batch_id):
         return
-    if read_table_if_exists(spark, work, "prepared") is None:
-        # Each attempt stages in a folder of its own; only a complete one is recorded.
-        stage = f"{work}/{uuid.uuid4().hex[:12]}"
-        stored = _stage_new_orders(spark, source_root, warehouse_root, new_headers, new_lines, stage)
-        prepared = spark.createDataFrame([(stage, *stored)], "stage string, headers long, lines long, details long")
-        write_table(prepared.coalesce(1), work, "prepared")
-    _apply_staged(spark, source_root, warehouse_root, *read_table(spark, work, "prepared").first())
-    write_table(spark.range(1), work, "done")
-
-
-def _append_once(stored: DataFrame, staged: DataFrame, before: int, append: Callable[[], None]) -> None:
-    """Append staged rows unless the stored table, which had ``before`` rows, already has them."""
-    now, more = stored.count(), staged.count()
-    if now == before:
-        append()
-    elif now != before + more:
-        raise RuntimeError(f"expected {before} or {before + more} stored rows, found {now}; another update ran in between")
-
-
-def _apply_staged(
-    spark: SparkSession, source_root: str, warehouse_root: str, stage: str, headers: int, lines: int, details: int
+    stage, parts = _Stage(spark, warehouse_root), {}
+    new = {"order_headers": stage.put("new_headers", headers), "orderdetails": stage.put("new_lines", lines)}
+    named = [df.select("orderNumber") for df in (*new.values(), *([withdrawn] if withdrawn is not None else []))]
+    changed = named[0]
+    for more in named[1:]:
+        changed = changed.union(more)
+    changed = stage.put("changed", changed.select(F.col("orderNumber").cast("long")).distinct())
+    blocks = _numbers(changed, order_part("orderNumber"))
+
+    def in_blocks(table: str) -> DataFrame:
+        return read_source(spark, source_root, table, parts=blocks)
+
+    before = in_blocks("order_headers").join(changed, "orderNumber", "left_semi")
+    months = _numbers(before.select("orderDate").union(new["order_headers"].select("orderDate")), month("orderDate"))
+    for table in ORDER_TABLES:
+        stored = in_blocks(table)
+        others = _null_safe_join(stored, changed, ["orderNumber"], "left_anti")
+        stage.put(table, others.unionByName(new[table].select(*stored.columns)))
+        parts[table] = blocks
+
+    details = read_table(spark, warehouse_root, "dim_order_details", months)
+    changed = changed.withColumnRenamed("orderNumber", "order_number")
+    more = dims.dim_order_details(new["order_headers"], new["orderdetails"])
+    touched = details.join(changed, "order_number", "left_semi").unionByName(more)
+    touched = stage.put("touched", touched.select("date_key", "customer_key", "product_key").distinct())
+    details = stage.put("dim_order_details", _null_safe_join(details, changed, ["order_number"], "left_anti").unionByName(more))
+    parts["dim_order_details"] = months
+    _stage_facts(spark, warehouse_root, stage, details, touched, months)
+    parts |= dict.fromkeys(SALES_FACTS, months)
+
+    record = [(batch_id or stage.root, stage.root, json.dumps(parts))]
+    _record(spark, warehouse_root, "prepared", record)
+    finish_update(spark, source_root, warehouse_root)
+
+
+def _stage_facts(
+    spark: SparkSession, warehouse_root: str, stage: _Stage, lines: DataFrame, touched: DataFrame, months: list[int]
 ) -> None:
-    """Bring a completely staged batch into the stored tables; safe to repeat."""
-    for table, before in (("order_headers", headers), ("orderdetails", lines)):
-        staged = spark.read.schema(SOURCE_SCHEMAS[table]).parquet(f"{stage}/{table}")
-        stored = read_source(spark, source_root, table)
-        _append_once(stored, staged, before, partial(append_rows, staged, source_root, table))
-    staged = read_table(spark, stage, "dim_order_details")
-    append = partial(write_table, staged, warehouse_root, "dim_order_details", mode="append")
-    _append_once(read_table(spark, warehouse_root, "dim_order_details"), staged, details, append)
-    add_new_dates(spark, warehouse_root, spark.read.parquet(f"{stage}/order_headers"))
-    for table in FACTS:
-        write_table(read_table(spark, stage, table), warehouse_root, table)
-
-
-def _stage_new_orders(
+    """Put together the facts' new months from all order lines of these months."""
+    product, customer, office = (
+        read_table(spark, warehouse_root, table) for table in ("dim_product", "dim_customer", "dim_office")
+    )
+
+    def staged(table: str, keys: DataFrame, rebuilt: DataFrame) -> DataFrame:
+        stored = read_table(spark, warehouse_root, table, months)
+        return stage.put(table, _with_changes(stored, rebuilt, keys, table))
+
+    def only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return _null_safe_join(rows, keys, keys.columns, "left_semi")
+
+    keys = touched.select("date_key", "product_key").distinct()
+    by_product = staged("fact_product_sales", keys, facts.product_sales(only(lines, keys), product))
+    keys = keys.join(product.select("product_key", "product_line"), "product_key").select("date_key", "product_line").distinct()
+    rebuilt = facts.productline_sales_from_product_sales(only(by_product.drop("fact_id"), keys))
+    staged("fact_productline_sales", keys, rebuilt)
+
+    keys = touched.select("date_key", "customer_key").distinct()
+    by_customer = staged("fact_city_sales", keys, facts.city_sales(only(lines, keys), customer))
+    offices = customer.select("customer_key", "office_key").where("office_key IS NOT NULL")
+    keys = keys.join(offices, "customer_key").select("date_key", "office_key").distinct()
+    daily = only(by_customer.drop("fact_id").join(offices, "customer_key"), keys)
+    staged("fact_office_sales", keys, facts.office_sales_from_customer_daily(daily, office))
+
+    # Units ever ordered are those of the product fact, in the stored months and the new ones.
+    stored = read_table(spark, warehouse_root, "fact_product_sales").where(~month("date_key").isin(months))
+    units = stored.select("product_key", "units_sold").union(by_product.select("product_key", "units_sold"))
+    units = units.groupBy("product_key").agg(F.sum("units_sold").alias("units"))
+    stage.put("fact_stock_health", facts.stock_health_from_totals(product, units))
+
+
+def _updates(warehouse_root: str) -> str:
+    return f"{warehouse_root.rstrip('/')}/_updates"
+
+
+def _record(spark: SparkSession, warehouse_root: str, kind: str, rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, UPDATE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{_updates(warehouse_root)}/{kind}")
+
+
+def _is_done(spark: SparkSession, warehouse_root: str, batch_id: str) -> bool:
+    done = read_table_if_exists(spark, _updates(warehouse_root), "done")
+    return done is not None and not done.where(F.col("id") == batch_id).isEmpty()
+
+
+def finish_update(spark: SparkSession, source_root: str, warehouse_root: str) -> None:
+    """Finish the update that was stopped while it changed stored tables, if there is one."""
+    prepared = read_table_if_exists(spark, _updates(warehouse_root), "prepared")
+    if prepared is None:
+        return
+    done = read_table_if_exists(spark, _updates(warehouse_root), "done")
+    if done is not None:
+        prepared = prepared.join(done.select("stage"), "stage", "left_anti")
+    # Updates run one at a time, so at most one is open.
+    for update in prepared.collect():
+        for table, parts in json.loads(update.parts).items():
+            staged = f"{update.stage}/{table}"
+            if table in ORDER_TABLES:
+                rows, path = spark.read.schema(SOURCE_SCHEMAS[table]).parquet(staged), source_path(source_root, table)
+            else:
+                rows, path = spark.read.parquet(staged), table_path(warehouse_root, table)
+            replace_parts(rows, path, table, parts)
+        write_table(spark.read.parquet(f"{update.stage}/fact_stock_health"), warehouse_root, "fact_stock_health")
+        add_new_dates(spark, warehouse_root, spark.read.parquet(f"{update.stage}/new_headers"))
+        _record(spark, warehouse_root, "done", [(update.id, update.stage, update.parts)])
+
+
+def apply_new_orders(
     spark: SparkSession,
     source_root: str,
     warehouse_root: str,
     new_headers: DataFrame,
     new_lines: DataFrame,
-    stage: str,
-) -> tuple[int, int, int]:
-    """Write the batch and the new facts under ``stage``; change nothing else.
+    batch_id: str | None = None,
+) -> None:
+    """Add a batch of orders and order lines to the source tables and bring the warehouse up to date.
 
-    Returns how many headers, source lines and warehouse lines are stored so far.
+    Lines may belong to stored orders, and orders to lines stored before them.  With a
+    ``batch_id``, an update that was stopped is finished by calling it again with the same
+    id, and one that was finished is left alone; without one, each call adds the rows again.
     """
-    old_headers = read_source(spark, source_root, "order_headers")
-    old_lines = read_source(spark, source_root, "orderdetails")
-    old_details = read_table(spark, warehouse_root, "dim_order_details")
-    new_headers.write.parquet(f"{stage}/order_headers")
-    new_lines.write.parquet(f"{stage}/orderdetails")
-    new_headers = spark.read.schema(new_headers.schema).parquet(f"{stage}/order_headers")
-    new_lines = spark.read.schema(new_lines.schema).parquet(f"{stage}/orderdetails")
-
-    all_headers = old_headers.unionByName(new_headers)
-    # Stored lines whose order arrives only now: only the new orders' number
-    # range is read (Parquet statistics skip the rest), then semi-joined.
-    lo, hi = new_headers.agg(F.min("orderNumber"), F.max("orderNumber")).first()
-    late_matches = old_lines.where(F.col("orderNumber").between(lo, hi)).join(
-        new_headers.select("orderNumber").distinct(), "orderNumber", "left_semi"
-    ) if lo is not None else old_lines.limit(0)
-    delta = dims.dim_order_details(all_headers, new_lines).unionByName(
-        dims.dim_order_details(new_headers, late_matches)
-    )
-    delta.write.parquet(f"{stage}/dim_order_details")
-    delta = read_table(spark, stage, "dim_order_details")
-
-    product = read_table(spark, warehouse_root, "dim_product")
-    customer = read_table(spark, warehouse_root, "dim_customer")
-    office = read_table(spark, warehouse_root, "dim_office")
-    lines = old_details.unionByName(delta)
-
-    # Sums: add the batch's aggregates to the stored rows.
-    old_product = read_table(spark, warehouse_root, "fact_product_sales")
-    product_delta = facts.product_sales(delta, product)
-    product_rows = _additive_update(old_product, product_delta, "fact_product_sales", ("total_revenue", "units_sold"))
-    new_product = _merge(old_product, product_rows, "fact_product_sales")
-
-    old_line = read_table(spark, warehouse_root, "fact_productline_sales")
-    line_delta = facts.productline_sales_from_product_sales(product_delta)
-    line_rows = _additive_update(old_line, line_delta, "fact_productline_sales", ("total_revenue", "units_sold"))
-    new_line = _merge(old_line, line_rows, "fact_productline_sales")
-
-    old_stock = read_table(spark, warehouse_root, "fact_stock_health")
-    derived = ("total_ordered", "remaining_stock", "remaining_value", "status")
-    ordered = delta.groupBy("product_key").agg(F.sum("quantity_ordered").alias("_more"))
-    stock = old_stock.join(ordered, "product_key", "left")
-    total = (F.col("total_ordered") + F.coalesce(F.col("_more"), F.lit(0))).cast("bigint")
-    remaining = F.col("quantity_in_stock").cast("bigint") - total
-    new_stock = conform(
-        stock.select(
-            *[c for c in old_stock.columns if c not in derived],
-            total.alias("total_ordered"),
-            remaining.alias("remaining_stock"),
-            as_total(remaining * F.col("buy_price")).alias("remaining_value"),
-            stock_status(remaining, F.col("quantity_in_stock")).alias("status"),
-        ),
-        "fact_stock_health",
-    )
-
-    # Distinct counts: recompute the touched customer-days, then the touched office-days.
-    touched_days = delta.select("date_key", "customer_key").distinct()
-    touched_dates = delta.select("date_key").distinct()
-    lines_on_days = _null_safe_join(lines, touched_dates, ("date_key",), "left_semi")
-    touched_lines = _null_safe_join(lines_on_days, touched_days, ("date_key", "customer_key"), "left_semi")
-    city_rows = facts.city_sales(touched_lines, customer)
-    old_city = read_table(spark, warehouse_root, "fact_city_sales")
-    new_city = _merge(old_city, city_rows, "fact_city_sales")
-
-    touched_offices = (
-        facts.customer_daily(touched_lines, customer).where(F.col("office_key").isNotNull())
-        .select("date_key", "office_key").distinct()
-    )
-    customers_of_touched = customer.join(
-        touched_offices.select("office_key").distinct(), "office_key", "left_semi"
-    )
-    office_lines = _null_safe_join(
-        lines_on_days.join(customers_of_touched.select("customer_key", "office_key"), "customer_key"),
-        touched_offices,
-        ("date_key", "office_key"),
-        "left_semi",
-    ).drop("office_key")
-    office_rows = facts.office_sales(office_lines, customer, office)
-    old_office = read_table(spark, warehouse_root, "fact_office_sales")
-    new_office = _merge(old_office, office_rows, "fact_office_sales")
-
-    for table, df in (
-        ("fact_product_sales", new_product),
-        ("fact_productline_sales", new_line),
-        ("fact_stock_health", new_stock),
-        ("fact_city_sales", new_city),
-        ("fact_office_sales", new_office),
-    ):
-        df.write.parquet(f"{stage}/{table}")
-    return old_headers.count(), old_lines.count(), old_details.count()
+    finish_update(spark, source_root, warehouse_root)
+    if batch_id is not None and _is_done(spark, warehouse_root, batch_id):
+        return
+    numbers = new_headers.select("orderNumber").union(new_lines.select("orderNumber")).distinct()
+    blocks = _numbers(numbers, order_part("orderNumber"))
+    whole = []
+    for table, new in zip(ORDER_TABLES, (new_headers, new_lines)):
+        stored = read_source(spark, source_root, table, parts=blocks)
+        whole.append(_null_safe_join(stored, numbers, ["orderNumber"], "left_semi").unionByName(new))
+    apply_order_changes(spark, source_root, warehouse_root, *whole, batch_id=batch_id)
 
 
 def add_new_dates(

@@ -495,10 +495,10 @@ def dashboard_export_country(spark: SparkSession, source_root: str) -> DataFrame
 def report_export_json(spark: SparkSession, source_root: str) -> DataFrame:
     """Write the seven dashboard datasets (2025 by quarter) as JSON lines; return rows per dataset."""
     from salesmart.plans.dashboard import export_reports
-    from salesmart.session import work_dir
+    from salesmart.session import job_dir
 
     params = ReportParams(view="quarterly", **YEAR_2025)
-    written = export_reports(_dashboard_datasets(spark, source_root, params), work_dir(spark, "reports"))
+    written = export_reports(_dashboard_datasets(spark, source_root, params), job_dir(spark, "reports", source_root))
     return spark.createDataFrame(written, "dataset string, row_count bigint")
 
 
@@ -506,11 +506,11 @@ def report_export_json(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def load_operational_tables(spark: SparkSession, source_root: str) -> DataFrame:
-    """Load the eight extracts into fresh source tables; rows read, loaded and rejected per table."""
-    from salesmart.session import work_dir
+    """Load the eight extracts into source tables; rows read, loaded and rejected per table."""
+    from salesmart.session import job_dir
     from salesmart.sources.load import load_operational_tables as load
 
-    return load(spark, source_root, work_dir(spark, "source"))
+    return load(spark, source_root, job_dir(spark, "source", source_root))
 
 
 def warehouse_refresh(spark: SparkSession, source_root: str) -> DataFrame:
@@ -565,3 +565,47 @@ def unpaid_orders_by_office(spark: SparkSession, source_root: str) -> DataFrame:
 
     m = SalesModel(spark, source_root)
     return unpaid_orders(m.src.order_headers, m.src.orderdetails, m.src.payments, m.dim_customer, m.dim_office)
+
+
+def load_valid_source(spark: SparkSession, source_root: str) -> DataFrame:
+    """Load only rows whose keys and references hold; rows kept and set aside per table."""
+    from salesmart.session import job_dir
+    from salesmart.sources.load import load_valid_source as load
+
+    return load(spark, source_root, job_dir(spark, "valid-source", source_root))
+
+
+def dashboard_every_choice(spark: SparkSession, source_root: str) -> DataFrame:
+    """Refresh the warehouse once, then write the dashboard document of every view and country."""
+    from salesmart.plans.dashboard import every_dashboard
+    from salesmart.plans.refresh import refresh_warehouse
+    from salesmart.session import work_dir
+
+    root = work_dir(spark, "warehouse")
+    refresh_warehouse(spark, _sources(spark, source_root), root, missing_office="keep")
+    every_dashboard(spark, root).write.parquet(f"{root}/dashboards")
+    return spark.read.parquet(f"{root}/dashboards")
+
+
+def match_unlinked_payments(spark: SparkSession, source_root: str) -> DataFrame:
+    """The order behind each payment whose check number names none."""
+    from salesmart.operators.accounts import match_unlinked_payments as match
+
+    s = _sources(spark, source_root)
+    return match(s["order_headers"], s["orderdetails"], s["payments"])
+
+
+def customer_account_statement(spark: SparkSession, source_root: str) -> DataFrame:
+    """Orders and payments of every customer in date order, with the running balance."""
+    from salesmart.operators.accounts import account_statement
+
+    s = _sources(spark, source_root)
+    return account_statement(s["customers"], s["order_headers"], s["orderdetails"], s["payments"])
+
+
+def products_bought_together(spark: SparkSession, source_root: str) -> DataFrame:
+    """Pairs of products in the same orders, and how much more often than by chance."""
+    from salesmart.operators.baskets import products_bought_together as pairs
+
+    m = SalesModel(spark, source_root)
+    return pairs(m.lines, m.dim_product)

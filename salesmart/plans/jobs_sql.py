@@ -629,8 +629,75 @@ GROUP BY c.office_key, period
 ORDER BY office_key ASC NULLS FIRST, period ASC NULLS FIRST
 """
 
+_ORDER_VALUES = """
+    SELECT h.orderNumber, h.customerNumber, h.orderDate,
+           CAST(SUM(COALESCE(d.quantityOrdered, 0) * COALESCE(d.priceEach, 0)) AS DECIMAL(18,2)) AS total
+    FROM order_headers h JOIN orderdetails d ON d.orderNumber = h.orderNumber
+    GROUP BY ALL
+"""
+
+# Candidates are listed pair by pair here; the job counts them.
+MATCH_UNLINKED_PAYMENTS = f"""
+WITH linked AS (
+    SELECT DISTINCT p.*, h.orderNumber AS own
+    FROM payments p LEFT JOIN order_headers h ON p.checkNumber = 'CHK-' || h.orderNumber
+),
+orders AS (
+    SELECT * FROM ({_ORDER_VALUES}) WHERE orderNumber NOT IN (SELECT own FROM linked WHERE own IS NOT NULL)
+),
+open_payments AS (SELECT row_number() OVER () AS id, * EXCLUDE (own) FROM linked WHERE own IS NULL),
+pairs AS (
+    SELECT p.id, o.orderNumber FROM open_payments p
+    JOIN orders o ON o.customerNumber = p.customerNumber AND o.total = p.amount
+),
+candidates AS (SELECT id, COUNT(*) AS n, MIN(orderNumber) AS orderNumber FROM pairs GROUP BY id),
+wanted AS (SELECT orderNumber, COUNT(*) AS n FROM pairs GROUP BY orderNumber)
+SELECT p.customerNumber, p.checkNumber, p.paymentDate, p.amount,
+       CASE WHEN c.n = 1 AND w.n = 1 THEN c.orderNumber END AS orderNumber,
+       CASE WHEN c.n IS NULL THEN 'unmatched' WHEN c.n = 1 AND w.n = 1 THEN 'matched' ELSE 'ambiguous' END AS match_status
+FROM open_payments p
+LEFT JOIN candidates c ON c.id = p.id
+LEFT JOIN wanted w ON w.orderNumber = c.orderNumber
+"""
+
+CUSTOMER_ACCOUNT_STATEMENT = f"""
+WITH entries AS (
+    SELECT customerNumber, orderDate AS entry_date, 'order' AS entry_type,
+           CAST(orderNumber AS VARCHAR) AS reference, total AS amount
+    FROM ({_ORDER_VALUES}) WHERE customerNumber IS NOT NULL
+    UNION ALL
+    SELECT customerNumber, paymentDate, 'payment', checkNumber, CAST(-COALESCE(amount, 0) AS DECIMAL(18,2)) FROM payments
+),
+numbered AS (
+    SELECT *, row_number() OVER w AS entry_no, CAST(SUM(amount) OVER (w ROWS UNBOUNDED PRECEDING) AS DECIMAL(18,2)) AS balance
+    FROM entries
+    WINDOW w AS (PARTITION BY customerNumber ORDER BY entry_date NULLS FIRST, entry_type, reference, amount)
+)
+SELECT n.customerNumber, entry_no, entry_date, entry_type, reference, amount, balance, balance > c.creditLimit AS over_limit
+FROM numbered n LEFT JOIN customers c ON c.customerNumber = n.customerNumber
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH held AS (
+    SELECT DISTINCT d.orderNumber, d.productCode
+    FROM orderdetails d JOIN order_headers h USING (orderNumber) JOIN products p USING (productCode)
+),
+per_product AS (SELECT productCode, COUNT(*) AS n FROM held GROUP BY productCode),
+pairs AS (
+    SELECT a.productCode AS product_a, b.productCode AS product_b, COUNT(*) AS orders_together
+    FROM held a JOIN held b ON a.orderNumber = b.orderNumber AND a.productCode < b.productCode
+    GROUP BY ALL
+)
+SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+       CAST(orders_together * (SELECT COUNT(DISTINCT orderNumber) FROM held) AS DOUBLE) / CAST(a.n * b.n AS DOUBLE) AS lift
+FROM pairs JOIN per_product a ON a.productCode = product_a JOIN per_product b ON b.productCode = product_b
+"""
+
 # Statements by job name; a job whose rows are ordered is listed in ORDERED.
 STATEMENTS: dict[str, str] = {
+    "match_unlinked_payments": MATCH_UNLINKED_PAYMENTS,
+    "customer_account_statement": CUSTOMER_ACCOUNT_STATEMENT,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
     "dim_date": DIM_DATE,
     "dim_product": DIM_PRODUCT,
     "dim_customer": DIM_CUSTOMER,

@@ -81,3 +81,9 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/salesmart/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, purpose: str, source_root: str) -> str:
+    """The folder that a job over ``source_root`` writes to, the same in every run, so that a rerun replaces it."""
+    name = uuid.uuid5(uuid.NAMESPACE_URL, source_root).hex[:12]
+    return f"{checkpoint_root(spark).rstrip('/')}/salesmart/{purpose}-{name}"

@@ -6,17 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import incremental
-from salesmart.plans.incremental import apply_new_orders, merge_customer_batch
+from salesmart.plans.incremental import apply_new_orders, apply_order_changes, merge_customer_batch
 from salesmart.plans.refresh import refresh_warehouse
-from salesmart.sources.schemas import FACT_GRAIN, FACTS, SOURCE_TABLES
-from salesmart.sources.tables import Sources, read_source, read_table, source_path
+from salesmart.sources.schemas import FACT_GRAIN, FACTS, SALES_FACTS
+from salesmart.sources.tables import Sources, read_source, read_table, write_source
 from tests.conftest import rows_of, sample
 
 
-def _split(df, late: bool):
-    # Orders whose number ends in 3 or 7 arrive in the second batch.
-    flag = (F.col("orderNumber") % 10).isin(3, 7)
-    return df.where(flag if late else ~flag)
+ORDER_TABLES = ("order_headers", "orderdetails")
 
 
 class Stopped(Exception):
@@ -36,44 +33,101 @@ def _stopping_after(writes: int, write):
     return stopping
 
 
-# Stops after the record of the staged batch, the line append, the dates and two facts.
-@pytest.mark.parametrize("stop", [None, 1, 2, 3, 5])
-def test_new_batch_matches_full_rebuild(spark, tmp_path, monkeypatch, stop):
-    folder = sample("odd")
-    source, warehouse, full = str(tmp_path / "src"), str(tmp_path / "wh"), str(tmp_path / "full")
-    for table in SOURCE_TABLES:
-        df = read_source(spark, folder, table)
-        if table in ("order_headers", "orderdetails"):
-            df = _split(df, late=False)
-        df.write.parquet(source_path(source, table))
-    refresh_warehouse(spark, Sources(spark, source).all(), warehouse, missing_office="keep")
-    before = {t: rows_of(read_table(spark, warehouse, t)) for t in FACTS}
-
-    new_headers = _split(read_source(spark, folder, "order_headers"), late=True)
-    new_lines = _split(read_source(spark, folder, "orderdetails"), late=True)
-    touched_days = {r.date_key for r in new_headers.select(F.col("orderDate").alias("date_key")).distinct().collect()}
-    if stop:
-        with monkeypatch.context() as patched, pytest.raises(Stopped):
-            patched.setattr(incremental, "write_table", _stopping_after(stop, incremental.write_table))
-            apply_new_orders(spark, source, warehouse, new_headers, new_lines, "batch")
-    apply_new_orders(spark, source, warehouse, new_headers, new_lines, "batch")
-    apply_new_orders(spark, source, warehouse, new_headers, new_lines, "batch")
+def _loaded(spark, root, tables):
+    for table, df in tables.items():
+        write_source(df, root, table)
+    return Sources(spark, root).all()
+
+
+def _files(folder):
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
 
-    refresh_warehouse(spark, Sources(spark, folder).all(), full, missing_office="keep")
+def _assert_rebuilt(spark, warehouse, rebuilt):
+    """All facts equal those of a full refresh, and ids are unique."""
     for table in FACTS:
-        updated = read_table(spark, warehouse, table)
-        rebuilt = read_table(spark, full, table)
-        cols = [c for c in rebuilt.columns if c != "fact_id"]
-        assert sorted(rows_of(updated.select(*cols)), key=repr) == sorted(rows_of(rebuilt.select(*cols)), key=repr), table
+        updated, expected = read_table(spark, warehouse, table), read_table(spark, rebuilt, table)
+        cols = [c for c in expected.columns if c != "fact_id"]
+        assert sorted(rows_of(updated.select(*cols)), key=repr) == sorted(rows_of(expected.select(*cols)), key=repr), table
         if "fact_id" in updated.columns:
             ids = [r.fact_id for r in updated.select("fact_id").collect()]
             assert len(ids) == len(set(ids)) and all(i and i > 0 for i in ids)
-            now = {tuple(r) for r in rows_of(updated)}
-            idx = updated.columns.index("date_key")
-            untouched = [r for r in before[table] if r[idx] not in touched_days]
-            assert untouched and all(tuple(r) in now for r in untouched), table
-    assert read_source(spark, source, "orderdetails").count() == read_source(spark, folder, "orderdetails").count()
-    assert FACT_GRAIN["fact_city_sales"] == ("date_key", "customer_key")
+
+
+def _changes(tables):
+    """Orders ending in 0 are new, in 1 withdrawn, in 2 a day later and larger; made up for the test."""
+    digit = F.col("orderNumber") % 10
+    before, after, batch = dict(tables), dict(tables), []
+    for table in ORDER_TABLES:
+        df = tables[table]
+        value = F.date_add("orderDate", 1) if table == "order_headers" else F.col("quantityOrdered") + 1
+        column = "orderDate" if table == "order_headers" else "quantityOrdered"
+        after[table] = df.where(digit != 1).withColumn(column, F.when(digit == 2, value).otherwise(F.col(column)))
+        before[table] = df.where(digit != 0)
+        batch.append(after[table].where(digit.isin(0, 2)))
+    numbers = tables["order_headers"].select("orderNumber").union(tables["orderdetails"].select("orderNumber"))
+    return before, after, batch, numbers.where(digit == 1)
+
+
+# Stops after the record of the staged update, and after some of the stored tables.
+@pytest.mark.parametrize("stop", [None, ("_record", 1), ("replace_parts", 4), ("write_table", 1)])
+def test_changes_match_a_full_rebuild(spark, tmp_path, monkeypatch, stop):
+    source, warehouse, full = str(tmp_path / "src"), str(tmp_path / "wh"), str(tmp_path / "full")
+    before, after, batch, withdrawn = _changes(Sources(spark, sample("sf0.001" if stop else "odd")).all())
+    refresh_warehouse(spark, _loaded(spark, source, before), warehouse, missing_office="keep")
+    stored = {t: {tuple(r[c] for c in FACT_GRAIN[t]): r for r in read_table(spark, warehouse, t).collect()} for t in SALES_FACTS}
+    lines = read_table(spark, warehouse, "dim_order_details")
+    if stop:
+        name, writes = stop
+        with monkeypatch.context() as patched, pytest.raises(Stopped):
+            patched.setattr(incremental, name, _stopping_after(writes, getattr(incremental, name)))
+            apply_order_changes(spark, source, warehouse, *batch, withdrawn)
+    touched = lines.where("order_number % 10 in (1, 2)").select("date_key", "customer_key", "product_key").collect()
+    apply_order_changes(spark, source, warehouse, *batch, withdrawn)
+    apply_order_changes(spark, source, warehouse, *batch, withdrawn)
+
+    refresh_warehouse(spark, after, full, missing_office="keep")
+    _assert_rebuilt(spark, warehouse, full)
+    for table in ORDER_TABLES:
+        assert sorted(rows_of(read_source(spark, source, table)), key=repr) == sorted(rows_of(after[table]), key=repr)
+
+    more = lines.sparkSession.read.parquet(f"{full}/dim_order_details").where("order_number % 10 in (0, 2)")
+    touched += more.select("date_key", "customer_key", "product_key").collect() if not stop else []
+    for table, key in (("fact_city_sales", "customer_key"), ("fact_product_sales", "product_key")):
+        keys = {(r.date_key, r[key]) for r in touched}
+        now = {tuple(r[c] for c in FACT_GRAIN[table]): r for r in read_table(spark, warehouse, table).collect()}
+        same = [k for k in stored[table] if k not in keys]
+        if not stop:
+            assert same and all(now[k] == stored[table][k] for k in same)
+        # A key that goes on existing keeps its id.
+        assert all(now[k].fact_id == row.fact_id for k, row in stored[table].items() if k in now)
+
+
+def test_a_small_batch_leaves_other_months_alone(spark, tmp_path):
+    source, warehouse = str(tmp_path / "src"), tmp_path / "wh"
+    tables = _loaded(spark, source, Sources(spark, sample("sf0.001")).all())
+    refresh_warehouse(spark, tables, str(warehouse), missing_office="keep")
+    before = _files(warehouse)
+    order = tables["order_headers"].where("orderDate = date'2024-05-06'").limit(1).select("orderNumber")
+    headers = tables["order_headers"].join(order, "orderNumber", "left_semi")
+    apply_order_changes(spark, source, str(warehouse), headers.limit(0), tables["orderdetails"].limit(0), headers)
+    after = _files(warehouse)
+    months = {path.split("/")[1] for path in before.keys() ^ after.keys() if path.split("/")[0] in SALES_FACTS}
+    assert months == {"part=202405"}
+
+
+def test_new_orders_are_added_once(spark, tmp_path):
+    """Lines of stored orders, and orders of stored lines, arrive in the second batch."""
+    source, warehouse, full = str(tmp_path / "src"), str(tmp_path / "wh"), str(tmp_path / "full")
+    tables = Sources(spark, sample("odd")).all()
+    late = {"order_headers": F.col("orderNumber") % 10 == 3, "orderdetails": (F.col("orderNumber") + F.length("productCode")) % 7 == 1}
+    first = {name: df.where(~late[name]) if name in late else df for name, df in tables.items()}
+    refresh_warehouse(spark, _loaded(spark, source, first), warehouse, missing_office="keep")
+    for _ in range(2):
+        batch = [tables[name].where(late[name]) for name in ORDER_TABLES]
+        apply_new_orders(spark, source, warehouse, *batch, batch_id="late")
+    refresh_warehouse(spark, tables, full, missing_office="keep")
+    _assert_rebuilt(spark, warehouse, full)
 
 
 def test_customer_merge_is_an_upsert(spark, tmp_path):
