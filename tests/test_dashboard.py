@@ -96,3 +96,21 @@ def test_json_lines_round_trip(spark, tmp_path):
     assert write_json_lines(report, path) == 15  # a rerun replaces, never appends
     back = spark.read.schema(report.schema).json(path)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, report.collect()))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_every_choice_is_the_single_document(spark, folder_name, tmp_path):
+    from salesmart.operators.reports import ReportParams
+    from salesmart.plans.dashboard import dashboard_document, every_dashboard, warehouse_reports
+    from salesmart.plans.refresh import refresh_warehouse
+    from salesmart.sources.tables import Sources, read_table
+
+    root = str(tmp_path)
+    refresh_warehouse(spark, Sources(spark, sample(folder_name)).all(), root, missing_office="keep")
+    found = {(row.view, row.country): row.document for row in every_dashboard(spark, root).collect()}
+    countries = {row[0] for row in read_table(spark, root, "dim_customer").select("country").distinct().collect()}
+    countries = sorted(countries - {None, "all", "", "0"})
+    assert found.keys() == {(view, c) for view in ("annual", "semi", "quarterly") for c in ["all", *countries]}
+    for view, country in [("annual", "all"), ("quarterly", "all"), ("semi", countries[0]), ("annual", countries[-1])]:
+        params = ReportParams(view=view, country=country)
+        assert found[view, country] == dashboard_document(warehouse_reports(spark, root, params)).first()[0]
