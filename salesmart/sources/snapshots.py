@@ -13,20 +13,30 @@ from pyspark.sql import functions as F
 from salesmart.sources.tables import read_table_if_exists
 
 
-def _version(spark: SparkSession, path: str) -> int:
+def _current(spark: SparkSession, path: str) -> tuple[int, int | None]:
     versions = read_table_if_exists(spark, path, "versions")
-    return 0 if versions is None else versions.agg(F.max("version")).first()[0] or 0
+    found = None if versions is None else versions.agg(F.max(F.struct("version", "covers"))).first()[0]
+    return tuple(found) if found else (0, None)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     """The current version at ``path``, or None if none was completed."""
-    version = _version(spark, path)
+    version, _ = _current(spark, path)
     return spark.read.parquet(f"{path}/{version % 2}") if version else None
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Make ``df``, which may read the current version, the next one."""
+def covered(spark: SparkSession, path: str) -> int | None:
+    """What the current version covers, as its writer stated."""
+    return _current(spark, path)[1]
+
+
+def write_snapshot(df: DataFrame, path: str, covers: int | None = None) -> None:
+    """Make ``df``, which may read the current version, the next one.
+
+    ``covers`` can say up to where it goes, such as the last batch in it.
+    """
     spark = df.sparkSession
-    version = _version(spark, path) + 1
+    version = _current(spark, path)[0] + 1
     df.write.mode("overwrite").parquet(f"{path}/{version % 2}")
-    spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    record = spark.createDataFrame([(version, covers)], "version long, covers long")
+    record.coalesce(1).write.mode("append").parquet(f"{path}/versions")

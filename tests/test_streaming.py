@@ -86,7 +86,7 @@ def test_product_sales_stream_with_restart(spark, world, tmp_path):
     expected = rows_of(facts.product_sales(dims.dim_order_details(headers, _all_lines(spark, files)), product))
     assert sorted(got, key=repr) == sorted(expected, key=repr)
     # Folding the log into a base snapshot changes nothing.
-    log.compact(spark, str(tmp_path / "stage"))
+    log.compact(spark)
     assert sorted(rows_of(sales.product_sales_table(spark, log)), key=repr) == sorted(expected, key=repr)
 
 
@@ -181,10 +181,50 @@ def test_compaction_between_batches_and_replays(spark, world, tmp_path):
     batches = [_df(spark, "orderdetails", rows) for rows in files]
     handler(batches[0], 0)
     handler(batches[1], 1)
-    log.compact(spark, str(tmp_path / "stage"))
+    log.compact(spark)
     handler(batches[1], 1)  # a replay of a batch already folded into the base
     handler(batches[2], 2)
-    log.compact(spark, str(tmp_path / "stage"))
+    log.compact(spark)
     handler(batches[3], 3)
     expected = rows_of(facts.product_sales(dims.dim_order_details(headers, _all_lines(spark, files)), product))
     assert sorted(rows_of(sales.product_sales_table(spark, log)), key=repr) == sorted(expected, key=repr)
+
+
+def test_a_stopped_fold_loses_nothing(spark, tmp_path, monkeypatch):
+    """The stream folds by itself; a fold stopped after its data was written is repeated with its batch."""
+    from pyspark.sql import DataFrameWriter
+
+    from salesmart.streaming.changelog import DeltaLog
+
+    schema = sales.STOCK_SCHEMA
+    log = DeltaLog(str(tmp_path / "log"), schema, ("product_key",), batches_per_base=3)
+    batch = lambda n: spark.createDataFrame([("a", 10**n), (f"p{n}", 1)], schema)
+    units = lambda: {row.product_key: row.units for row in log.current(spark).collect()}
+    write = DataFrameWriter.parquet
+
+    def stopping(writer, path, *args, **kwargs):
+        if path.endswith("versions"):
+            raise InterruptedError
+        write(writer, path, *args, **kwargs)
+
+    for n in range(9):
+        if n in (2, 5):
+            with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+                patched.setattr(DataFrameWriter, "parquet", stopping)
+                log.write(batch(n), n)
+            assert units()["a"] == int("1" * (n + 1))
+        log.write(batch(n), n)
+        assert units() == {"a": int("1" * (n + 1)), **{f"p{i}": 1 for i in range(n + 1)}}
+    # All nine batches are in the base; none is read any more.
+    assert log._newer(spark).count() == 0
+
+
+def test_a_fold_after_an_empty_batch(spark, tmp_path):
+    from salesmart.streaming.changelog import DeltaLog
+
+    log = DeltaLog(str(tmp_path / "log"), sales.STOCK_SCHEMA, ("product_key",), batches_per_base=2)
+    row = spark.createDataFrame([("a", 1)], sales.STOCK_SCHEMA)
+    for n, batch in enumerate([row, row.limit(0), row, row]):
+        log.write(batch, n)
+        log.write(batch, n)
+    assert rows_of(log.current(spark)) == [("a", 3)]
