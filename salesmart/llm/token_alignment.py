@@ -252,7 +252,9 @@ def align_tokenizers(docs: DataFrame, byte_level: str | None = None, pieces: str
     pieces = pieces or os.path.join(folder, "piece_bpe_32k.model")
     spark, stored = docs.sparkSession, work_dir(docs.sparkSession, "token-alignment")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    docs.mapInArrow(lambda batches: _words(batches, byte_level, pieces), WORDS_SCHEMA).write.parquet(stored)
+    found = docs.mapInArrow(lambda batches: _words(batches, byte_level, pieces), WORDS_SCHEMA)
+    # Rows are large: few to a file keep those small that a task writes or reads at once.
+    found.write.option("maxRecordsPerFile", 2).parquet(stored)
     words = spark.read.schema(WORDS_SCHEMA).parquet(stored)
     # Of two tokens that end together one ends with the other, so the vocabularies bound the
     # pairs: to fewer than their tokens have letters.
