@@ -1,7 +1,9 @@
-"""Orders and payments of each customer: statements, and payments that name no order."""
+"""Orders and payments of each customer: statements, debts, and payments that name no order."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,3 +123,38 @@ def account_statement(
         as_total(F.col("total")).alias("balance"),
         (F.col("total") > F.col("creditLimit")).alias("over_limit"),
     )
+
+
+def open_receivables(
+    order_headers: DataFrame, orderdetails: DataFrame, payments: DataFrame, as_of: dt.date
+) -> DataFrame:
+    """What is still owed on each order, and for how many days on ``as_of``.
+
+    A payment goes to the order that its check number names, if that is one of the customer's
+    own.  What is left over, and payments that name no order, pay off the customer's other
+    orders, the oldest first.
+    """
+    orders = order_values(order_headers, orderdetails).where("customerNumber IS NOT NULL")
+    payments = payments.select(
+        "customerNumber",
+        linked_order_number(F.col("checkNumber")).alias("orderNumber"),
+        _or_zero("amount").alias("paid"),
+    )
+    payments = payments.groupBy("customerNumber", "orderNumber").agg(F.sum("paid").alias("paid"))
+    both = ["customerNumber", "orderNumber"]
+    balances = orders.join(payments, both, "left").select(
+        *both, "orderDate", F.col("total").alias("amount"), as_total(F.col("total") - _or_zero("paid")).alias("balance")
+    )
+    over = balances.where("balance < 0").select("customerNumber", (-F.col("balance")).alias("credit"))
+    unnamed = payments.join(orders, both, "left_anti").select("customerNumber", F.col("paid").alias("credit"))
+    credit = over.union(unnamed).groupBy("customerNumber").agg(F.sum("credit").alias("credit"))
+    owed = running_totals(balances.where("balance > 0"), "customerNumber", ["orderDate", "orderNumber"], "balance")
+    # Credit pays an order once it has paid all older ones.
+    left = F.least(F.col("balance"), F.col("total_owed") - F.greatest(_or_zero("credit"), F.lit(0)))
+    days = F.date_diff(F.lit(as_of), "orderDate")
+    owed = owed.select(*both, "orderDate", "amount", "balance", F.col("total").alias("total_owed"))
+    return (
+        owed.join(credit, "customerNumber", "left")
+        .select(*both, "orderDate", "amount", as_total(left).alias("open_amount"), days.alias("days_open"))
+        .where("open_amount > 0")
+    )

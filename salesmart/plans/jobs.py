@@ -9,6 +9,8 @@ under fixed parameter sets, the data-quality checks, and the analyses.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -609,3 +611,31 @@ def products_bought_together(spark: SparkSession, source_root: str) -> DataFrame
 
     m = SalesModel(spark, source_root)
     return pairs(m.lines, m.dim_product)
+
+
+# The day on which open_receivables looks at the debts.
+RECEIVABLES_AS_OF = dt.date(2026, 12, 31)
+
+
+def open_receivables(spark: SparkSession, source_root: str) -> DataFrame:
+    """Orders not fully paid at the end of 2026, after payments are set against the oldest ones."""
+    from salesmart.operators.accounts import open_receivables as receivables
+
+    s = _sources(spark, source_root)
+    return receivables(s["order_headers"], s["orderdetails"], s["payments"], RECEIVABLES_AS_OF)
+
+
+def allocate_stock(spark: SparkSession, source_root: str) -> DataFrame:
+    """Orders that can't be delivered in full when stock goes to the oldest orders first."""
+    from salesmart.operators.allocation import short_orders
+
+    m = SalesModel(spark, source_root)
+    return short_orders(m.dim_product, m.lines)
+
+
+def customer_retention(spark: SparkSession, source_root: str) -> DataFrame:
+    """How many of each quarter's new customers order again in later quarters, and for how much."""
+    from salesmart.operators.retention import customer_retention as retention
+
+    m = SalesModel(spark, source_root)
+    return retention(m.lines, m.dim_customer)

@@ -693,8 +693,70 @@ SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
 FROM pairs JOIN per_product a ON a.productCode = product_a JOIN per_product b ON b.productCode = product_b
 """
 
+OPEN_RECEIVABLES = f"""
+WITH orders AS (SELECT * FROM ({_ORDER_VALUES}) WHERE customerNumber IS NOT NULL),
+paying AS (
+    SELECT p.customerNumber, COALESCE(p.amount, 0) AS amount, o.orderNumber
+    FROM payments p LEFT JOIN orders o ON p.checkNumber = 'CHK-' || o.orderNumber AND o.customerNumber = p.customerNumber
+),
+named AS (SELECT orderNumber, SUM(amount) AS paid FROM paying WHERE orderNumber IS NOT NULL GROUP BY orderNumber),
+balances AS (SELECT o.*, total - COALESCE(paid, 0) AS balance FROM orders o LEFT JOIN named USING (orderNumber)),
+credits AS (
+    SELECT customerNumber, GREATEST(SUM(credit), 0) AS credit FROM (
+        SELECT customerNumber, -balance AS credit FROM balances WHERE balance < 0
+        UNION ALL SELECT customerNumber, amount FROM paying WHERE orderNumber IS NULL
+    ) GROUP BY customerNumber
+),
+queue AS (
+    SELECT *, SUM(balance) OVER (
+        PARTITION BY customerNumber ORDER BY orderDate NULLS FIRST, orderNumber ROWS UNBOUNDED PRECEDING) AS owed
+    FROM balances WHERE balance > 0
+)
+SELECT customerNumber, orderNumber, orderDate, total AS amount,
+       CAST(LEAST(balance, owed - COALESCE(credit, 0)) AS DECIMAL(18,2)) AS open_amount,
+       CAST(date_diff('day', orderDate, DATE '2026-12-31') AS INTEGER) AS days_open
+FROM queue LEFT JOIN credits USING (customerNumber)
+WHERE owed > COALESCE(credit, 0)
+"""
+
+ALLOCATE_STOCK = WAREHOUSE + """,
+wanted AS (
+    SELECT product_key, order_number, date_key, CAST(SUM(COALESCE(quantity_ordered, 0)) AS BIGINT) AS units
+    FROM lines GROUP BY ALL
+),
+queue AS (
+    SELECT w.*, GREATEST(COALESCE(p.quantity_in_stock, 0), 0) AS stock,
+           COALESCE(SUM(GREATEST(units, 0)) OVER (
+               PARTITION BY w.product_key ORDER BY date_key NULLS FIRST, order_number
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS taken
+    FROM wanted w JOIN dim_product p ON p.product_key = w.product_key
+)
+SELECT product_key, order_number, date_key, units AS units_ordered,
+       CAST(GREATEST(LEAST(units, stock - taken), 0) AS BIGINT) AS units_allocated,
+       CAST(units - GREATEST(LEAST(units, stock - taken), 0) AS BIGINT) AS units_short
+FROM queue WHERE units > GREATEST(stock - taken, 0)
+"""
+
+CUSTOMER_RETENTION = WAREHOUSE + """,
+sold AS (
+    SELECT customer_key, date_trunc('quarter', date_key) AS quarter,
+           COALESCE(quantity_ordered, 0) * COALESCE(price_each, 0) AS amount
+    FROM lines WHERE date_key IS NOT NULL AND customer_key IN (SELECT customer_key FROM dim_customer)
+),
+firsts AS (SELECT customer_key, MIN(quarter) AS first FROM sold GROUP BY customer_key),
+began AS (SELECT first, COUNT(*) AS n FROM firsts GROUP BY first)
+SELECT year(first) || ' Q' || quarter(first) AS first_period, year(s.quarter) || ' Q' || quarter(s.quarter) AS period,
+       COUNT(DISTINCT customer_key) AS customers, COUNT(DISTINCT customer_key) / ANY_VALUE(n) AS share,
+       CAST(SUM(amount) AS DECIMAL(18,2)) AS revenue
+FROM sold s JOIN firsts USING (customer_key) JOIN began USING (first)
+GROUP BY first, s.quarter
+"""
+
 # Statements by job name; a job whose rows are ordered is listed in ORDERED.
 STATEMENTS: dict[str, str] = {
+    "open_receivables": OPEN_RECEIVABLES,
+    "allocate_stock": ALLOCATE_STOCK,
+    "customer_retention": CUSTOMER_RETENTION,
     "match_unlinked_payments": MATCH_UNLINKED_PAYMENTS,
     "customer_account_statement": CUSTOMER_ACCOUNT_STATEMENT,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,

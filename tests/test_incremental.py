@@ -77,12 +77,12 @@ def test_changes_match_a_full_rebuild(spark, tmp_path, monkeypatch, stop):
     refresh_warehouse(spark, _loaded(spark, source, before), warehouse, missing_office="keep")
     stored = {t: {tuple(r[c] for c in FACT_GRAIN[t]): r for r in read_table(spark, warehouse, t).collect()} for t in SALES_FACTS}
     lines = read_table(spark, warehouse, "dim_order_details")
+    touched = lines.where("order_number % 10 in (1, 2)").select("date_key", "customer_key", "product_key").collect()
     if stop:
         name, writes = stop
         with monkeypatch.context() as patched, pytest.raises(Stopped):
             patched.setattr(incremental, name, _stopping_after(writes, getattr(incremental, name)))
             apply_order_changes(spark, source, warehouse, *batch, withdrawn)
-    touched = lines.where("order_number % 10 in (1, 2)").select("date_key", "customer_key", "product_key").collect()
     apply_order_changes(spark, source, warehouse, *batch, withdrawn)
     apply_order_changes(spark, source, warehouse, *batch, withdrawn)
 
@@ -91,7 +91,7 @@ def test_changes_match_a_full_rebuild(spark, tmp_path, monkeypatch, stop):
     for table in ORDER_TABLES:
         assert sorted(rows_of(read_source(spark, source, table)), key=repr) == sorted(rows_of(after[table]), key=repr)
 
-    more = lines.sparkSession.read.parquet(f"{full}/dim_order_details").where("order_number % 10 in (0, 2)")
+    more = spark.read.parquet(f"{full}/dim_order_details").where("order_number % 10 in (0, 2)")
     touched += more.select("date_key", "customer_key", "product_key").collect() if not stop else []
     for table, key in (("fact_city_sales", "customer_key"), ("fact_product_sales", "product_key")):
         keys = {(r.date_key, r[key]) for r in touched}
