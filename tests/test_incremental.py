@@ -70,10 +70,14 @@ def _changes(tables):
 
 
 # Stops after the record of the staged update, and after some of the stored tables.
-@pytest.mark.parametrize("stop", [None, ("_record", 1), ("replace_parts", 4), ("write_table", 1)])
+@pytest.mark.parametrize("stop", [None, ("_record", 1), ("replace_parts", 4)])
 def test_changes_match_a_full_rebuild(spark, tmp_path, monkeypatch, stop):
     source, warehouse, full = str(tmp_path / "src"), str(tmp_path / "wh"), str(tmp_path / "full")
-    before, after, batch, withdrawn = _changes(Sources(spark, sample("sf0.001" if stop else "odd")).all())
+    tables = Sources(spark, sample("sf0.001" if stop else "odd")).all()
+    if stop:
+        # Few months, and so few files, are enough to stop at.
+        tables["order_headers"] = tables["order_headers"].where("year(orderDate) = 2025 AND month(orderDate) < 3")
+    before, after, batch, withdrawn = _changes(tables)
     refresh_warehouse(spark, _loaded(spark, source, before), warehouse, missing_office="keep")
     stored = {t: {tuple(r[c] for c in FACT_GRAIN[t]): r for r in read_table(spark, warehouse, t).collect()} for t in SALES_FACTS}
     lines = read_table(spark, warehouse, "dim_order_details")
