@@ -20,6 +20,7 @@ instead.  Exact copies of a text take no part: the first copy stands for them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
@@ -256,7 +257,10 @@ def _answers(matcher: Matcher, dtype: np.dtype, length: int) -> Callable[[pa.Tab
 
 
 def _first_copies(docs: DataFrame, count: int) -> DataFrame:
-    """Documents whose whole text is also that of a smaller document, listed by block."""
+    """Documents whose whole text is also that of a smaller document, listed by block.
+
+    Each is named by its doc_id and the text's digest, because ids may repeat.
+    """
     texts = in_blocks(docs, count).select("block", "doc_id", F.md5("text").alias("digest"))
     firsts = (
         texts.groupBy("digest")
@@ -265,7 +269,21 @@ def _first_copies(docs: DataFrame, count: int) -> DataFrame:
         .select("digest", "first")
     )
     copies = texts.join(firsts, "digest").where("doc_id > first")
-    return copies.select("block", F.lit(-1).alias("bucket"), F.col("doc_id").cast("string").cast("binary").alias("payload"))
+    name = F.concat_ws(" ", "doc_id", "digest").cast("binary")
+    return copies.select("block", F.lit(-1).alias("bucket"), name.alias("payload"))
+
+
+def _copied(table: pa.Table, ids: np.ndarray, copies: set[bytes]) -> np.ndarray:
+    """Which rows of a block are among ``copies``.
+
+    All rows of an id are in one block, so texts are only looked at where an id repeats.
+    """
+    found = np.isin(ids, np.array([int(name.split()[0]) for name in copies], np.int64))
+    values, counts = np.unique(ids, return_counts=True)
+    for row in np.flatnonzero(found & np.isin(ids, values[counts > 1])).tolist():
+        digest = md5((table["text"][row].as_py() or "").encode(), usedforsecurity=False).hexdigest()
+        found[row] = f"{ids[row]} {digest}".encode() in copies
+    return found
 
 
 def repeated_windows(
@@ -294,20 +312,20 @@ def repeated_windows(
         block = _Block(table, symbols_of, gram, length, buckets)
         return messages(table["block"][0].as_py(), block.packed_keys())
 
-    def split(mail: pa.Table) -> tuple[np.ndarray, dict[int, bytes], dict[int, bytes]]:
-        copies, flags, answers = [], {}, {}
+    def split(mail: pa.Table) -> tuple[set[bytes], dict[int, bytes], dict[int, bytes]]:
+        copies, flags, answers = set(), {}, {}
         for bucket, payload in zip(mail["bucket"].to_pylist(), mail["payload"].to_pylist()):
             if bucket == -1:
-                copies.append(int(payload))
+                copies.add(payload)
             elif bucket >= 0:
                 flags[bucket] = payload
             else:
                 answers[-2 - bucket] = payload
-        return np.array(copies, np.int64), flags, answers
+        return copies, flags, answers
 
-    def compared(table: pa.Table, copies: np.ndarray, flags: dict[int, bytes]) -> tuple[_Block, np.ndarray]:
+    def compared(table: pa.Table, copies: set[bytes], flags: dict[int, bytes]) -> tuple[_Block, np.ndarray]:
         block = _Block(table, symbols_of, gram, length, buckets)
-        copied = np.isin(block.ids, copies)
+        copied = _copied(table, block.ids, copies)
         if len(block.key):
             block.keep_shared(flags)
             block.leave_out(copied)
