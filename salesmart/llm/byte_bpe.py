@@ -30,7 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # A table of 2 ** FILTER_BITS hashes tells most strings from tokens.
 FILTER_BITS = 22
 # Bytes of text whose distinct pieces are encoded together.
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 8 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
