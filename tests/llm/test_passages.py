@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from salesmart.llm import passages
+from salesmart.llm.blocks import flat_text
 from salesmart.llm.relative_lz import remove_repeated_words
 from salesmart.llm.suffix_dedup import remove_repeated_bytes
 
@@ -46,3 +48,18 @@ def test_removal_across_blocks(spark, monkeypatch, blocks):
     assert sorted((r.doc_id, r.kept) for r in remove_repeated_words(docs).collect()) == sorted(words)
     raw = [(doc, bytes(left)) for doc, left in kept(texts, str.encode)]
     assert sorted((r.doc_id, bytes(r.kept)) for r in remove_repeated_bytes(docs).collect()) == sorted(raw)
+
+
+def test_messages_between_blocks_are_small():
+    """A key takes four bytes, and snippets less than their text."""
+    chance = random.Random(5)
+    texts = [made_up_text(chance, 300) for _ in range(20)]
+    table = pa.table({"doc_id": list(range(40)), "text": texts + texts})
+    block = passages._Block(table, lambda rows: flat_text(rows["text"]), 20, 50, 1)
+    assert len(block.packed_keys()[0]) == 4 * len(block.keys()[0])
+    _, leader, sizes, _, _ = block.snippets()
+    packed = block.packed_snippets()[0]
+    assert len(packed) < sizes[leader].sum() * 0.8
+    ids, lengths, content = passages._unpacked(pa.py_buffer(packed))
+    assert ids.tolist() == block.ids[block.doc[leader]].tolist()
+    assert lengths.tolist() == sizes[leader].tolist() and len(content) == sizes[leader].sum()
