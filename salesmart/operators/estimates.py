@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import period_label
-from salesmart.operators.facts import order_totals
+from salesmart.operators.facts import order_sums
 
 # Relative standard deviation of the distinct-count sketches (about 1%).
 DISTINCT_RSD = 0.01
@@ -69,10 +69,12 @@ def order_value_quantiles(order_headers: DataFrame, orderdetails: DataFrame) ->
     Order values are exact sums of their lines, taken before the headers are
     joined; the quantiles per year come from mergeable quantile summaries.
     """
+    years = order_headers.select("orderNumber", F.year("orderDate").alias("year"))
     values = (
-        order_totals(order_headers, orderdetails)
-        .groupBy("order_number", F.year("date_key").alias("year"))
-        .agg(F.sum("revenue").alias("value"))
+        order_sums(orderdetails)
+        .join(years, "orderNumber")
+        .groupBy("orderNumber", "year")
+        .agg(F.sum("_sum").alias("value"))
         .where(F.col("value").isNotNull() & F.col("year").isNotNull())
     )
     q = F.percentile_approx(F.col("value").cast("double"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)

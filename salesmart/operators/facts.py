@@ -56,19 +56,24 @@ def stock_health_from_totals(dim_product: DataFrame, ordered: DataFrame) -> Data
     )
 
 
+def order_sums(orderdetails: DataFrame) -> DataFrame:
+    """Revenue of each order's lines as ``_sum``."""
+    return orderdetails.groupBy("orderNumber").agg(F.sum(line_amount("quantityOrdered", "priceEach")).alias("_sum"))
+
+
 def order_totals(order_headers: DataFrame, orderdetails: DataFrame) -> DataFrame:
     """Revenue of each order that has lines, with its date and customer, from the source tables.
 
     Lines are summed before they meet the headers, so an order with a large
     share of all lines is reduced on the map side and joins as one row.
     """
-    sums = orderdetails.groupBy("orderNumber").agg(F.sum(line_amount("quantityOrdered", "priceEach")).alias("_sum"))
     headers = order_headers.select(
         "orderNumber", F.col("orderDate").alias("date_key"), F.col("customerNumber").alias("customer_key")
     )
     # A repeated header repeats its order's revenue, but is one order.
     return (
-        sums.join(headers, "orderNumber")
+        order_sums(orderdetails)
+        .join(headers, "orderNumber")
         .groupBy(F.col("orderNumber").alias("order_number"), "date_key", "customer_key")
         .agg(F.sum("_sum").alias("revenue"))
     )

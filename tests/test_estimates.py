@@ -6,7 +6,9 @@ import math
 
 import pytest
 
+from salesmart.operators.estimates import order_value_quantiles
 from salesmart.plans import jobs
+from salesmart.sources.tables import Sources
 from tests.conftest import duck, sample
 
 LINES = """
@@ -75,3 +77,10 @@ def test_order_value_quantiles(spark, folder):
     for year, values in by_year.items():
         for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             assert _close(getattr(got[year], name), _exact_quantile(values, q)), (year, name)
+
+
+def test_order_values_are_grouped_once_after_the_join(spark):
+    """Each grouping by order keeps all orders of a task in memory."""
+    src = Sources(spark, sample("sf0.001"))
+    plan = order_value_quantiles(src.order_headers, src.orderdetails)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 3
