@@ -112,7 +112,7 @@ def test_a_small_batch_leaves_other_months_alone(spark, tmp_path):
     tables = _loaded(spark, source, Sources(spark, sample("sf0.001")).all())
     refresh_warehouse(spark, tables, str(warehouse), missing_office="keep")
     before = _files(warehouse)
-    order = tables["order_headers"].where("orderDate = date'2024-05-06'").limit(1).select("orderNumber")
+    order = tables["order_headers"].where("trunc(orderDate, 'month') = date'2024-05-01'").agg(F.min("orderNumber").alias("orderNumber"))
     headers = tables["order_headers"].join(order, "orderNumber", "left_semi")
     apply_order_changes(spark, source, str(warehouse), headers.limit(0), tables["orderdetails"].limit(0), headers)
     after = _files(warehouse)
