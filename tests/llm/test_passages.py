@@ -63,3 +63,19 @@ def test_messages_between_blocks_are_small():
     ids, lengths, content = passages._unpacked(pa.py_buffer(packed))
     assert ids.tolist() == block.ids[block.doc[leader]].tolist()
     assert lengths.tolist() == sizes[leader].tolist() and len(content) == sizes[leader].sum()
+
+
+def test_only_keys_with_very_many_runs_are_cut_up():
+    """A passage in many blocks is sent as it is; one with ever different neighbours is not."""
+    chance = random.Random(7)
+    shared = made_up_text(chance, 30)
+
+    def states(documents, blocks):
+        texts = [f"{made_up_text(chance, 20)} {shared} {made_up_text(chance, 20)}" for _ in range(documents)]
+        table = pa.table({"doc_id": list(range(documents)), "text": texts})
+        sent = passages._Block(table, lambda rows: flat_text(rows["text"]), 20, 50, 1).packed_keys()[0]
+        mail = pa.table({"block": range(blocks), "bucket": [0] * blocks, "payload": [sent] * blocks})
+        return {state for reply in passages._shared_keys(mail)["payload"].to_pylist() for state in reply}
+
+    assert states(2, 300) == {1}
+    assert states(300, 300) == {1, 2}
