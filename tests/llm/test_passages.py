@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from salesmart.llm import passages
 from salesmart.llm.blocks import flat_text
 from salesmart.llm.relative_lz import remove_repeated_words
-from salesmart.llm.suffix_dedup import remove_repeated_bytes
+from salesmart.llm.suffix_dedup import in_smaller_document, remove_repeated_bytes
 
 
 def made_up_text(chance, n):
@@ -79,3 +81,16 @@ def test_only_keys_with_very_many_runs_are_cut_up():
 
     assert states(2, 300) == {1}
     assert states(300, 300) == {1, 2}
+
+
+def test_comparing_snippets_takes_little_memory():
+    chance = np.random.default_rng(1)
+    snippets = chance.integers(97, 122, 400_000).astype(np.uint8)
+    tracemalloc.start()
+    try:
+        found = in_smaller_document(snippets, np.arange(0, 400_001, 80), np.arange(5000), 50)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert not found.any()
+    assert peak < 70 * len(snippets)
