@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import period_label
@@ -23,12 +23,13 @@ def customer_retention(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
         .agg(F.sum(amount).alias("revenue"))
         .join(known, "customer_key", "left_semi")
     )
-    firsts = quarters.groupBy("customer_key").agg(F.min("quarter").alias("first"))
-    periods = quarters.join(firsts, "customer_key").groupBy("first", "quarter").agg(
+    # A customer's quarters are gathered once, which also finds the first.
+    first = F.min("quarter").over(Window.partitionBy("customer_key"))
+    periods = quarters.withColumn("first", first).groupBy("first", "quarter").agg(
         F.count("*").alias("customers"), as_total(F.sum("revenue")).alias("revenue")
     )
-    began = periods.where("first = quarter").select("first", F.col("customers").alias("began"))
-    return periods.join(began, "first").select(
+    began = F.max(F.when(F.col("first") == F.col("quarter"), F.col("customers"))).over(Window.partitionBy("first"))
+    return periods.withColumn("began", began).select(
         period_label(F.col("first"), "quarterly").alias("first_period"),
         period_label(F.col("quarter"), "quarterly").alias("period"),
         "customers",
