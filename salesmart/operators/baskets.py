@@ -14,7 +14,7 @@ def products_bought_together(lines: DataFrame, dim_product: DataFrame) -> DataFr
 
     Each order's products are joined with each other and counted per pair before the shuffle:
     a task's memory holds counts per pair, not orders, so a product in most orders costs no
-    more than others, and Spark splits an order with very many products among tasks.
+    more than others.  Lines that are already dealt out by order stay where they are.
     """
     known = dim_product.select("product_key").distinct()
     held = lines.select("order_number", "product_key").distinct().join(known, "product_key", "left_semi")

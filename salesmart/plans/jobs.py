@@ -610,7 +610,7 @@ def products_bought_together(spark: SparkSession, source_root: str) -> DataFrame
     from salesmart.operators.baskets import products_bought_together as pairs
 
     m = SalesModel(spark, source_root)
-    return pairs(m.lines, m.dim_product)
+    return pairs(m.lines_by_order, m.dim_product)
 
 
 # The day on which open_receivables looks at the debts.

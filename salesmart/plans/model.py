@@ -9,6 +9,7 @@ Catalyst prunes each plan to the columns and tables it needs.
 from __future__ import annotations
 
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,9 @@ from salesmart.operators import dimensions as dims
 from salesmart.operators import facts
 from salesmart.sources.tables import Sources
 
+# Order lines that a task gets when they are dealt out by order.
+LINES_IN_TASK = 1_000_000
+
 
 class SalesModel:
     """Dimensions and facts of one source folder, as their builders define them."""
@@ -50,6 +54,16 @@ class SalesModel:
     def lines(self) -> DataFrame:
         return self.dim_order_details
 
+    @cached_property
+    def lines_by_order(self) -> DataFrame:
+        """The order-line table with each order's lines in one task, for jobs that keep rows of whole orders.
+
+        There is a task per ``LINES_IN_TASK`` lines, so that a task's memory does not grow with the table.
+        """
+        tasks = ceil(self.src.orderdetails.count() / LINES_IN_TASK) or 1
+        headers, lines = (df.repartition(tasks, "orderNumber") for df in (self.src.order_headers, self.src.orderdetails))
+        return dims.dim_order_details(headers, lines)
+
     # facts
     @cached_property
     def fact_stock_health(self) -> DataFrame:
