@@ -630,7 +630,7 @@ def allocate_stock(spark: SparkSession, source_root: str) -> DataFrame:
     from salesmart.operators.allocation import short_orders
 
     m = SalesModel(spark, source_root)
-    return short_orders(m.dim_product, m.lines)
+    return short_orders(m.dim_product, m.lines_by_order)
 
 
 def customer_retention(spark: SparkSession, source_root: str) -> DataFrame:

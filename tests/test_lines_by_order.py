@@ -19,7 +19,7 @@ def test_parts_hold_whole_orders_and_do_not_grow_with_the_table(spark, monkeypat
     lines.unpersist()
 
 
-@pytest.mark.parametrize("job", [jobs.products_bought_together])
+@pytest.mark.parametrize("job", [jobs.products_bought_together, jobs.allocate_stock])
 def test_jobs_on_whole_orders_use_these_parts(spark, monkeypatch, job):
     monkeypatch.setattr(model, "LINES_IN_TASK", 1000)
     tasks = -(-spark.read.parquet(f"{sample('sf0.01')}/orderdetails.parquet").count() // 1000)
